@@ -1,0 +1,64 @@
+"""Keeping the three batch jobs running, for sites without an orchestrator of their own."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from planwright.jobs.recipe_sync import sync_recipes
+from planwright.jobs.retention_purge import purge_expired
+from planwright.jobs.work_sync import sync_work
+from planwright.rules import STANDARD, Rules
+from planwright.schemas import Tables
+from planwright.sources.scratch import scratch_path, scratch_scope
+from planwright.sources.targets import Targets
+from planwright.streaming.runner import TEN_MINUTES
+
+log = logging.getLogger(__name__)
+
+FailureHandler = Callable[[Exception], None]
+
+
+def start_jobs(
+    erp: Tables,
+    targets: Targets,
+    rules: Rules = STANDARD,
+    sync_every: str = TEN_MINUTES,
+    purge_every: str = "24 hours",
+    today: Callable[[], date] = date.today,
+    on_failure: FailureHandler | None = None,
+) -> list[StreamingQuery]:
+    """Start both syncs and the purge now, and repeat them until their queries are stopped.
+
+    Spark's triggers keep the time, and never start a job while its last run is still going. Different
+    jobs do overlap. Their commits are checked against each other and against the shop floor's edits,
+    and whoever loses starts again from the newer tables, so no update is lost. A run that fails is
+    logged and passed to `on_failure`, and the schedule goes on.
+    """
+    jobs = {
+        "work_sync": (sync_every, lambda: sync_work(erp, targets, rules)),
+        "retention_purge": (purge_every, lambda: purge_expired(targets, today(), rules)),
+        "recipe_sync": (sync_every, lambda: sync_recipes(erp, targets, rules)),
+    }
+    return [_repeat(targets.spark, name, every, job, on_failure) for name, (every, job) in jobs.items()]
+
+
+def _repeat(
+    spark: SparkSession, name: str, every: str, job: Callable[[], object], on_failure: FailureHandler | None
+) -> StreamingQuery:
+    def run(tick: DataFrame, number: int) -> None:
+        try:
+            with scratch_scope(spark):
+                job()
+        except Exception as error:
+            log.exception("Run %d of %s failed; the next one will try again", number, name)
+            if on_failure:
+                on_failure(error)
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = ticks.writeStream.foreachBatch(run).option("checkpointLocation", scratch_path(spark, name))
+    return writer.trigger(processingTime=every).start()
