@@ -7,6 +7,7 @@ between them the next run inserts nothing twice and completes the status rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from planwright.functions.numbers import total
 from planwright.operators.merge import apply_changes
 from planwright.plans import work_load
-from planwright.plans.backlog import pending_work
+from planwright.plans.backlog import pending_work, with_descriptions
 from planwright.rules import STANDARD, Rules
-from planwright.schemas import BIGINT, TEXT, WORK_ITEMS, WORK_STATUS, Table, Tables
+from planwright.schemas import BIGINT, DOUBLE, TEXT, WORK_ITEMS, WORK_STATUS, Table, Tables
 from planwright.session import in_parallel
 from planwright.sources.scratch import materialize_measured, observed
 from planwright.sources.targets import Targets, Transaction
@@ -26,12 +27,20 @@ log = logging.getLogger(__name__)
 
 HIGHEST_ID = "highest_work_item_id"
 
-# The quarantine. `steps` counts the identical pending steps that a row stands for.
+# The quarantine, with the numbers as the ERP has them. `steps` counts the identical steps that a row stands for.
 REJECTED_WORK = Table(
     "rejected_work",
     {
         "line_seq": BIGINT,
-        **{name: kind for name, kind in WORK_ITEMS.columns.items() if name != "id"},
+        "order_no": BIGINT,
+        "product_code": TEXT,
+        "process_code": TEXT,
+        "category": TEXT,
+        "ordered_qty": DOUBLE,
+        "billed_qty": DOUBLE,
+        "pending_qty": DOUBLE,
+        "unit_price": DOUBLE,
+        "run_time": DOUBLE,
         "reject_reason": TEXT,
         "steps": BIGINT,
     },
@@ -69,12 +78,11 @@ def sync_work(erp: Tables, targets: Targets, rules: Rules = STANDARD) -> tuple[L
 
 def load_work_items(erp: Tables, targets: Targets, rules: Rules = STANDARD) -> LoadReport:
     """Append the new work items, and replace the quarantine with the rows that this run had to reject."""
-    pending, id_floor = in_parallel(targets.spark, lambda: pending_work(erp, rules), lambda: highest_stored_id(targets))
+    id_floor = highest_stored_id(targets)
 
     def load(transaction: Transaction) -> LoadReport:
-        report, rejected = insert_work_items(transaction, pending, transaction.read(WORK_ITEMS), id_floor, rules)
-        transaction.replace(REJECTED_WORK, rejected)
-        return report
+        stored = transaction.read(WORK_ITEMS)
+        return insert_work_items(transaction, erp, stored, id_floor, rules, quarantine=transaction.replace)
 
     report = targets.transact(load)
     log.info("Work items loaded: %s", report)
@@ -87,46 +95,51 @@ def highest_stored_id(targets: Targets) -> int:
 
 
 def insert_work_items(
-    transaction: Transaction, pending: DataFrame, stored: DataFrame, id_floor: int, rules: Rules, seed: bool = False
-) -> tuple[LoadReport, DataFrame]:
-    """Append the pending steps whose keys `stored` lacks, and with `seed` their status rows too.
-
-    Returns the counts and the rejected rows. The extract is computed once, and only the rows that
-    can still be inserted are kept of it.
+    transaction: Transaction,
+    erp: Tables,
+    stored: DataFrame,
+    id_floor: int,
+    rules: Rules,
+    quarantine: Callable[[Table, DataFrame], object],
+) -> LoadReport:
+    """Append the pending steps whose keys `stored` lacks, and write the rejected ones with `quarantine`.
+
+    In a running plant nearly all keys are stored already. So the steps compete without their long
+    texts, and those are fetched only for the few that are inserted.
     """
     contenders, seen = observed(
-        work_load.contenders(pending, stored, rules),
+        work_load.contenders(pending_work(erp, rules), stored, rules),
         processed=total("steps"),
         excluded=total(F.when(F.col("skipped"), F.col("steps"))),
     )
-    wanted, kept = materialize_measured(contenders.where(F.col("wanted")), inserted=F.count_if(work_load.is_valid()))
-    inserted, start_after = kept["inserted"], max(id_floor, transaction.mark(HIGHEST_ID) or 0)
-
-    def append_items() -> None:
-        items = transaction.append(WORK_ITEMS, work_load.new_items(wanted, start_after, inserted)).rows
-        if seed:
-            transaction.append(WORK_STATUS, work_load.seeded_status(items, WORK_STATUS.empty(transaction.spark)))
-        if inserted:
-            transaction.set_mark(HIGHEST_ID, start_after + inserted)
-
-    _, (rejected, refused) = in_parallel(
-        transaction.spark,
-        append_items,
-        lambda: materialize_measured(work_load.rejected_rows(wanted), rejected=total("steps")),
-    )
-    counts = {**seen.get, **kept, **refused}
-    duplicates = counts["processed"] - inserted - counts["excluded"] - counts["rejected"]
-    return LoadReport(duplicates=duplicates, **counts), rejected
+    wanted, kept = materialize_measured(contenders.where(F.col("wanted")), winners=F.count_if(work_load.is_valid()))
+
+    def insert() -> int:
+        start_after = max(id_floor, transaction.mark(HIGHEST_ID) or 0)
+        if kept["winners"]:
+            transaction.set_mark(HIGHEST_ID, start_after + kept["winners"])
+        winners = work_load.numbered_winners(wanted, start_after, kept["winners"])
+        new_items = work_load.to_work_rows(with_descriptions(winners, erp, rules))
+        return transaction.append(WORK_ITEMS, new_items if kept["winners"] else new_items.limit(0))
+
+    def reject() -> int:
+        rows, refused = observed(work_load.rejected_rows(wanted), steps=total("steps"))
+        quarantine(REJECTED_WORK, rows)
+        return refused.get["steps"]
+
+    inserted, rejected = in_parallel(transaction.spark, insert, reject)
+    processed, excluded = seen.get["processed"], seen.get["excluded"]
+    return LoadReport(processed, inserted, excluded, processed - inserted - excluded - rejected, rejected)
 
 
 def seed_work_status(targets: Targets) -> SeedReport:
     """Add missing status rows and reset incomplete ones. The table is rewritten only if a stored row changes."""
 
     def seed(transaction: Transaction) -> SeedReport:
-        status = transaction.read(WORK_STATUS)
+        items, status = transaction.read(WORK_ITEMS).select("id", "ordered_qty"), transaction.read(WORK_STATUS)
         inserted, reset = F.col("action") == "insert", F.col("action") == "reset"
         changes, counts = materialize_measured(
-            work_load.seeded_status(transaction.read(WORK_ITEMS), status).where(inserted | reset),
+            work_load.seeded_status(items, status).where(inserted | reset),
             inserted=F.count_if(inserted),
             reset=F.count_if(reset),
             overwritten=F.count_if(reset & F.col("changed")),

@@ -106,12 +106,12 @@ class OrderedGroups:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row, found by bisection."""
-        rows = rows.withColumn("_slice", F.lit(0))
+        rows = rows.withColumns({"_position": self._position, "_slice": F.lit(0)})
         for bit in reversed(range(self._cut_count.bit_length())):
             further = F.col("_slice") + (1 << bit)
-            reached = F.try_element_at(self._cuts, further) <= self._position
+            reached = F.try_element_at(self._cuts, further) <= F.col("_position")
             rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return rows
+        return rows.drop("_position")
 
     def _with_other_slices(
         self, rows: DataFrame, summary: Mapping[str, Column], carried: Mapping[str, Column]

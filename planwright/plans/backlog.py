@@ -22,18 +22,23 @@ from planwright.schemas import (
 )
 
 QUANTITIES = ("ordered_qty", "billed_qty", "pending_qty")
+# The columns of a pending step that decide nothing, and make up most of its bytes.
+DESCRIPTIONS = ("status", "order_note", "product_detail", "customer_name", "process_desc")
 
 
-def open_orders(orders: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The open orders that planning covers."""
+def open_orders(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
+    """The open orders that planning covers, with their customer's name."""
     number = F.col("order_no")
     covered = (number >= rules.first_order) & ~number.isin(*rules.excluded_orders)
-    return orders.where((F.col("status") == rules.open_status) & covered)
+    orders = erp.read(SALES_ORDERS).where((F.col("status") == rules.open_status) & covered)
+    # Grouping proves to the optimizer that codes are unique, so it drops the join when the name goes unused.
+    names = erp.read(CUSTOMERS).groupBy(code("customer_code")).agg(F.min("customer_name").alias("customer_name"))
+    return skew_join(orders.withColumn("customer_code", code("customer_code")), names, "customer_code", "left")
 
 
-def open_lines(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
-    """Every line of the open orders, billed or not, with its order's header."""
-    lines = erp.read(ORDER_LINES).select(
+def lines_of(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Every line of the given orders, billed or not, with its order's header."""
+    lines = order_lines.select(
         "line_seq",
         "order_no",
         code("product_code"),
@@ -41,7 +46,6 @@ def open_lines(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
         finite("unit_price").alias("unit_price"),
         "product_detail",
     )
-    orders = open_orders(erp.read(SALES_ORDERS), rules).withColumn("customer_code", code("customer_code"))
     return skew_join(lines, orders, "order_no")
 
 
@@ -57,9 +61,10 @@ def open_order_backlog(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
     Billing names an order and a product, but no line, so the whole billed total is subtracted from
     every line of that product. Documents of other orders are dropped before they meet their lines.
     """
-    docs = rows_in(erp.read(BILLING_DOCS), open_orders(erp.read(SALES_ORDERS), rules), "order_no")
+    orders = open_orders(erp, rules)
+    docs = rows_in(erp.read(BILLING_DOCS), orders, "order_no")
     billed = billed_quantities(docs, erp.read(BILLING_LINES), rules).drop("line_count")
-    return outstanding(skew_join(open_lines(erp, rules), billed, ORDER_PRODUCT, "left"))
+    return outstanding(skew_join(lines_of(orders, erp.read(ORDER_LINES)), billed, ORDER_PRODUCT, "left"))
 
 
 def step_category(description: str, rules: Rules = STANDARD) -> Column:
@@ -67,12 +72,9 @@ def step_category(description: str, rules: Rules = STANDARD) -> Column:
     return classify(description, rules.step_keywords, rules.default_category)
 
 
-def routing_steps(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
-    """Every routing row with its process's description, run time and category.
-
-    A process is classified once, in the catalogue, rather than once for every product that needs it.
-    """
-    processes = (
+def processes(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
+    """The catalogue's processes, each classified once rather than for every product that needs it."""
+    return (
         erp.read(CATALOG_ENTRIES)
         .where(F.col("kind") == "PROCESS")
         .select(
@@ -82,9 +84,13 @@ def routing_steps(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
             step_category("description", rules).alias("category"),
         )
     )
+
+
+def routing_steps(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
+    """Every routing row with its process's description, run time and category."""
     routings = erp.read(ROUTINGS).select(code("product_code"), code("process_code"))
     return (
-        skew_join(routings, processes, "process_code", "left")
+        skew_join(routings, processes(erp, rules), "process_code", "left")
         .fillna({"category": rules.default_category})
         .select("product_code", "process_code", "process_desc", "run_time", "category")
     )
@@ -95,9 +101,7 @@ def pending_work(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
 
     Lines fan out into steps last, when the fully billed ones are gone.
     """
-    customers = erp.read(CUSTOMERS).select(code("customer_code"), "customer_name")
-    lines = skew_join(open_order_backlog(erp, rules), customers, "customer_code", "left")
-    steps = skew_join(lines, routing_steps(erp, rules), "product_code", "left")
+    steps = skew_join(open_order_backlog(erp, rules), routing_steps(erp, rules), "product_code", "left")
     return steps.fillna({"category": rules.default_category}).select(
         "line_seq",
         "order_no",
@@ -117,6 +121,14 @@ def pending_work(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+def with_descriptions(steps: DataFrame, erp: Tables, rules: Rules = STANDARD) -> DataFrame:
+    """Give pending steps back the `DESCRIPTIONS` that were dropped from them."""
+    described = processes(erp, rules).select("process_code", "process_desc")
+    steps = skew_join(steps, described, "process_code", "left")
+    steps = skew_join(steps, erp.read(ORDER_LINES).select("line_seq", "product_detail"), "line_seq")
+    return skew_join(steps, open_orders(erp, rules).select("order_no", "status", "order_note", "customer_name"), "order_no")
+
+
 def order_profile(pending: DataFrame) -> DataFrame:
     """Per order, how many products, lines, steps and categories are outstanding. No product counts as one."""
     return pending.groupBy("order_no").agg(

@@ -13,9 +13,9 @@ from planwright.functions.dates import iso_date
 from planwright.functions.numbers import number_or_zero, percent
 from planwright.functions.text import blank_to_null, code, strip, text_or_empty
 from planwright.operators.dedupe import first_per_key
-from planwright.operators.joins import skew_join, with_presence
+from planwright.operators.joins import rows_in, skew_join, with_presence
 from planwright.operators.ordered import assign_ids
-from planwright.plans.backlog import QUANTITIES, step_category
+from planwright.plans.backlog import DESCRIPTIONS, QUANTITIES, step_category
 from planwright.rules import DONE, STANDARD, WAITING, Rules
 from planwright.schemas import WORK_ITEMS, WORK_STATUS, Tables
 from planwright.sources.scratch import materialize, materialize_counted
@@ -37,24 +37,30 @@ def to_work_rows(pending: DataFrame) -> DataFrame:
     """Convert pending steps to the work list's types and defaults.
 
     A number that doesn't fit becomes null, and `reject_reason` names the first such column.
-    `load_order` keeps the codes as they were before conversion.
     """
-    numbers = {name: number_or_zero(name).try_cast(WORK_ITEMS.columns[name]) for name in _NUMBERS}
     converted = pending.withColumns(
         {
-            **numbers,
+            **{name: _stored_number(name) for name in _NUMBERS},
             **{name: text_or_empty(name) for name in _TEXTS},
             "order_ts": iso_date("order_ts"),
             "due_ts": iso_date("due_ts"),
             "process_code": strip(text_or_empty("process_code")),
             "process_desc": blank_to_null("process_desc"),
-            "reject_reason": F.coalesce(*[F.when(value.isNull(), name) for name, value in numbers.items()]),
-            "load_order": F.struct(*LOAD_ORDER),
+            "reject_reason": _reject_reason(),
         }
     )
     return converted.withColumnsRenamed({"order_ts": "order_date", "due_ts": "due_date"})
 
 
+def _stored_number(name: str) -> Column:
+    """Integers are cut toward zero, and decimals rounded half away from it."""
+    return number_or_zero(name).try_cast(WORK_ITEMS.columns[name])
+
+
+def _reject_reason() -> Column:
+    return F.coalesce(*[F.when(_stored_number(name).isNull(), name) for name in _NUMBERS]).alias("reject_reason")
+
+
 def is_valid() -> Column:
     return F.isnull("reject_reason")
 
@@ -70,32 +76,32 @@ def is_skipped(rules: Rules) -> Column:
 
 
 def contenders(pending: DataFrame, items: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """All that a load needs of the pending steps: each key's first valid row, and every invalid row.
+    """All that decides a load: each key's first valid step, and every invalid one, without their descriptions.
 
     `steps` counts the pending steps that a row stands for. `skipped` says that its category is never
-    loaded, and `wanted` that it is neither skipped nor under a stored key. Losing rows are dropped by
-    the tasks that produce them, so their long texts are never shuffled.
+    loaded, and `wanted` that it is neither skipped nor under a stored key.
     """
-    rows = to_work_rows(pending).withColumn("apart", F.when(~is_valid(), F.col("load_order")))
-    condensed = first_per_key(rows, [*ITEM_KEY, "apart"], ["load_order"], count_as="steps").drop("apart")
+    rows = pending.drop(*DESCRIPTIONS).select("*", _reject_reason())
+    rows = rows.withColumn("apart", F.when(~is_valid(), F.struct(LOAD_ORDER)))
+    condensed = first_per_key(rows, [*ITEM_KEY, "apart"], LOAD_ORDER, count_as="steps").drop("apart")
     skipped = is_skipped(rules)
     flags = {"skipped": skipped, "wanted": ~skipped & ~F.col("stored")}
     return with_presence(condensed, items, ITEM_KEY, "stored").withColumns(flags).drop("stored")
 
 
-def new_items(wanted: DataFrame, start_after: int, size: int | None = None) -> DataFrame:
-    """The valid rows among the wanted contenders as work items, with consecutive ids in load order."""
-    order = {f"_{name}": F.col(f"load_order.{name}") for name in LOAD_ORDER}
-    winners = wanted.where(is_valid()).withColumns(order)
-    return WORK_ITEMS.conform(assign_ids(winners, ["order_no", *order], start_after, size))
+def numbered_winners(wanted: DataFrame, start_after: int, size: int | None = None) -> DataFrame:
+    """The valid rows among the wanted contenders, with consecutive ids by order and then load order."""
+    return assign_ids(wanted.where(is_valid()), ["order_no", *LOAD_ORDER], start_after, size)
 
 
 def rejected_rows(wanted: DataFrame) -> DataFrame:
     """The invalid wanted contenders that would have been stored. Those after their key's winner are mere duplicates."""
     valid, invalid = split_rejects(wanted)
-    winners = valid.select(*ITEM_KEY, F.col("load_order").alias("winner"))
-    beaten = F.coalesce(F.col("winner") < F.col("load_order"), F.lit(False))
-    return skew_join(invalid, winners, ITEM_KEY, "left").where(~beaten).drop("winner")
+    # Invalid rows are rare, so only their own keys' winners are shuffled.
+    winners = rows_in(valid, invalid.select(ITEM_KEY).distinct(), ITEM_KEY)
+    winners = winners.select(*ITEM_KEY, F.struct(LOAD_ORDER).alias("winner"))
+    unbeaten = F.isnull("winner") | (F.struct(LOAD_ORDER) <= F.col("winner"))
+    return skew_join(invalid, winners, ITEM_KEY, "left").where(unbeaten).drop("winner")
 
 
 def highest_id(items: DataFrame, status: DataFrame) -> int:
@@ -104,9 +110,11 @@ def highest_id(items: DataFrame, status: DataFrame) -> int:
 
 
 def items_after_load(pending: DataFrame, items: DataFrame, status: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The work items as a sync would leave them, without storing anything."""
+    """The work items as a sync would leave them, apart from their descriptions. Nothing is stored."""
     winners, size = materialize_counted(contenders(pending, items, rules).where(F.col("wanted") & is_valid()))
-    return items.unionByName(new_items(winners, highest_id(items, status), size))
+    numbered = numbered_winners(winners, highest_id(items, status), size)
+    new_items = to_work_rows(numbered.withColumns({name: F.lit("") for name in DESCRIPTIONS}))
+    return items.unionByName(WORK_ITEMS.conform(new_items)).drop(*DESCRIPTIONS)
 
 
 def seeded_status(items: DataFrame, status: DataFrame) -> DataFrame:
@@ -142,9 +150,8 @@ def work_list(planning: Tables, earlier_items: DataFrame) -> DataFrame:
 
 def load_outcomes(pending: DataFrame, items: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The `outcome` that a load gives each pending step: inserted, excluded, duplicate or rejected."""
-    return _with_outcome(_identified_steps(pending), items, rules).select(
-        "load_order.line_seq", "order_no", "load_order.product_code", "load_order.process_code", "category", "outcome"
-    )
+    judged = _with_outcome(_identified_steps(pending), items, rules)
+    return judged.select("line_seq", "order_no", "product_code", "process_code", "category", "outcome")
 
 
 def load_summary(outcomes: DataFrame, items: DataFrame) -> DataFrame:
@@ -183,11 +190,11 @@ def compare_keyword_rules(pending: DataFrame, items: DataFrame, standard: Rules,
 def _identified_steps(pending: DataFrame, *extra: str) -> DataFrame:
     """The columns that decide outcomes, with a `step_id` that tells copies apart. Storing them pins the ids."""
     step_id = F.monotonically_increasing_id().alias("step_id")
-    return materialize(to_work_rows(pending).select(*ITEM_KEY, "load_order", "reject_reason", step_id, *extra))
+    return materialize(pending.select(*ITEM_KEY, *LOAD_ORDER, _reject_reason(), step_id, *extra))
 
 
 def _with_outcome(steps: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
-    place = F.struct("load_order", "step_id")
+    place = F.struct(*LOAD_ORDER, "step_id")
     winners = steps.groupBy(ITEM_KEY).agg(F.min(F.when(is_valid(), place)).alias("winner"))
     outcome = (
         F.when(is_skipped(rules), EXCLUDED)

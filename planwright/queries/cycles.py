@@ -59,7 +59,7 @@ def sync_cycle_restart(
     """Stop a cycle between storing items and seeding their status, run it again, and return the final items."""
     given = ParquetTables(spark, data_dir)
     interrupted = trial_targets(given, *PLANNING_TABLES)
-    run_cycle(given, interrupted, run_date, rules, stop_after=LOAD_ITEMS).require_success()
+    run_cycle(given, interrupted, run_date, rules, steps=[LOAD_ITEMS]).require_success()
 
     targets = FolderTargets(spark, interrupted.root)
     run_cycle(given, targets, run_date, rules).require_success()

@@ -34,7 +34,7 @@ def work_sync_first_load(spark: SparkSession, data_dir: str, rules: Rules = STAN
 
 def work_row_validation(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
     """The pending steps as the work list would store them, with the reason if it cannot."""
-    return work_load.to_work_rows(pending_work(ParquetTables(spark, data_dir), rules)).drop("load_order")
+    return work_load.to_work_rows(pending_work(ParquetTables(spark, data_dir), rules))
 
 
 def work_quarantine(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from planwright.schemas import PLANNING_TABLES, Table
 from planwright.sources.files import Location, unique_path
 from planwright.sources.parquet import ParquetTables, read_parquet
-from planwright.sources.scratch import Written, observed
+from planwright.sources.scratch import observed
 from planwright.sources.targets import Entries, Targets, Transaction
 
 
@@ -98,17 +98,21 @@ class FolderTransaction(Transaction):
         if self._entry(table.name) is None:
             self._changed[table.name] = [path]
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
+    def append(self, table: Table, rows: DataFrame) -> int:
         earlier = self._changed.get(table.name) or self._entry(table.name) or []
-        folder, written = self._write(table, rows)
-        if written.size or not earlier:
+        folder, size = self._write(table, rows)
+        if size or not earlier:
             self._changed[table.name] = [*earlier, folder]
-        return written
+        return size
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        folder, written = self._write(table, rows)
+    def appended(self, table: Table) -> DataFrame:
+        earlier = self._entry(table.name) or []
+        return self._read_folders(table, [folder for folder in self._changed.get(table.name, []) if folder not in earlier])
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        folder, size = self._write(table, rows)
         self._changed[table.name] = [folder]
-        return written
+        return size
 
     def commit(self) -> None:
         while self._changed:
@@ -120,7 +124,7 @@ class FolderTransaction(Transaction):
     def _full_path(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self._targets.root}/{folder}"
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, Written]:
+    def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
         folder = unique_path(table.name, "part")
         layout = [table.partition_by] if table.partition_by else []
         rows = table.conform(rows)
@@ -129,7 +133,7 @@ class FolderTransaction(Transaction):
             rows = rows.hint("rebalance", *layout)
         rows, observation = observed(rows, size=F.count("*"))
         rows.write.partitionBy(*layout).parquet(self._full_path(folder))
-        return folder, Written(self._read_folders(table, [folder]), observation.get["size"])
+        return folder, observation.get["size"]
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         parts = [read_parquet(self.spark, folder, table) for folder in folders if _is_adopted(folder)]

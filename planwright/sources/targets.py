@@ -10,7 +10,6 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright.schemas import Table
-from planwright.sources.scratch import Written
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +36,16 @@ class Transaction(ABC):
         """The table's rows without this transaction's changes; none if the table doesn't exist."""
 
     @abstractmethod
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows, creating the table if it is absent. Omitted columns take their defaults."""
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add rows and return their number. An absent table is created, and omitted columns take their defaults."""
 
     @abstractmethod
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Make `rows` the table's whole content, creating the table if it is absent."""
+    def appended(self, table: Table) -> DataFrame:
+        """The rows that this transaction has appended so far."""
+
+    @abstractmethod
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Make `rows` the table's whole content and return their number. An absent table is created."""
 
     @abstractmethod
     def commit(self) -> None:

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planwright.functions.numbers import or_zero
 from planwright.operators.joins import skew_join
-from planwright.plans.backlog import open_lines, outstanding
+from planwright.plans.backlog import lines_of, open_orders, outstanding
 from planwright.plans.billing import ORDER_PRODUCT, billed_quantities
 from planwright.rules import INVOICE, STANDARD, Rules
-from planwright.schemas import BIGINT, BILLING_DOCS, DOUBLE, TEXT, TIMESTAMP, Table, Tables
+from planwright.schemas import BIGINT, BILLING_DOCS, DOUBLE, ORDER_LINES, TEXT, TIMESTAMP, Table, Tables
 from planwright.session import in_parallel
 from planwright.sources.targets import Targets, Transaction
 from planwright.streaming.results import KeyedResult, Touched
@@ -44,7 +44,7 @@ def stream_backlog(
 
     def store_open_lines(transaction: Transaction) -> None:
         if not BILLED_LINES.exists(transaction):
-            BILLED_LINES.upsert(transaction, open_lines(erp, rules))
+            BILLED_LINES.upsert(transaction, lines_of(open_orders(erp, rules), erp.read(ORDER_LINES)))
 
     def bill(transaction: Transaction, batch: DataFrame) -> None:
         billed = billed_quantities(erp.read(BILLING_DOCS), batch, rules).withColumnRenamed("billed_qty", "added_qty")

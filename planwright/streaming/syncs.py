@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planwright.jobs.recipe_sync import REJECTED_RECIPES, upsert_recipes
 from planwright.jobs.work_sync import REJECTED_WORK, highest_stored_id, insert_work_items, seed_work_status
-from planwright.plans.backlog import pending_work
 from planwright.plans.recipes import RECIPE_KEY, extract_recipes, newest_recipes
+from planwright.plans.work_load import seeded_status
 from planwright.rules import STANDARD, Rules
-from planwright.schemas import BIGINT, CATALOG_ENTRIES, ORDER_LINES, SALES_ORDERS, TEXT, WORK_ITEMS, Tables
+from planwright.schemas import BIGINT, CATALOG_ENTRIES, ORDER_LINES, SALES_ORDERS, TEXT, WORK_ITEMS, WORK_STATUS, Tables
 from planwright.session import in_parallel
 from planwright.sources.parquet import Overlay
 from planwright.sources.targets import Targets, Transaction
@@ -47,9 +47,8 @@ def stream_work_items(
         lines = Touched(batch, "order_no")
         narrowed = Overlay(erp, {ORDER_LINES: lines.rows, SALES_ORDERS: lines.among(erp.read(SALES_ORDERS))})
         stored = lines.among(transaction.read(WORK_ITEMS))
-        report, rejected = insert_work_items(transaction, pending_work(narrowed, rules), stored, id_floor, rules, seed=True)
-        if report.rejected:
-            transaction.append(REJECTED_WORK, rejected)
+        report = insert_work_items(transaction, narrowed, stored, id_floor, rules, quarantine=transaction.append)
+        transaction.append(WORK_STATUS, seeded_status(transaction.appended(WORK_ITEMS), WORK_STATUS.empty(targets.spark)))
         log.info("Work items loaded from a batch: %s", report)
 
     return start_stream(order_lines, targets, load, checkpoint, every)
