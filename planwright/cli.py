@@ -19,18 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from planwright import queries
 from planwright.jobs.cycle import STEPS, counts_of, run_cycle
 from planwright.rules import Rules
-from planwright.schemas import Tables
+from planwright.schemas import BILLING_DOCS, BILLING_LINES, BOM, ORDER_LINES, SALES_ORDERS, WORK_HISTORY, Tables
 from planwright.session import build_session
 from planwright.sources.catalog import CatalogTargets
 from planwright.sources.database import Database
 from planwright.sources.database_targets import DatabaseTargets
 from planwright.sources.folders import FolderTargets
-from planwright.sources.parquet import ParquetTables
+from planwright.sources.parquet import ParquetTables, stream_parquet
 from planwright.sources.targets import Targets
+from planwright.streaming import billing, shop_floor, syncs
+from planwright.streaming.runner import TEN_MINUTES, TO_THE_END
 from planwright.streaming.schedule import start_jobs
 
 Settings = dict[str, Any]
 
+# Each streaming job, followed by the tables that arrive for it.
+STREAMS = {
+    "work_items": (syncs.stream_work_items, ORDER_LINES),
+    "recipes": (syncs.stream_recipes, BOM),
+    "backlog": (billing.stream_backlog, BILLING_LINES),
+    "invoice_matches": (billing.stream_invoice_matches, SALES_ORDERS, BILLING_DOCS),
+    "report_ingest": (shop_floor.stream_report_ingest, WORK_HISTORY),
+    "live_status": (shop_floor.stream_live_status, WORK_HISTORY),
+    "hourly_output": (shop_floor.stream_hourly_output, WORK_HISTORY),
+    "stalls": (shop_floor.stream_stalls, WORK_HISTORY),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -70,6 +84,13 @@ def _parser() -> argparse.ArgumentParser:
     repeat = commands.add_parser("repeat", parents=[places], help="sync every ten minutes and purge daily")
     repeat.set_defaults(run=_repeat)
 
+    stream = commands.add_parser("stream", parents=[places], help="apply rows as their files arrive")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--arrivals", required=True, help="folder with a subfolder of new files per table")
+    stream.add_argument("--checkpoint", required=True, help="folder by which the stream resumes")
+    stream.add_argument("--once", action="store_true", help="stop after what has arrived so far")
+    stream.set_defaults(run=_stream)
+
     report = commands.add_parser("report", help="run one ready-made query")
     report.add_argument("name", choices=named_queries(), metavar="name")
     report.add_argument("--data", required=True, help="folder of ERP and planning tables")
@@ -96,11 +117,20 @@ def _repeat(args: argparse.Namespace, settings: Settings) -> int:
     return 0
 
 
+def _stream(args: argparse.Namespace, settings: Settings) -> int:
+    spark = build_session()
+    erp, targets = _open(spark, args, settings)
+    job, *arriving = STREAMS[args.name]
+    inputs = [stream_parquet(spark, f"{args.arrivals}/{table.name}", table) for table in arriving]
+    options = _accepted_by(job, erp=erp, planning=targets, rules=_rules(settings))
+    every = TO_THE_END if args.once else TEN_MINUTES
+    job(*inputs, targets=targets, checkpoint=args.checkpoint, every=every, **options).awaitTermination()
+    return 0
+
+
 def _report(args: argparse.Namespace, settings: Settings) -> int:
     query = named_queries()[args.name]
-    options = {"rules": _rules(settings), "run_date": args.run_date}
-    accepted = {name: value for name, value in options.items() if name in inspect.signature(query).parameters}
-    result = query(build_session(), args.data, **accepted)
+    result = query(build_session(), args.data, **_accepted_by(query, rules=_rules(settings), run_date=args.run_date))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -114,6 +144,10 @@ def _list(args: argparse.Namespace, settings: Settings) -> int:
     return 0
 
 
+def _accepted_by(function: Callable[..., Any], **options: Any) -> dict[str, Any]:
+    return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
+
+
 def _rules(settings: Settings) -> Rules:
     return Rules(**settings.get("rules", {}))
 

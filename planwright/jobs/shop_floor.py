@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planwright.operators.merge import apply_changes
 from planwright.plans.shop_floor import status_mismatches
 from planwright.rules import DONE
 from planwright.schemas import WORK_HISTORY, WORK_STATUS
@@ -18,17 +17,17 @@ def edit_status(targets: Targets, edits: DataFrame) -> int:
     return targets.transact(lambda transaction: _apply_edits(transaction, edits))
 
 
-def post_reported_output(targets: Targets) -> DataFrame:
-    """Set the produced quantity of unfinished items to what their reports add up to. Returns the edits made.
+def under_way(status: DataFrame) -> DataFrame:
+    """The unfinished status rows, except those that lack a quantity and so are about to be reset by the work sync."""
+    return status.where(~F.col("state").eqNullSafe(DONE)).dropna(subset=["produced_qty", "to_produce_qty"])
+
 
-    Rows that lack a quantity are left for the work sync, which is about to reset them.
-    """
+def post_reported_output(targets: Targets) -> DataFrame:
+    """Set the produced quantity of items under way to what their reports add up to. Returns the edits made."""
 
     def post(transaction: Transaction) -> DataFrame:
-        unfinished = transaction.read(WORK_STATUS).where(~F.col("state").eqNullSafe(DONE))
-        seeded = unfinished.dropna(subset=["produced_qty", "to_produce_qty"])
         edits, size = materialize_counted(
-            status_mismatches(seeded, transaction.read(WORK_HISTORY))
+            status_mismatches(under_way(transaction.read(WORK_STATUS)), transaction.read(WORK_HISTORY))
             .where(F.col("qty_differs"))
             .select("id", F.col("history_qty").try_cast("int").alias("produced_qty"))
             .where(F.col("produced_qty") > 0)
@@ -41,12 +40,12 @@ def post_reported_output(targets: Targets) -> DataFrame:
 
 
 def _apply_edits(transaction: Transaction, edits: DataFrame) -> int:
-    unknown = set(edits.columns) - WORK_STATUS.columns.keys()
+    status = transaction.read(WORK_STATUS)
+    unknown = set(edits.columns) - set(status.columns)
     if unknown:
         raise ValueError(f"work_status has no columns: {', '.join(sorted(unknown))}")
-    status = transaction.read(WORK_STATUS)
     untouched = [name for name in status.columns if name not in edits.columns]
-    edited, size = materialize_counted(WORK_STATUS.conform(status.select("id", *untouched).join(edits, "id")))
+    edited, size = materialize_counted(status.select("id", *untouched).join(edits, "id"))
     if size:
-        transaction.replace(WORK_STATUS, apply_changes(status, edited, WORK_STATUS.key))
+        transaction.merge(WORK_STATUS, edited)
     return size

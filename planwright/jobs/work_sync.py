@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.numbers import total
-from planwright.operators.merge import apply_changes
 from planwright.plans import work_load
 from planwright.plans.backlog import pending_work, with_descriptions
 from planwright.rules import STANDARD, Rules
@@ -144,10 +143,7 @@ def seed_work_status(targets: Targets) -> SeedReport:
             reset=F.count_if(reset),
             overwritten=F.count_if(reset & F.col("changed")),
         )
-        if counts["overwritten"]:
-            transaction.replace(WORK_STATUS, apply_changes(status, changes, WORK_STATUS.key))
-        else:
-            transaction.append(WORK_STATUS, changes.where(inserted))
+        transaction.merge(WORK_STATUS, changes.where(F.col("changed")), only_new_keys=not counts["overwritten"])
         return SeedReport(counts["inserted"], counts["reset"], changes)
 
     report = targets.transact(seed)

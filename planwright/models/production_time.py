@@ -15,7 +15,9 @@ from planwright.sources.scratch import materialize_measured
 TYPICAL_SETUP_MINUTES = 20
 
 
-def estimate_production_times(items: DataFrame, status: DataFrame, test_from: date, rules: Rules = STANDARD) -> DataFrame:
+def estimate_production_times(
+    items: DataFrame, status: DataFrame, test_from: date, rules: Rules = STANDARD
+) -> DataFrame:
     """Learn from finished items ordered before `test_from`, and estimate the minutes of every item.
 
     Each category gets a set-up time and a factor on the standard minutes. Items without a standard

@@ -106,12 +106,13 @@ class OrderedGroups:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row, found by bisection."""
-        rows = rows.withColumns({"_position": self._position, "_slice": F.lit(0)})
+        sliced = rows.withColumns({"_position": self._position, "_passed": F.lit(0)})
         for bit in reversed(range(self._cut_count.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            reached = F.try_element_at(self._cuts, further) <= F.col("_position")
-            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return rows.drop("_position")
+            passed, step = F.col("_passed"), 1 << bit
+            reached = F.try_element_at(self._cuts, passed + step) <= F.col("_position")
+            sliced = sliced.withColumn("_passed", passed + F.when(reached, step).otherwise(0))
+        # Tracing a join key back through these steps takes the optimizer exponential time. It stops at an explode.
+        return sliced.select(*rows.columns, F.explode(F.array("_passed")).alias("_slice"))
 
     def _with_other_slices(
         self, rows: DataFrame, summary: Mapping[str, Column], carried: Mapping[str, Column]

@@ -23,7 +23,7 @@ OWNERS_PER_BLOCK = 1024
 
 
 def equal_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
-    """Each `owner` with its set's fingerprint, the least owner of an equal set (`leader`) and their number (`copies`)."""
+    """Each `owner` with its set's fingerprint, how many `copies` the set has, and their least owner as `leader`."""
     sets = (
         members.groupBy("owner")
         .agg(F.count("*").alias("size"), *[F.bit_xor(_member_hash(half)).alias(half) for half in HALVES])
@@ -109,7 +109,8 @@ def _sharing_rare_members(members: DataFrame, least: Fraction, small: int) -> Da
         .distinct()
     )
     listed = counted.select("owner", "member")
-    in_both = rows_in(skew_join(candidates, listed.toDF("a", "member"), "a"), listed.toDF("b", "member"), ["b", "member"])
+    in_first = skew_join(candidates, listed.toDF("a", "member"), "a")
+    in_both = rows_in(in_first, listed.toDF("b", "member"), ["b", "member"])
     return in_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared")).where(similar(F.col("shared")))
 
 

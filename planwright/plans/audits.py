@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planwright.functions.dates import iso_date, parse_date
+from planwright.functions.dates import iso_date, months_before, parse_date
 from planwright.functions.numbers import finite, or_zero
 from planwright.functions.text import code
 from planwright.operators.constraints import Link, link_quality, offending_keys, orphaned_keys, repeated_keys
 from planwright.operators.joins import skew_join, with_presence
+from planwright.plans.backlog import open_order_backlog, open_orders
 from planwright.plans.recipes import RECIPE_KEY
 from planwright.plans.work_load import ITEM_KEY, item_product
 from planwright.rules import STANDARD, Rules
@@ -101,3 +103,28 @@ def item_drift(items: DataFrame, orders: DataFrame, order_lines: DataFrame, rule
     )
     findings = F.when(F.isnull("order_open"), F.array(F.lit("order_missing"))).otherwise(changes)
     return rows.select("id", F.explode(findings).alias("finding"), "order_no").where(F.isnotnull("finding"))
+
+
+def orders_to_close(erp: Tables, run_date: date, rules: Rules = STANDARD) -> DataFrame:
+    """Open orders with nothing left to bill, or with no order, due or document date within the retention period.
+
+    The dormant ones matter most: the purge removes their finished work, and the next sync brings it back.
+    """
+    owed = (
+        open_order_backlog(erp, rules)
+        .groupBy("order_no")
+        .agg(F.count("*").alias("open_lines"), F.sum("pending_qty").alias("pending_qty"))
+    )
+    documented = erp.read(BILLING_DOCS).groupBy("order_no").agg(F.max("doc_ts").alias("doc_ts"))
+    last_day = F.to_date(F.greatest("order_ts", "due_ts", "doc_ts"))
+    is_recent = last_day >= months_before(run_date, rules.retention_months)
+    reason = F.when(F.col("open_lines") == 0, "nothing_to_bill").when(last_day.isNull() | ~is_recent, "dormant")
+    return (
+        open_orders(erp, rules)
+        .join(owed, "order_no", "left")
+        .join(documented, "order_no", "left")
+        .fillna(0)
+        .withColumns({"last_active_on": last_day, "reason": reason})
+        .where(F.isnotnull("reason"))
+        .select("order_no", "customer_code", "last_active_on", "open_lines", "pending_qty", "reason")
+    )

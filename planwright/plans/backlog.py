@@ -126,7 +126,8 @@ def with_descriptions(steps: DataFrame, erp: Tables, rules: Rules = STANDARD) ->
     described = processes(erp, rules).select("process_code", "process_desc")
     steps = skew_join(steps, described, "process_code", "left")
     steps = skew_join(steps, erp.read(ORDER_LINES).select("line_seq", "product_detail"), "line_seq")
-    return skew_join(steps, open_orders(erp, rules).select("order_no", "status", "order_note", "customer_name"), "order_no")
+    headers = open_orders(erp, rules).select("order_no", "status", "order_note", "customer_name")
+    return skew_join(steps, headers, "order_no")
 
 
 def order_profile(pending: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from planwright.functions.dates import day_or_unknown, week_start
 from planwright.functions.numbers import or_zero, total
 from planwright.operators.graphs import connected_groups, links_on_cycles
 from planwright.operators.joins import rows_in, rows_not_in, skew_join, with_presence
@@ -105,6 +106,24 @@ class ProductStructure:
             )
         )
 
+    def weekly_purchases(self, backlog: DataFrame) -> DataFrame:
+        """What the backlog needs of each material that has no entries of its own, by the week its orders are due.
+
+        The week travels down with the demand, so materials of sub-assemblies fall in their order's week.
+        """
+        measures = {"qty": SUM_OF_PRODUCTS}
+        due = materialize(
+            backlog.groupBy(week_start(day_or_unknown("due_ts")).alias("source"), F.col("product_code").alias("target"))
+            .agg(F.sum("pending_qty").alias("qty"))
+            .dropna()
+        )
+        needed = extend(follow(due, self._acyclic, measures), self._to_raw, measures)
+        # A material has one row per week.
+        so_far = F.sum("qty").over(Window.partitionBy("target").orderBy("source"))
+        return needed.select("target", "source", "qty", so_far).toDF(
+            "material_code", "due_week", "required_qty", "cumulative_qty"
+        )
+
     def critical_paths(self, steps: DataFrame) -> DataFrame:
         """Seconds to make a unit of each product: its own routing plus that of its slowest chain of sub-assemblies."""
         routed = steps.where(F.isnotnull("product_code")).select("product_code", "process_code", "run_time").distinct()
@@ -168,7 +187,7 @@ class ProductStructure:
         return folded.withColumn(unit, F.coalesce("cycle_id", code)).drop("cycle_id")
 
     def _exposure(self, stakes: DataFrame) -> DataFrame:
-        """The users, lines and orders above each unit. Orders due to just one of its own codes are set apart by `code`."""
+        """The users, lines and orders above each unit. Orders for only one of its own codes are kept by `code`."""
         links = self._with_unit(self._with_unit(self._links, "source", "source"), "target", "target")
         upward = materialize(reverse(links).select(*ENDS, "to_product").distinct())
         # A cycle's unit links to itself. That link starts a path, making the unit its own user, but extends none.

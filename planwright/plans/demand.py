@@ -13,9 +13,11 @@ from planwright.functions.text import text_or_empty
 from planwright.operators.joins import skew_join
 from planwright.operators.ordered import OrderedGroups
 from planwright.plans.billing import ORDER_PRODUCT, billable_lines, billing_detail
+from planwright.plans.shop_floor import reported_progress
+from planwright.plans.work_load import PROGRESS
 from planwright.rules import CLOSED_ORDER, DONE, STANDARD, Rules
 from planwright.schemas import BILLING_DOCS, BILLING_LINES, ORDER_LINES, SALES_ORDERS, Tables
-from planwright.sources.scratch import materialize_counted
+from planwright.sources.scratch import materialize, materialize_counted
 
 
 def backlog_aging(backlog: DataFrame, run_date: date) -> DataFrame:
@@ -40,19 +42,41 @@ def backlog_aging(backlog: DataFrame, run_date: date) -> DataFrame:
 def month_end_backlog(erp: Tables, first_month: date, last_month: date, rules: Rules = STANDARD) -> DataFrame:
     """The unbilled backlog as it stood at the end of each month, rebuilt from the dates of orders and documents.
 
-    The open quantity of an order and product changes only in months with billing. It is worked out
-    for those, and repeated over the following months only while it is above zero.
+    Rows are shuffled as spells of months. They are repeated for each month only in the last step,
+    where every task adds them up to one row per month at once.
     """
     months = months_apart(first_month, last_month) + 1
+    spells = (
+        _open_spells(erp, first_month, months, rules)
+        .groupBy("order_no", "month", "until")
+        .agg(F.count("*").alias("pairs"), F.sum("open_qty").alias("open_qty"))
+    )
+    # An order has at most one row per pair of months. It counts in the first of its spells to cover a month.
+    earlier = Window.partitionBy("order_no").orderBy("month", "until").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        spells.withColumn("counted_until", or_zero(F.max("until").over(earlier)))
+        .withColumn("month", F.explode(F.sequence("month", F.col("until") - 1)))
+        .groupBy("month")
+        .agg(
+            F.count_if(F.col("month") >= F.col("counted_until")).alias("open_orders"),
+            F.sum("pairs").alias("open_pairs"),
+            F.sum("open_qty").alias("pending_qty"),
+        )
+    )
+    calendar = totals.sparkSession.range(months, numPartitions=1).select(F.col("id").cast("int").alias("month"))
+    month_end = F.last_day(F.add_months(F.lit(first_month), "month")).alias("month_end")
+    return calendar.join(totals, "month", "left").fillna(0).select(month_end, *totals.columns[1:])
+
+
+def _open_spells(erp: Tables, first_month: date, months: int, rules: Rules) -> DataFrame:
+    """For each ordered product, the spells from `month` to before `until` in which `open_qty` was unbilled."""
     orders = (
         erp.read(SALES_ORDERS)
         .where(F.col("status").isin(rules.open_status, CLOSED_ORDER) & F.isnotnull("order_ts"))
         .select("order_no", month_number("order_ts", first_month).alias("order_month"))
     )
-    dated_docs = erp.read(BILLING_DOCS).where(F.isnotnull("doc_ts"))
-    billed = billing_detail(dated_docs, erp.read(BILLING_LINES), rules).select(
-        *ORDER_PRODUCT, "billed_qty", month_number("doc_ts", first_month).alias("doc_month")
-    )
+    dated_docs = erp.read(BILLING_DOCS).withColumn("doc_month", month_number("doc_ts", first_month))
+    billed = billing_detail(dated_docs.where(F.isnotnull("doc_ts")), erp.read(BILLING_LINES), rules)
     ordered = billable_lines(erp.read(ORDER_LINES))
     movements = (
         skew_join(ordered.unionByName(billed, allowMissingColumns=True), orders, "order_no")
@@ -63,25 +87,13 @@ def month_end_backlog(erp: Tables, first_month: date, last_month: date, rules: R
     )
     # A group has at most one row per month.
     so_far = Window.partitionBy(ORDER_PRODUCT).orderBy("month")
-    spells = movements.select(
+    return movements.select(
         "order_no",
         "month",
         F.lead("month", default=months).over(so_far).alias("until"),
         (F.sum("qty").over(so_far) - F.sum("billed_qty").over(so_far)).alias("open_qty"),
         F.sum("lines").over(so_far).alias("order_lines"),
     ).where((F.col("open_qty") > 0) & (F.col("order_lines") > 0))
-    totals = (
-        spells.withColumn("month", F.explode(F.sequence("month", F.col("until") - 1)))
-        .groupBy("month")
-        .agg(
-            F.count_distinct("order_no").alias("open_orders"),
-            F.count("*").alias("open_pairs"),
-            F.sum("open_qty").alias("pending_qty"),
-        )
-    )
-    calendar = orders.sparkSession.range(months, numPartitions=1).select(F.col("id").cast("int").alias("month"))
-    month_end = F.last_day(F.add_months(F.lit(first_month), "month")).alias("month_end")
-    return calendar.join(totals, "month", "left").fillna(0).select(month_end, *totals.columns[1:])
 
 
 def weekly_load(pending: DataFrame) -> DataFrame:
@@ -97,13 +109,14 @@ def weekly_load(pending: DataFrame) -> DataFrame:
     return weeks.withColumn("cumulative_hours", F.sum("load_hours").over(so_far))
 
 
-def work_queue(items_with_status: DataFrame) -> DataFrame:
+def work_queue(items_with_status: DataFrame, *also_shown: str) -> DataFrame:
     """Unfinished items per category, earliest due first, with the seconds of work that wait ahead of each."""
     remaining = F.greatest(or_zero("to_produce_qty").cast("bigint") - or_zero("produced_qty"), F.lit(0))
     due_on = parse_date("due_date")
     unfinished, size = materialize_counted(
         items_with_status.where(~F.col("state").eqNullSafe(DONE)).select(
             "id",
+            *also_shown,
             text_or_empty("category").alias("category"),
             due_on.alias("due_on"),
             due_on.isNull().alias("undated"),
@@ -129,3 +142,34 @@ def sheet_demand(backlog: DataFrame, recipes: DataFrame) -> DataFrame:
             F.count_if(F.isnull("material_qty")).alias("lines_without_qty"),
         )
     )
+
+
+def completion_forecast(
+    items_with_status: DataFrame, history: DataFrame, run_date: date, measured_days: int = 90
+) -> DataFrame:
+    """When each order's unfinished work should be done, if every category works down its queue at its recent pace.
+
+    The pace is the standard seconds reported per calendar day. An order is done when its last item is,
+    and that item's category is its `bottleneck`. There is no estimate if a category it needs has no pace.
+    """
+    items = materialize(items_with_status.select("id", "order_no", "category", "due_date", "run_time", *PROGRESS))
+    recent = history.where(F.datediff(F.lit(run_date), F.to_date("event_ts")).between(0, measured_days - 1))
+    paces = (
+        items.join(reported_progress(recent), "id")
+        .groupBy(text_or_empty("category").alias("category"))
+        .agg(F.sum(F.col("history_qty").cast("double") * F.greatest("run_time", F.lit(0))).alias("seconds_done"))
+        .where(F.col("seconds_done") > 0)
+    )
+    days = F.ceil((F.col("seconds_ahead") + F.col("work_seconds")) * float(measured_days) / F.col("seconds_done"))
+    slowest = F.max(F.struct(days.isNull(), days.alias("days"), "category"))
+    return (
+        skew_join(work_queue(items, "order_no"), paces, "category", "left")
+        .groupBy("order_no")
+        .agg(
+            F.count("*").alias("open_items"),
+            F.min("due_on").alias("due_on"),
+            slowest["category"].alias("bottleneck"),
+            slowest["days"].alias("days_to_go"),
+            (slowest["days"] + F.datediff(F.lit(run_date), F.min("due_on"))).alias("days_late"),
+        )
+    )

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planwright.functions.text import code, text_or_empty
+from planwright.functions.text import text_or_empty
 from planwright.operators.joins import skew_join
-from planwright.rules import DONE
+from planwright.plans.shop_floor import timed_work
 
 # Sketches are first merged in this many tasks, so that no one task receives one from every input partition.
 MERGE_LANES = 256
@@ -37,7 +37,7 @@ def active_products(order_lines: DataFrame, orders: DataFrame, days: int = 90) -
 
     Lines are sketched once, by day. Only the daily sketches are repeated for the periods they fall in.
     """
-    dated = orders.where(F.isnotnull("order_ts")).select("order_no", F.to_date("order_ts").alias("day"), "customer_code")
+    dated = orders.where(F.isnotnull("order_ts")).withColumn("day", F.to_date("order_ts"))
     daily = (
         skew_join(order_lines, dated, "order_no")
         .groupBy("day")
@@ -63,13 +63,14 @@ def active_products(order_lines: DataFrame, orders: DataFrame, days: int = 90) -
 
 def unit_time_quantiles(items: DataFrame, status: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quantiles of the real seconds per unit of finished items, per category, to a rank error of 1/`accuracy`."""
-    timed = status.where((F.col("state") == DONE) & (F.col("total_time") > 0) & (F.col("produced_qty") > 0))
     seconds = F.col("total_time").cast("double") * 60 / F.col("produced_qty")
     shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+    quantiles = F.percentile_approx(seconds, [*shares.values()], accuracy)
     return (
-        timed.join(items, "id")
+        timed_work(status)
+        .join(items, "id")
         .groupBy(text_or_empty("category").alias("category"))
-        .agg(F.count("*").alias("item_count"), F.percentile_approx(seconds, [*shares.values()], accuracy).alias("found"))
+        .agg(F.count("*").alias("item_count"), quantiles.alias("found"))
         .select("category", "item_count", *[F.col("found")[place].alias(name) for place, name in enumerate(shares)])
     )
 
@@ -94,8 +95,9 @@ def frequent_products(order_lines: DataFrame, share: float = 0.001) -> DataFrame
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         )
     )
+    leading = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (
-        merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))), "total_lines")
+        merged.select(F.inline(leading), "total_lines")
         .toDF("product_code", "approx_lines", "total_lines")
         .where(F.col("approx_lines") >= 0.75 * share * F.col("total_lines"))
     )

@@ -12,6 +12,7 @@ from planwright.operators.joins import skew_join, with_presence
 from planwright.operators.quantiles import exact_medians
 from planwright.operators.spelling import one_edit_pairs
 from planwright.plans.recipes import RECIPE_KEY, accepted_entries, bom_entries, catalog_items, extract_recipes
+from planwright.plans.shop_floor import timed_work
 from planwright.rules import STANDARD, Rules
 from planwright.schemas import BOM, CATALOG_ENTRIES, ROUTINGS, Tables
 from planwright.sources.scratch import materialize
@@ -126,3 +127,26 @@ def duplicate_customers(customers: DataFrame, backlog: DataFrame) -> DataFrame:
         )
         .where(F.col("account_count") > 1)
     )
+
+
+def run_time_review(items: DataFrame, status: DataFrame, processes: DataFrame, min_items: int = 5) -> DataFrame:
+    """Each process's standard seconds per unit beside those that its finished items show.
+
+    A straight line through their times and quantities separates the set-up from the time per unit,
+    which a plain average would overstate for small batches. It needs items of different sizes.
+    """
+    units, seconds = F.col("produced_qty"), F.col("total_time").cast("double") * 60
+    measured = (
+        timed_work(status)
+        .join(items.select("id", code("process_code")), "id")
+        .groupBy("process_code")
+        .agg(
+            F.count("*").alias("item_count"),
+            (F.regr_intercept(seconds, units) / 60).alias("setup_minutes"),
+            F.regr_slope(seconds, units).alias("measured_seconds"),
+        )
+        .where((F.col("item_count") >= min_items) & F.isnotnull("measured_seconds"))
+    )
+    return processes.select("process_code", "category", F.col("run_time").alias("standard_seconds")).join(
+        measured, "process_code"
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def newest_recipes(extracted: DataFrame) -> DataFrame:
 
 def dedupe_recipes(recipes: DataFrame) -> DataFrame:
     """One stored row per product and material, with the number of `removed_rows`."""
-    trimmed = recipes.select(*[code(name) for name in RECIPE_KEY], *RECIPE_VALUES)
+    trimmed = recipes.withColumns({name: code(name) for name in RECIPE_KEY})
     kept = first_per_key(trimmed, RECIPE_KEY, RECIPE_VALUES, count_as="removed_rows")
     return kept.withColumn("removed_rows", F.col("removed_rows") - 1)
 
@@ -82,6 +84,11 @@ def compare_recipes(recipes: DataFrame, newest: DataFrame) -> DataFrame:
     return compare_rows(dedupe_recipes(recipes), newest, RECIPE_KEY, RECIPE_VALUES, {"item_desc": strip})
 
 
+def merged_recipes(compared: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A comparison's rows as they are to be stored. Columns that a site has added keep their stored values."""
+    return compared.select(*[name if name in RECIPES.columns else F.col("old")[name].alias(name) for name in columns])
+
+
 def change_log(compared: DataFrame) -> DataFrame:
     """One record per insert or update, with the old and new values and which of them changed."""
     inserted = F.col("action") == INSERT

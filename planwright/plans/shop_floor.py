@@ -60,6 +60,11 @@ def status_mismatches(status: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def timed_work(status: DataFrame) -> DataFrame:
+    """The finished status rows that record both a time and an output."""
+    return status.where((F.col("state") == DONE) & (F.col("total_time") > 0) & (F.col("produced_qty") > 0))
+
+
 def order_progress(items: DataFrame, status: DataFrame) -> DataFrame:
     """Per order, how many of its items and units are done, and which categories are still open."""
     done = F.col("state").eqNullSafe(DONE)
@@ -141,6 +146,30 @@ def on_time_completion(items: DataFrame, history: DataFrame, run_date: date) ->
     return level("detail", "category", "due_month").union(level("category", "category")).union(level("total"))
 
 
+def rework(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Per category and month of first finishing, the items that were reopened and the units reported afterwards."""
+    reports = history.where(is_dated_report()).select("work_item_id", *REPORT_ORDER, "state", "produced_qty")
+    place, done = F.struct(REPORT_ORDER), F.col("state") == DONE
+    finishes = reports.where(done).groupBy("work_item_id").agg(F.min(place).alias("finish"))
+    later_qty = F.when(place > F.col("finish"), F.col("produced_qty"))
+    afterwards = (
+        skew_join(reports.distinct(), finishes, "work_item_id")
+        .where(place >= F.col("finish"))
+        .groupBy(F.col("work_item_id").alias("id"), month_label(F.to_date("finish.event_ts")).alias("finish_month"))
+        .agg(F.bool_or(~done).alias("reopened"), total(later_qty).alias("qty"))
+    )
+    return (
+        afterwards.join(items, "id")
+        .groupBy(text_or_empty("category").alias("category"), "finish_month")
+        .agg(
+            F.count("*").alias("finished_items"),
+            F.count_if("reopened").alias("reopened_items"),
+            (F.count_if("reopened") / F.count("*")).alias("rework_rate"),
+            F.sum("qty").alias("later_qty"),
+        )
+    )
+
+
 def state_intervals(history: DataFrame) -> DataFrame:
     """The periods that each item spent in one state, from its runs of consecutive reports with that state."""
     reports, size = materialize_counted(

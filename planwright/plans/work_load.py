@@ -212,7 +212,7 @@ def item_product() -> Column:
 
 
 def refreshed_items(pending: DataFrame, items: DataFrame, status: DataFrame) -> DataFrame:
-    """The stored items with current due dates and quantities, and the `action` taken. Finished ones stay as they are."""
+    """The stored items, the unfinished ones with current due dates and quantities, and the `action` taken."""
     refreshed = ["due_date", *QUANTITIES]
     match_key = [*ITEM_KEY, "product"]
     valid, _ = split_rejects(to_work_rows(pending))

@@ -33,6 +33,12 @@ def material_requirements(spark: SparkSession, data_dir: str, rules: Rules = STA
     return ProductStructure(given.read(BOM)).requirements(open_order_backlog(given, rules))
 
 
+def weekly_material_schedule(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
+    """When purchased materials must be at hand: the backlog's need for each through all levels, by due week."""
+    given = ParquetTables(spark, data_dir)
+    return ProductStructure(given.read(BOM)).weekly_purchases(open_order_backlog(given, rules))
+
+
 def product_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard seconds to make one unit of each product, if its sub-assemblies are made side by side."""
     given = ParquetTables(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from planwright.jobs.cycle import LOAD_ITEMS, PURGE, SEED_STATUS, SYNC_RECIPES, run_cycle
 from planwright.jobs.retention_purge import purge_expired
-from planwright.jobs.shop_floor import post_reported_output
+from planwright.jobs.shop_floor import post_reported_output, under_way
 from planwright.jobs.work_sync import sync_work
 from planwright.plans.retention import with_history_rows
 from planwright.plans.work_load import ITEM_KEY, PROGRESS, work_list
@@ -87,9 +87,13 @@ def work_sync_after_purge(
 def concurrent_job_runs(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Post the shop floor's output while the scheduled jobs make their first runs, and show that every edit survives."""
+    """Post the shop floor's output while the scheduled jobs make their first runs, and show that no update is lost.
+
+    Returns the items that were under way: their produced quantity before, as posted, and as finally stored.
+    """
     given = ParquetTables(spark, data_dir)
     targets = trial_targets(given, *PLANNING_TABLES)
+    before = under_way(targets.read(WORK_STATUS)).select("id", F.col("produced_qty").alias("earlier_qty"))
     failures: list[Exception] = []
     with ExitStack() as running:
         jobs = start_jobs(given, targets, rules, today=lambda: run_date, on_failure=failures.append)
@@ -101,5 +105,5 @@ def concurrent_job_runs(
                 job.awaitTermination(0.1)
     if failures:
         raise ExceptionGroup("scheduled jobs failed", failures)
-    stored = posted.join(targets.read(WORK_STATUS).select("id", *PROGRESS), "id", "left")
-    return stored.withColumn("edit_kept", F.col("produced_qty").eqNullSafe(F.col("posted_qty")))
+    stored = before.join(posted, "id", "left").join(targets.read(WORK_STATUS).select("id", *PROGRESS), "id", "left")
+    return stored.withColumn("update_lost", ~F.col("produced_qty").eqNullSafe(F.coalesce("posted_qty", "earlier_qty")))

@@ -13,7 +13,15 @@ from planwright.models.sheet_usage import forecast_sheet_usage
 from planwright.models.step_category import suggest_step_categories
 from planwright.queries.defaults import FIRST_DAY, HOLD_OUT_FROM, RUN_DATE
 from planwright.rules import STANDARD, Rules
-from planwright.schemas import BILLING_DOCS, BILLING_LINES, CATALOG_ENTRIES, RECIPES, WORK_HISTORY, WORK_ITEMS, WORK_STATUS
+from planwright.schemas import (
+    BILLING_DOCS,
+    BILLING_LINES,
+    CATALOG_ENTRIES,
+    RECIPES,
+    WORK_HISTORY,
+    WORK_ITEMS,
+    WORK_STATUS,
+)
 from planwright.sources.parquet import ParquetTables
 
 

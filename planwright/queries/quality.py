@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright.plans import audits, master_data
-from planwright.plans.backlog import open_order_backlog
+from planwright.plans.backlog import open_order_backlog, processes
+from planwright.queries.defaults import RUN_DATE
 from planwright.rules import STANDARD, Rules
-from planwright.schemas import BOM, CATALOG_ENTRIES, CUSTOMERS, ORDER_LINES, RECIPES, SALES_ORDERS, WORK_ITEMS
+from planwright.schemas import (
+    BOM,
+    CATALOG_ENTRIES,
+    CUSTOMERS,
+    ORDER_LINES,
+    RECIPES,
+    SALES_ORDERS,
+    WORK_ITEMS,
+    WORK_STATUS,
+)
 from planwright.sources.parquet import ParquetTables
 
 
@@ -27,6 +39,13 @@ def work_item_drift(spark: SparkSession, data_dir: str, rules: Rules = STANDARD)
     return audits.item_drift(given.read(WORK_ITEMS), given.read(SALES_ORDERS), given.read(ORDER_LINES), rules)
 
 
+def stale_open_orders(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD
+) -> DataFrame:
+    """Orders that should be closed in the ERP, because they are fully billed or have long been dormant."""
+    return audits.orders_to_close(ParquetTables(spark, data_dir), run_date, rules)
+
+
 def code_correction_impact(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
     """For each material code correction, how much it touches and where it makes two entries into one."""
     given = ParquetTables(spark, data_dir)
@@ -59,3 +78,9 @@ def duplicate_customer_backlog(spark: SparkSession, data_dir: str, rules: Rules
     """Customers entered under several codes, with the backlog of all their accounts together."""
     given = ParquetTables(spark, data_dir)
     return master_data.duplicate_customers(given.read(CUSTOMERS), open_order_backlog(given, rules))
+
+
+def standard_time_review(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
+    """Each process's measured set-up and seconds per unit beside its standard, for correcting the catalogue."""
+    given = ParquetTables(spark, data_dir)
+    return master_data.run_time_review(given.read(WORK_ITEMS), given.read(WORK_STATUS), processes(given, rules))

@@ -69,7 +69,7 @@ def recipe_versions(spark: SparkSession, data_dir: str, rules: Rules = STANDARD)
 
 
 def obsolete_recipe_cleanup(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
-    """Run the recipe sync without keeping recipes that the source no longer yields, and return those with the reason."""
+    """Run the recipe sync, dropping the recipes that the source no longer yields, and say why each one went."""
     given = ParquetTables(spark, data_dir)
     report = sync_recipes(given, trial_targets(given, RECIPES), rules, drop_obsolete=True)
     return recipes.obsolete_recipes(report.compared, given.read(BOM), given.read(CATALOG_ENTRIES), rules)

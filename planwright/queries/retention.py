@@ -17,7 +17,9 @@ from planwright.schemas import WORK_HISTORY, WORK_ITEMS, WORK_STATUS
 from planwright.sources.parquet import ParquetTables
 
 
-def retention_purge(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD) -> DataFrame:
+def retention_purge(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD
+) -> DataFrame:
     """Purge expired work, and return one row for every item, status and history row that is left."""
     targets = trial_targets(ParquetTables(spark, data_dir), *ITEM_ID_COLUMNS)
     purge_expired(targets, run_date, rules)

@@ -36,6 +36,12 @@ def on_time_completion(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return shop_floor.on_time_completion(given.read(WORK_ITEMS), given.read(WORK_HISTORY), run_date)
 
 
+def rework_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often work that was reported done had to be taken up again, per category and month."""
+    given = ParquetTables(spark, data_dir)
+    return shop_floor.rework(given.read(WORK_ITEMS), given.read(WORK_HISTORY))
+
+
 def work_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each work item spent in each state, with what it produced in them."""
     return shop_floor.state_intervals(ParquetTables(spark, data_dir).read(WORK_HISTORY))

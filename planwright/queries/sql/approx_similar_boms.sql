@@ -1,6 +1,8 @@
 -- uses: current_bom
 WITH members AS (
-    SELECT product_code, material_code, count(*) OVER (PARTITION BY product_code) AS size FROM current_bom QUALIFY size >= 3
+    SELECT product_code, material_code, count(*) OVER (PARTITION BY product_code) AS size
+    FROM current_bom
+    QUALIFY size >= 3
 )
 SELECT a.product_code AS product_a, b.product_code AS product_b, count(*) AS shared_materials,
        count(*) / (a.size + b.size - count(*)) AS similarity

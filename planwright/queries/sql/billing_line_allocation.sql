@@ -4,4 +4,5 @@ SELECT line_seq, order_no, product_code, qty,
        qty - allocated_qty AS pending_qty
 FROM clean_order_lines LEFT JOIN billed_quantities USING (order_no, product_code)
 WHERE order_no IS NOT NULL AND product_code IS NOT NULL AND qty > 0
-WINDOW earlier AS (PARTITION BY order_no, product_code ORDER BY line_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (PARTITION BY order_no, product_code ORDER BY line_seq
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -1,7 +1,8 @@
 -- uses: recipe_dedupe
 SELECT *, sheets_used / nullif(sheets_expected, 0) AS usage_ratio
 FROM (
-    SELECT rtrim(sheet, ' ') AS sheet, count(*) AS item_count, count(*) FILTER (material_qty IS NULL) AS off_recipe_items,
+    SELECT rtrim(sheet, ' ') AS sheet, count(*) AS item_count,
+           count(*) FILTER (material_qty IS NULL) AS off_recipe_items,
            coalesce(sum(sheets_used) FILTER (material_qty IS NOT NULL), 0)::BIGINT AS sheets_used,
            coalesce(sum(produced_qty::DECIMAL(20, 0) * material_qty), 0)::DOUBLE AS sheets_expected
     FROM work_status s

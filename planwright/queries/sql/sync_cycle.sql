@@ -7,7 +7,8 @@ WITH accounts(table_name, rows_before, rows_inserted, rows_updated, rows_deleted
            (SELECT count(*) FROM status_seed_merge WHERE action = 'reset'), count(*) FILTER (purged)
     FROM dated_work_list
     UNION ALL
-    SELECT 'work_history', count(*), 0, 0, count(*) FILTER (work_item_id IN (SELECT id FROM dated_work_list WHERE purged))
+    SELECT 'work_history', count(*), 0, 0,
+           count(*) FILTER (work_item_id IN (SELECT id FROM dated_work_list WHERE purged))
     FROM work_history
     UNION ALL
     SELECT 'recipes', (SELECT count(*) FROM recipes), count(*) FILTER (action = 'insert'),

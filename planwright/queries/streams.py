@@ -32,9 +32,9 @@ def work_sync_stream(spark: SparkSession, data_dir: str, rules: Rules = STANDARD
     """Load work items as order lines arrive, and return the final work list."""
     given = ParquetTables(spark, data_dir)
     targets = trial_targets(given, WORK_ITEMS, WORK_STATUS)
-    lines = replay(given, ORDER_LINES)
+    earlier_items, lines = targets.read(WORK_ITEMS), replay(given, ORDER_LINES)
     syncs.stream_work_items(lines, given, targets, _checkpoint(spark), TO_THE_END, rules).awaitTermination()
-    return work_list(targets, given.read(WORK_ITEMS)).select(
+    return work_list(targets, earlier_items).select(
         "id", *ITEM_KEY, "product_code", "ordered_qty", "is_new", "state", "produced_qty"
     )
 

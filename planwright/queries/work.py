@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright.jobs.work_sync import REJECTED_WORK, load_work_items, refresh_work_items, seed_work_status, sync_work
 from planwright.plans import demand, work_load
-from planwright.plans.backlog import QUANTITIES, pending_work
-from planwright.queries.defaults import trial_targets
+from planwright.plans.backlog import DESCRIPTIONS, QUANTITIES, pending_work
+from planwright.queries.defaults import RUN_DATE, trial_targets
 from planwright.rules import PACKING_CATEGORY, PACKING_KEYWORD, STANDARD, Rules
-from planwright.schemas import WORK_ITEMS, WORK_STATUS, Tables
+from planwright.schemas import WORK_HISTORY, WORK_ITEMS, WORK_STATUS, Tables
 from planwright.sources.catalog import CatalogTargets
 from planwright.sources.parquet import ParquetTables
-from planwright.sources.scratch import scratch_path
+from planwright.sources.scratch import materialize, scratch_path
 
 
 def work_sync(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
     """Run the work sync, and return every work item with its progress and whether this run inserted it."""
     given = ParquetTables(spark, data_dir)
     targets = trial_targets(given, WORK_ITEMS, WORK_STATUS)
+    earlier_items = targets.read(WORK_ITEMS)
     sync_work(given, targets, rules)
-    return work_load.work_list(targets, given.read(WORK_ITEMS))
+    return work_load.work_list(targets, earlier_items)
 
 
 def work_sync_first_load(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
@@ -84,14 +86,26 @@ def work_item_refresh(spark: SparkSession, data_dir: str, rules: Rules = STANDAR
 def untracked_pending_products(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
     """Pending products that even a fresh work list doesn't show, as it has one product per order and category."""
     given = ParquetTables(spark, data_dir)
-    return work_load.untracked_products(pending_work(given, rules), _items_after_load(given, rules))
+    pending = materialize(pending_work(given, rules).drop(*DESCRIPTIONS))
+    items = work_load.items_after_load(pending, given.read(WORK_ITEMS), given.read(WORK_STATUS), rules)
+    return work_load.untracked_products(pending, items)
 
 
 def work_queue(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
     """The dispatch list after a sync: each category's unfinished items in due order, with the work ahead of each."""
+    return demand.work_queue(_as_if_synced(ParquetTables(spark, data_dir), rules))
+
+
+def order_completion_forecast(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD
+) -> DataFrame:
+    """How many days each unfinished order still needs at the shop's recent pace, and which category holds it up."""
     given = ParquetTables(spark, data_dir)
-    return demand.work_queue(work_load.seeded_status(_items_after_load(given, rules), given.read(WORK_STATUS)))
+    return demand.completion_forecast(_as_if_synced(given, rules), given.read(WORK_HISTORY), run_date)
 
 
-def _items_after_load(given: Tables, rules: Rules) -> DataFrame:
-    return work_load.items_after_load(pending_work(given, rules), given.read(WORK_ITEMS), given.read(WORK_STATUS), rules)
+def _as_if_synced(given: Tables, rules: Rules) -> DataFrame:
+    """The items with their status as a sync would leave them, without writing either table."""
+    status = given.read(WORK_STATUS)
+    items = work_load.items_after_load(pending_work(given, rules), given.read(WORK_ITEMS), status, rules)
+    return work_load.seeded_status(items, status)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +29,25 @@ class MissingColumns(ValueError):
     """A stored table lacks columns that its declaration names."""
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Table:
     """A table's name, column types, intended key, column defaults and folder layout."""
 
     name: str
-    columns: Mapping[str, T.DataType]
+    columns: Mapping[str, T.DataType] = field(compare=False)
     key: tuple[str, ...] = ()
-    defaults: Mapping[str, str] = field(default_factory=dict)
+    defaults: Mapping[str, str] = field(default_factory=dict, compare=False)
     partition_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
+    def extended(self, stored: T.StructType) -> Table:
+        """This table with the further columns that a site has added to it, so that a rewrite keeps them."""
+        added = {column.name: column.dataType for column in stored if column.name not in self.columns}
+        return replace(self, columns={**self.columns, **added}) if added else self
+
     def require_columns(self, found: list[str]) -> None:
         """Fail if a declared column is absent, which Spark would otherwise read as all nulls."""
         missing = [name for name in self.columns if name not in found]

@@ -14,10 +14,12 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast sides that prove small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2000 shuffle partitions Spark averages block sizes, which would hide hot keys from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     # Loops and micro-batches repeat the same plans; the default cache forgets their compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

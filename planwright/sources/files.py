@@ -21,6 +21,10 @@ class Location:
     def modified(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def children(self) -> list[str]:
+        """The names inside a folder; none if it doesn't exist."""
+        return [child.getPath().getName() for child in self._system.listStatus(self._path)] if self.exists() else []
+
     def qualified(self) -> str:
         """The path with its scheme, independent of the working directory."""
         return self._system.makeQualified(self._path).toString()

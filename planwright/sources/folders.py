@@ -3,7 +3,8 @@
 Spark can't update Parquet in place, nor switch several tables at once. So every write goes to a new
 folder, and a small numbered manifest says which folders make up each table:
 
-    <root>/work_items/part-<id>/...
+    <root>/work_items/whole-<id>/...
+    <root>/work_items/added-<id>/...
     <root>/_versions/<number>/manifest.json
 
 Publishing the next manifest is the commit. Folders that no manifest names, such as those of a failed
@@ -14,18 +15,22 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from planwright.schemas import PLANNING_TABLES, Table
 from planwright.sources.files import Location, unique_path
-from planwright.sources.parquet import ParquetTables, read_parquet
+from planwright.sources.parquet import ParquetTables, read_parquet, stored_schema
 from planwright.sources.scratch import observed
 from planwright.sources.targets import Entries, Targets, Transaction
 
+FOLDERS_PER_MERGE = 24
+
 
 class FolderTargets(Targets):
     """Planning tables under one root folder."""
@@ -50,9 +55,15 @@ class FolderTargets(Targets):
         return self
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered into one folder."""
+        """Rewrite a table into one folder."""
         self.transact(lambda transaction: transaction.replace(table, transaction.read(table)))
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """A table's superseded and abandoned folders. The library never deletes them; do that while no job runs."""
+        in_use = set(self.begin().folders(table))
+        parent = f"{self.root}/{table.name}"
+        return sorted({f"{parent}/{name}" for name in Location(self.spark, parent).children()} - in_use)
+
     def latest(self) -> tuple[int, Entries]:
         """The number and entries of the newest manifest. Numbers have no gaps, so no listing is needed."""
         version, step = self._known_version, 1
@@ -68,7 +79,7 @@ class FolderTargets(Targets):
         """Try to make `entries` the given version. False if another writer took that number first."""
         writer = uuid.uuid4().hex
         draft = f"{self.root}/_versions/draft-{writer}"
-        content = json.dumps({"writer": writer, "entries": entries}, indent=1)
+        content = json.dumps({"writer": writer, "entries": entries})
         Location(self.spark, f"{draft}/manifest.json").create_text(content)
         # Renaming a folder onto an existing one fails or nests it, but never replaces the manifest in it.
         Location(self.spark, draft).rename(Location(self.spark, f"{self.root}/_versions/{version}"))
@@ -85,6 +96,7 @@ class FolderTransaction(Transaction):
         _, entries = targets.latest()
         super().__init__(targets.spark, entries)
         self._targets = targets
+        self._appended: dict[str, list[str]] = defaultdict(list)
 
     def folders(self, table: Table) -> list[str]:
         """The paths that make up a table, for readers that don't use this library."""
@@ -97,20 +109,21 @@ class FolderTransaction(Transaction):
         """Let a table that doesn't exist yet consist of the Parquet data at a qualified path."""
         if self._entry(table.name) is None:
             self._changed[table.name] = [path]
+            self._changed[f"columns:{table.name}"] = stored_schema(self.spark, path).jsonValue()
 
     def append(self, table: Table, rows: DataFrame) -> int:
         earlier = self._changed.get(table.name) or self._entry(table.name) or []
-        folder, size = self._write(table, rows)
+        folder, size = self._write(table, rows, "added")
+        self._appended[table.name].append(folder)
         if size or not earlier:
-            self._changed[table.name] = [*earlier, folder]
+            self._changed[table.name] = self._consolidated(table, [*earlier, folder], "added")
         return size
 
     def appended(self, table: Table) -> DataFrame:
-        earlier = self._entry(table.name) or []
-        return self._read_folders(table, [folder for folder in self._changed.get(table.name, []) if folder not in earlier])
+        return self._read_folders(table, self._appended[table.name])
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        folder, size = self._write(table, rows)
+        folder, size = self._write(table, rows, "whole")
         self._changed[table.name] = [folder]
         return size
 
@@ -121,13 +134,26 @@ class FolderTransaction(Transaction):
             if self._targets.publish(version + 1, entries | self._changed):
                 return
 
+    def _as_stored(self, table: Table) -> Table:
+        adopted_columns = self._entry(f"columns:{table.name}")
+        return table.extended(StructType.fromJson(adopted_columns)) if adopted_columns else table
+
     def _full_path(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self._targets.root}/{folder}"
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
-        folder = unique_path(table.name, "part")
+    def _consolidated(self, table: Table, folders: list[str], label: str) -> list[str]:
+        """Merge folders of one kind when there are many, so that endless appends leave few and rewrite little."""
+        alike = [folder for folder in folders if folder.startswith(f"{table.name}/{label}-")]
+        if len(alike) < FOLDERS_PER_MERGE:
+            return folders
+        merged, _ = self._write(table, self._read_folders(table, alike), f"{label}_merged")
+        others = [folder for folder in folders if folder not in alike]
+        return self._consolidated(table, [*others, merged], f"{label}_merged")
+
+    def _write(self, table: Table, rows: DataFrame, label: str) -> tuple[str, int]:
+        folder = unique_path(table.name, label)
         layout = [table.partition_by] if table.partition_by else []
-        rows = table.conform(rows)
+        rows = self._as_stored(table).conform(rows)
         if layout:
             # Few files for a small partition, and many tasks for a large one.
             rows = rows.hint("rebalance", *layout)
@@ -136,6 +162,7 @@ class FolderTransaction(Transaction):
         return folder, observation.get["size"]
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        table = self._as_stored(table)
         parts = [read_parquet(self.spark, folder, table) for folder in folders if _is_adopted(folder)]
         own = [self._full_path(folder) for folder in folders if not _is_adopted(folder)]
         if table.partition_by:

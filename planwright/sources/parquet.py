@@ -16,14 +16,18 @@ FILES_PER_BATCH = 1000
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
-    """Reading a footer takes a Spark job, so the answer is kept until the path is modified."""
+def _footer_schema(spark: SparkSession, path: str, modified: int) -> StructType:
     return spark.read.parquet(path).schema
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of a file or folder. Finding them takes a Spark job, so they are kept until the path is modified."""
+    return _footer_schema(spark, path, Location(spark, path).modified())
+
+
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder with the table's declared columns and types, failing if a column is missing."""
-    stored = _stored_schema(spark, path, Location(spark, path).modified())
+    stored = stored_schema(spark, path)
     table.require_columns(stored.fieldNames())
     return table.conform(spark.read.schema(stored).parquet(path))
 

@@ -9,6 +9,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planwright.operators.merge import apply_changes
 from planwright.schemas import Table
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,13 @@ class Transaction(ABC):
     def commit(self) -> None:
         """Make every change visible at once, or raise `WriteConflict` and make none."""
 
+    def merge(self, table: Table, changes: DataFrame, only_new_keys: bool = False) -> None:
+        """Store rows in place of any with the same key. Knowing that all keys are new spares a rewrite."""
+        if only_new_keys:
+            self.append(table, changes)
+        else:
+            self.replace(table, apply_changes(self.read(table), changes, table.key))
+
     def mark(self, name: str) -> int | None:
         """A number kept beside the tables, such as the highest id issued."""
         return self._entry(f"mark:{name}")

@@ -16,7 +16,7 @@ from planwright.sources.targets import Transaction
 
 
 class Touched:
-    """Rows that a batch brings, stored once, and a way to fetch the stored rows that share a column's value with them."""
+    """A batch's rows, computed once, and a way to fetch the stored rows that share a column's value with them."""
 
     def __init__(self, rows: DataFrame, column: str):
         self._column, self._type = column, rows.schema[column].dataType
@@ -26,7 +26,7 @@ class Touched:
         )
 
     def among(self, stored: DataFrame) -> DataFrame:
-        """The rows of `stored` with a touched value. The range test lets the scan skip older files by their statistics."""
+        """The rows of `stored` with a touched value. The range test lets the scan skip files by their statistics."""
         low, high = (F.lit(self._span[end]).cast(self._type) for end in ("low", "high"))
         in_range = stored.where(F.col(self._column).between(low, high))
         return rows_in(in_range, self.rows.select(self._column).distinct(), self._column)

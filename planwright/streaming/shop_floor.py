@@ -192,7 +192,8 @@ def _silences(periods: DataFrame, silent_days: int) -> DataFrame:
         resumed.alias("resumed_ts"),
         (F.col("event_ts") + F.make_dt_interval(F.lit(silent_days))).alias("alert_after"),
     )
-    return gaps.where((F.col("state") != DONE) & (F.isnull("resumed_ts") | (F.col("resumed_ts") > F.col("alert_after"))))
+    too_long = F.isnull("resumed_ts") | (F.col("resumed_ts") > F.col("alert_after"))
+    return gaps.where((F.col("state") != DONE) & too_long)
 
 
 def _once_per_report(name: str, apply_fresh: BatchStep) -> BatchStep:

@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from planwright.jobs.recipe_sync import REJECTED_RECIPES, upsert_recipes
-from planwright.jobs.work_sync import REJECTED_WORK, highest_stored_id, insert_work_items, seed_work_status
-from planwright.plans.recipes import RECIPE_KEY, extract_recipes, newest_recipes
+from planwright.jobs.recipe_sync import REJECTED_RECIPES, counted_comparison, dedupe_stored_recipes, log_changes
+from planwright.jobs.work_sync import highest_stored_id, insert_work_items, seed_work_status
+from planwright.operators.merge import is_change
+from planwright.plans.recipes import RECIPE_KEY, extract_recipes, merged_recipes, newest_recipes
 from planwright.plans.work_load import seeded_status
 from planwright.rules import STANDARD, Rules
-from planwright.schemas import BIGINT, CATALOG_ENTRIES, ORDER_LINES, SALES_ORDERS, TEXT, WORK_ITEMS, WORK_STATUS, Tables
+from planwright.schemas import (
+    BIGINT,
+    CATALOG_ENTRIES,
+    ORDER_LINES,
+    RECIPES,
+    SALES_ORDERS,
+    TEXT,
+    WORK_ITEMS,
+    WORK_STATUS,
+    Tables,
+)
 from planwright.session import in_parallel
 from planwright.sources.parquet import Overlay
 from planwright.sources.targets import Targets, Transaction
@@ -48,7 +59,8 @@ def stream_work_items(
         narrowed = Overlay(erp, {ORDER_LINES: lines.rows, SALES_ORDERS: lines.among(erp.read(SALES_ORDERS))})
         stored = lines.among(transaction.read(WORK_ITEMS))
         report = insert_work_items(transaction, narrowed, stored, id_floor, rules, quarantine=transaction.append)
-        transaction.append(WORK_STATUS, seeded_status(transaction.appended(WORK_ITEMS), WORK_STATUS.empty(targets.spark)))
+        new_items = transaction.appended(WORK_ITEMS)
+        transaction.append(WORK_STATUS, seeded_status(new_items, WORK_STATUS.empty(targets.spark)))
         log.info("Work items loaded from a batch: %s", report)
 
     return start_stream(order_lines, targets, load, checkpoint, every)
@@ -62,7 +74,11 @@ def stream_recipes(
     every: str | None = TEN_MINUTES,
     rules: Rules = STANDARD,
 ) -> StreamingQuery:
-    """Upsert recipes from arriving bill-of-materials entries. A late entry never overwrites a newer one."""
+    """Upsert recipes from arriving bill-of-materials entries. A late entry never overwrites a newer one.
+
+    Stored duplicates are removed once, at the start. A batch is compared only with the recipes of its
+    own products, and one that updates none of them only appends.
+    """
 
     def upsert(transaction: Transaction, batch: DataFrame) -> None:
         extracted = Touched(extract_recipes(batch, erp.read(CATALOG_ENTRIES), rules), "product_code")
@@ -72,11 +88,17 @@ def stream_recipes(
             .join(seen, RECIPE_KEY, "left")
             .where(F.isnull("seen_seq") | (F.col("src_seq") > F.col("seen_seq")))
         )
+        stored = transaction.read(RECIPES)
+        compared, counts = counted_comparison(extracted.among(stored), newer)
+        changes = merged_recipes(compared.where(is_change()), stored.columns)
+        sources = compared.where(F.isnotnull("new")).select(*RECIPE_KEY, "new.src_seq")
         in_parallel(
             transaction.spark,
-            lambda: upsert_recipes(transaction, newer),
-            lambda: RECIPE_SOURCES.upsert(transaction, newer),
+            lambda: transaction.merge(RECIPES, changes, only_new_keys=not counts["updated"]),
+            lambda: log_changes(transaction, compared),
+            lambda: RECIPE_SOURCES.upsert(transaction, sources),
             lambda: transaction.append(REJECTED_RECIPES, extracted.rows.where(F.isnotnull("reject_reason"))),
         )
 
+    dedupe_stored_recipes(targets)
     return start_stream(bom, targets, upsert, checkpoint, every)

@@ -1,12 +1,14 @@
 """The command line."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from planwright import cli
-from planwright.schemas import WORK_ITEMS
-from tests.support import records, rows_of
+from planwright.schemas import WORK_HISTORY, WORK_ITEMS
+from planwright.streaming.shop_floor import landed_reports
+from tests.support import records, rows_of, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -32,10 +34,20 @@ def test_a_cycle_takes_its_rules_from_a_file_and_prints_its_counts(given, target
 
 
 def test_a_failed_step_sets_the_exit_status(targets, tmp_path, capsys):
-    assert cli.main(["cycle", "--source", str(tmp_path / "absent"), "--target", targets.root, "--only", "recipe_sync"]) == 1
+    places = ["--source", str(tmp_path / "absent"), "--target", targets.root]
+    assert cli.main(["cycle", *places, "--only", "recipe_sync"]) == 1
     assert "error" in json.loads(capsys.readouterr().out)["recipe_sync"]
 
 
+def test_a_stream_applies_what_has_arrived(given, targets, tmp_path):
+    reports = records("history_id work_item_id event_ts", (1, 40, datetime(2025, 1, 1)), (2, 99, None))
+    write_rows(tmp_path / "new" / "work_history" / "first.parquet", WORK_HISTORY, reports)
+    places = ["--source", given.folder, "--target", targets.root, "--start-from", given.folder]
+    arrivals = ["--arrivals", str(tmp_path / "new"), "--checkpoint", str(tmp_path / "checkpoint")]
+    assert cli.main(["stream", "report_ingest", *places, *arrivals, "--once"]) == 0
+    assert rows_of(landed_reports(targets), "history_id", "disposition") == [(1, "accepted"), (2, "unknown_item")]
+
+
 def test_a_report_is_written_as_parquet(spark, given, tmp_path):
     assert cli.main(["report", "order_billing_status", "--data", given.folder, "--output", str(tmp_path / "out")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(7, "P", 2, 0, 2, "unbilled")]

@@ -16,8 +16,9 @@ def data_dir(request):
 
 def assert_counts_are_close(estimated, exact):
     """The key and the first count are exact. The others are within 10%, or within 2."""
-    close = [(key, rows, *[pytest.approx(count, rel=0.1, abs=2) for count in counts]) for key, rows, *counts in rows_of(exact)]
-    assert rows_of(estimated) == close
+    for got, wanted in zip(rows_of(estimated), rows_of(exact), strict=True):
+        assert got[:2] == wanted[:2]
+        assert got[2:] == pytest.approx(wanted[2:], rel=0.1, abs=2)
 
 
 def test_backlog_profile(spark, data_dir):
@@ -43,11 +44,13 @@ def test_unit_time_quantiles(spark, data_dir):
         FROM work_items JOIN work_status USING (id) WHERE state = 'LISTO' AND total_time > 0 AND produced_qty > 0
         GROUP BY 1"""
     estimated = rows_of(estimates.approx_unit_time_quantiles(spark, data_dir))
-    for (category, size, *quantiles), (expected, times) in zip(estimated, rows_of(run_sql(data_dir, exact)), strict=True):
-        assert (category, size) == (expected, len(times))
+    times = dict(rows_of(run_sql(data_dir, exact)))
+    assert [row[:2] for row in estimated] == [(category, len(values)) for category, values in times.items()]
+    for category, size, *quantiles in estimated:
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles):
-            lowest, highest = max(math.floor((share - 0.005) * size), 1), min(math.ceil((share + 0.005) * size + 1), size)
-            assert times[lowest - 1] <= quantile <= times[highest - 1]
+            lowest = max(math.floor((share - 0.005) * size), 1)
+            highest = min(math.ceil((share + 0.005) * size + 1), size)
+            assert times[category][lowest - 1] <= quantile <= times[category][highest - 1]
 
 
 def assert_frequent(found, counts):
@@ -60,7 +63,8 @@ def assert_frequent(found, counts):
 
 def test_frequent_products(spark, data_dir):
     exact = "SELECT rtrim(product_code, ' '), count(*) FROM order_lines WHERE product_code IS NOT NULL GROUP BY 1"
-    assert_frequent(rows_of(estimates.approx_frequent_products(spark, data_dir)), dict(rows_of(run_sql(data_dir, exact))))
+    found = rows_of(estimates.approx_frequent_products(spark, data_dir))
+    assert_frequent(found, dict(rows_of(run_sql(data_dir, exact))))
 
 
 def test_frequent_products_among_far_more_than_the_sketch_can_track(spark):

@@ -9,6 +9,7 @@ import pytest
 
 from planwright.schemas import CUSTOMERS, RECIPES, WORK_STATUS, MissingColumns
 from planwright.session import in_parallel
+from planwright.sources import folders
 from planwright.sources.catalog import CatalogTargets
 from planwright.sources.folders import FolderTargets
 from planwright.sources.parquet import ParquetTables
@@ -48,7 +49,7 @@ def test_changes_show_only_after_the_commit_and_omitted_columns_take_defaults(sp
     transaction.set_mark("progress", 7)
     assert (targets.read(WORK_STATUS).count(), targets.begin().mark("progress")) == (0, None)
     transaction.commit()
-    assert rows_of(targets.read(WORK_STATUS), "id", "state", "notes") == [(0, "PENDIENTE", None), (1, "PENDIENTE", None)]
+    assert rows_of(targets.read(WORK_STATUS), "state", "notes") == [("PENDIENTE", None), ("PENDIENTE", None)]
     assert targets.begin().mark("progress") == 7
 
 
@@ -79,12 +80,18 @@ def test_racing_writers_lose_no_update(spark, targets):
     assert targets.begin().mark("count") == 20
 
 
-def test_compacting_keeps_the_rows_in_one_folder(spark, targets):
-    for start in range(3):
+def test_many_appends_leave_few_folders_and_compacting_leaves_one(spark, targets, monkeypatch):
+    monkeypatch.setattr(folders, "FOLDERS_PER_MERGE", 2)
+    for start in range(5):
         targets.transact(lambda transaction: transaction.append(WORK_STATUS, spark.range(start, start + 1)))
+    appended = targets.begin().folders(WORK_STATUS)
+    assert len(appended) == 2
+
     targets.compact(WORK_STATUS)
-    assert len(targets.begin().folders(WORK_STATUS)) == 1
-    assert rows_of(targets.read(WORK_STATUS), "id") == [(0,), (1,), (2,)]
+    [compacted] = targets.begin().folders(WORK_STATUS)
+    assert rows_of(targets.read(WORK_STATUS), "id") == [(item,) for item in range(5)]
+    unused = set(targets.unused_folders(WORK_STATUS))
+    assert unused >= set(appended) and compacted not in unused
 
 
 def test_named_tables_declare_their_defaults_and_follow_every_commit(spark, tmp_path):

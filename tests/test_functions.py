@@ -29,7 +29,8 @@ def test_codes_lose_only_trailing_spaces(check):
 
 def test_strip_removes_unicode_white_space_but_not_zero_width_characters(check):
     zero_width = "\N{ZERO WIDTH SPACE}a"
-    check("string", text.strip("value"), {"\t\xa0a b\N{IDEOGRAPHIC SPACE}\n": "a b", zero_width: zero_width, None: None})
+    cases = {"\t\xa0a b\N{IDEOGRAPHIC SPACE}\n": "a b", zero_width: zero_width, None: None}
+    check("string", text.strip("value"), cases)
 
 
 def test_blank_text_becomes_null(check):

@@ -17,7 +17,8 @@ def varied_sets():
     for size in [*range(2, 16), 20, 30]:
         base = chance.sample(range(45), size)
         for _ in range(9):
-            sets.append({*chance.sample(base, size - chance.randrange(2)), *chance.sample(range(45), chance.randrange(3))})
+            kept = chance.sample(base, size - chance.randrange(2))
+            sets.append({*kept, *chance.sample(range(45), chance.randrange(3))})
     return sets
 
 

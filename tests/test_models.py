@@ -67,10 +67,10 @@ def test_the_forecast_beats_repeating_the_last_month(trained, medium_dir):
 
 def test_later_billing_never_changes_a_forecast(spark, small_dir):
     given = ParquetTables(spark, small_dir)
+    lines, recipes = given.read(BILLING_LINES), given.read(RECIPES)
 
     def forecast(docs):
-        result = forecast_sheet_usage(docs, given.read(BILLING_LINES), given.read(RECIPES), date(2023, 1, 1), date(2025, 6, 1))
-        return result.drop("actual_sheets")
+        return forecast_sheet_usage(docs, lines, recipes, date(2023, 1, 1), date(2025, 6, 1)).drop("actual_sheets")
 
     docs = given.read(BILLING_DOCS)
     assert_same(forecast(docs), forecast(docs.where(F.to_date("doc_ts") < date(2025, 6, 1))))

@@ -111,6 +111,13 @@ def test_no_task_gets_much_of_a_huge_group(spark, keys):
         assert largest_task_share(OrderedGroups(rows, keys, ["noise"]).with_numbers(rows, "number")) < 0.12
 
 
+def test_the_most_slices_that_a_large_cluster_gets_still_give_consecutive_numbers(spark):
+    rows = spark.range(140_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "100000"}):
+        groups = OrderedGroups(rows, [], ["id"])
+    assert groups.with_numbers(rows, "number", start=0).where("number = id").count() == 140_000
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ids_are_consecutive_however_the_rows_are_laid_out(spark, either_window, partitions):
     rows = spark.range(500).select((-F.col("id")).alias("value")).repartition(partitions)

@@ -10,7 +10,17 @@ from planwright.functions.text import strip
 from planwright.jobs.recipe_sync import REJECTED_RECIPES
 from planwright.plans.work_load import work_list
 from planwright.queries import streams
-from planwright.schemas import BILLING_DOCS, BILLING_LINES, BOM, ORDER_LINES, RECIPES, SALES_ORDERS, WORK_HISTORY, WORK_ITEMS
+from planwright.schemas import (
+    BIGINT,
+    BILLING_DOCS,
+    BILLING_LINES,
+    BOM,
+    ORDER_LINES,
+    RECIPES,
+    SALES_ORDERS,
+    WORK_HISTORY,
+    WORK_ITEMS,
+)
 from planwright.sources.folders import FolderTargets
 from planwright.sources.parquet import ParquetTables, stream_parquet
 from planwright.streaming import billing, shop_floor, syncs
@@ -151,7 +161,7 @@ def test_a_replay_brings_every_row_in_several_batches(given, tmp_path):
 
 def test_folding_drops_superseded_revisions_and_keeps_the_result(spark, targets):
     columns = "key bigint, value bigint"
-    result = KeyedResult("totals", {field.name: field.dataType for field in frame(spark, columns, []).schema}, ["key"], 3)
+    result = KeyedResult("totals", {"key": BIGINT, "value": BIGINT}, ["key"], fold_every=3)
     for changes in ([(1, 1), (2, 1)], [(1, 0)], [(3, 5)]):
         targets.transact(lambda transaction: result.upsert(transaction, frame(spark, columns, changes)))
     assert rows_of(result.current(targets)) == [(1, 0), (2, 1), (3, 5)]

@@ -195,6 +195,7 @@ def test_a_failed_step_is_reported_and_the_later_ones_still_run(spark, aged, tar
 
 
 def test_no_edit_is_lost_while_the_scheduled_jobs_run(spark, medium_dir):
-    edits = concurrent_job_runs(spark, medium_dir).collect()
-    assert edits and all(edit.edit_kept for edit in edits)
+    items = concurrent_job_runs(spark, medium_dir).collect()
+    assert any(item.posted_qty for item in items)
+    assert not any(item.update_lost for item in items)
     assert not spark.streams.active
