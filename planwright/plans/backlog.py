@@ -122,10 +122,12 @@ def pending_work(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
 
 
 def with_descriptions(steps: DataFrame, erp: Tables, rules: Rules = STANDARD) -> DataFrame:
-    """Give pending steps back the `DESCRIPTIONS` that were dropped from them."""
-    described = processes(erp, rules).select("process_code", "process_desc")
-    steps = skew_join(steps, described, "process_code", "left")
+    """Give pending steps back the `DESCRIPTIONS` that were dropped from them.
+
+    The largest table is joined first, while Spark can still tell that few steps need no shuffle of it.
+    """
     steps = skew_join(steps, erp.read(ORDER_LINES).select("line_seq", "product_detail"), "line_seq")
+    steps = skew_join(steps, processes(erp, rules).select("process_code", "process_desc"), "process_code", "left")
     headers = open_orders(erp, rules).select("order_no", "status", "order_note", "customer_name")
     return skew_join(steps, headers, "order_no")
 

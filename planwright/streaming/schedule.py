@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planwright.jobs.recipe_sync import sync_recipes
 from planwright.jobs.retention_purge import purge_expired
-from planwright.jobs.work_sync import sync_work
+from planwright.jobs.work_sync import seed_work_status, sync_work
 from planwright.rules import STANDARD, Rules
 from planwright.schemas import Tables
 from planwright.sources.scratch import scratch_path, scratch_scope
@@ -39,9 +39,15 @@ def start_jobs(
     and whoever loses starts again from the newer tables, so no update is lost. A run that fails is
     logged and passed to `on_failure`, and the schedule goes on.
     """
+
+    def purge() -> None:
+        # As in a cycle, an item is not to be purged merely because its status row is still to come.
+        seed_work_status(targets)
+        purge_expired(targets, today(), rules)
+
     jobs = {
         "work_sync": (sync_every, lambda: sync_work(erp, targets, rules)),
-        "retention_purge": (purge_every, lambda: purge_expired(targets, today(), rules)),
+        "retention_purge": (purge_every, purge),
         "recipe_sync": (sync_every, lambda: sync_recipes(erp, targets, rules)),
     }
     return [_repeat(targets.spark, name, every, job, on_failure) for name, (every, job) in jobs.items()]

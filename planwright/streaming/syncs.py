@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from planwright.functions.text import code
 from planwright.jobs.recipe_sync import REJECTED_RECIPES, counted_comparison, dedupe_stored_recipes, log_changes
 from planwright.jobs.work_sync import highest_stored_id, insert_work_items, seed_work_status
+from planwright.operators.joins import rows_in
 from planwright.operators.merge import is_change
 from planwright.plans.recipes import RECIPE_KEY, extract_recipes, merged_recipes, newest_recipes
 from planwright.plans.work_load import seeded_status
 from planwright.rules import STANDARD, Rules
 from planwright.schemas import (
     BIGINT,
+    BILLING_DOCS,
+    BILLING_LINES,
     CATALOG_ENTRIES,
     ORDER_LINES,
     RECIPES,
+    ROUTINGS,
     SALES_ORDERS,
     TEXT,
     WORK_ITEMS,
@@ -27,6 +32,7 @@ from planwright.schemas import (
 )
 from planwright.session import in_parallel
 from planwright.sources.parquet import Overlay
+from planwright.sources.scratch import materialize
 from planwright.sources.targets import Targets, Transaction
 from planwright.streaming.results import KeyedResult, Touched
 from planwright.streaming.runner import TEN_MINUTES, start_stream
@@ -56,8 +62,7 @@ def stream_work_items(
 
     def load(transaction: Transaction, batch: DataFrame) -> None:
         lines = Touched(batch, "order_no")
-        narrowed = Overlay(erp, {ORDER_LINES: lines.rows, SALES_ORDERS: lines.among(erp.read(SALES_ORDERS))})
-        stored = lines.among(transaction.read(WORK_ITEMS))
+        narrowed, stored = _narrowed_to(lines, erp), lines.among(transaction.read(WORK_ITEMS))
         report = insert_work_items(transaction, narrowed, stored, id_floor, rules, quarantine=transaction.append)
         new_items = transaction.appended(WORK_ITEMS)
         transaction.append(WORK_STATUS, seeded_status(new_items, WORK_STATUS.empty(targets.spark)))
@@ -66,6 +71,24 @@ def stream_work_items(
     return start_stream(order_lines, targets, load, checkpoint, every)
 
 
+def _narrowed_to(lines: Touched, erp: Tables) -> Tables:
+    """The ERP as far as it concerns some order lines, so that its large tables are filtered rather than shuffled."""
+    orders, docs = in_parallel(
+        lines.rows.sparkSession,
+        lambda: materialize(lines.among(erp.read(SALES_ORDERS))),
+        lambda: Touched(lines.among(erp.read(BILLING_DOCS)), "doc_no"),
+    )
+    routings = erp.read(ROUTINGS).withColumn("product_code", code("product_code"))
+    concerned = {
+        ORDER_LINES: lines.rows,
+        SALES_ORDERS: orders,
+        BILLING_DOCS: docs.rows,
+        BILLING_LINES: docs.among(erp.read(BILLING_LINES)),
+        ROUTINGS: rows_in(routings, lines.rows.select(code("product_code")).distinct(), "product_code"),
+    }
+    return Overlay(erp, concerned)
+
+
 def stream_recipes(
     bom: DataFrame,
     erp: Tables,

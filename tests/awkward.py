@@ -12,11 +12,12 @@ from decimal import Decimal
 from math import inf, nan
 
 PRODUCTS = [*(f"P{number}" for number in range(14)), "PA", "PB", "PC", "p1", "", "Ñ1", "a:b", "\U0001f4e6", "L" * 256]
+VARIANTS = [f"V{number}" for number in range(9)]
 SHEETS = [*(f"M{number}" for number in range(9)), "m1", "b:c"]
 UNLISTED = ["M", "M10", "m2", "XM3", "4M", "Ñ", "nothing like it"]
 PROCESSES = [*(f"R{number}" for number in range(8)), "RA", "RB", "RC", "RD", "\tR1", "R2\xa0"]
 ORDERS = [0, 13214, 13215, 13344, 13388, *range(14000, 14025)]
-CATEGORIES = ["OTRO", "CALADO", "IMPRESION", "PEGADO", "TROQUELADO", "otro", "OTRO ", "", "ALL"]
+CATEGORIES = [*["OTRO", "CALADO", "IMPRESION", "PEGADO", "TROQUELADO"] * 3, "otro", "OTRO ", "", "ALL"]
 STATES = ["PENDIENTE", "EN PROCESO", "EN PROCESO", "PAUSADO", "LISTO", "LISTO", "LISTO", "listo", "LISTO "]
 STEP_TEXTS = [
     "calado manual",
@@ -89,6 +90,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         return pick([chance.choice(MOMENTS) + chance.choice(GAPS)])
 
     def rows(keys, **columns):
+        """One row per key. The column given as None takes the key, and the others call their function."""
         return [{name: key if make is None else make() for name, make in columns.items()} for key in keys]
 
     def of(pool):
@@ -113,7 +115,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     reports = rows(
         range(260),
         history_id=None,
-        work_item_id=of([*range(70), *[7] * 35]),
+        work_item_id=of([*range(0, 160, 2), *[8] * 40]),
         event_ts=moment,
         recorded_ts=moment,
         state=of(STATES),
@@ -150,13 +152,16 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "billing_lines": rows(
             range(300), doc_no=of(range(48)), product_code=code_of([*PRODUCTS, *["P1"] * 8]), billed_qty=of(BILLED)
         ),
-        "bom": rows(
-            chance.sample(range(1000), 190),
-            src_seq=None,
-            product_code=code_of([*PRODUCTS[2:], "P3", "P3", "P3"]),
-            material_code=code_of([*SHEETS[:4] * 12, *SHEETS * 4, *UNLISTED, *PRODUCTS]),
-            material_qty=of(USAGES),
-        ),
+        "bom": [
+            *rows(
+                chance.sample(range(1000), 190),
+                src_seq=None,
+                product_code=code_of([*PRODUCTS[2:], "P3", "P3", "P3"]),
+                material_code=code_of([*SHEETS[:4] * 12, *SHEETS * 4, *UNLISTED, *PRODUCTS]),
+                material_qty=of(USAGES),
+            ),
+            *rows(range(1000, 1090), src_seq=None, product_code=code_of(VARIANTS), material_code=code_of(SHEETS[:5])),
+        ],
         "recipes": rows(
             range(110),
             product_code=lambda: padded(chance.choice(PRODUCTS)),
@@ -165,7 +170,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             material_qty=of([Decimal("1.000"), Decimal("0.333"), Decimal("1.001"), Decimal("0.000")]),
         ),
         "work_items": rows(
-            chance.sample(range(75), 62),
+            chance.sample(range(150), 130),
             id=None,
             order_no=lambda: chance.choice(ORDERS),
             order_date=of(STORED_DATES),
@@ -174,11 +179,12 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             ordered_qty=of([0, 2, 5, 8]),
             billed_qty=of([0]),
             pending_qty=of([2, 5, 8]),
+            process_code=code_of(["R1"]),
             category=of(CATEGORIES),
             run_time=of([0, 4, -1]),
         ),
         "work_status": rows(
-            chance.sample(range(80), 62),
+            chance.sample(range(155), 135),
             id=None,
             state=of(STATES),
             produced_qty=of([0, 1, 5, -1, None]),

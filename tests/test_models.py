@@ -91,7 +91,8 @@ def test_misspelt_steps_get_their_category_whatever_the_case_and_padding(spark,
     texts = ["TROQUELADO PLANO", "IMPRESION FLEXO", "PEGADO LINEAL", "TROKELADO", "\t trokelado\xa0", "Inpresion"]
     given = tables(catalog_entries=records("code kind description", *zip("ABCDEF", ["PROCESS"] * 6, texts)))
     suggested = rows_of(predictions.step_category_model(spark, given.folder))[3:]
-    assert [row[1:4] for row in suggested] == [("OTRO", "score", name) for name in ("TROQUELADO", "TROQUELADO", "IMPRESION")]
+    assert {row[1:3] for row in suggested} == {("OTRO", "score")}
+    assert [row[3] for row in suggested] == ["TROQUELADO", "TROQUELADO", "IMPRESION"]
     assert suggested[0][4] == suggested[1][4]
 
 

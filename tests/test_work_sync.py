@@ -14,6 +14,7 @@ from planwright.queries.cycles import concurrent_job_runs
 from planwright.queries.defaults import trial_targets
 from planwright.rules import PACKING_CATEGORY, PACKING_KEYWORD, STANDARD
 from planwright.schemas import PLANNING_TABLES, ROUTINGS, WORK_HISTORY, WORK_ITEMS, WORK_STATUS
+from planwright.sources.catalog import CatalogTargets
 from planwright.sources.folders import FolderTargets, FolderTransaction
 from planwright.sources.parquet import Overlay, ParquetTables
 from tests.support import frame, records, rows_of, stated
@@ -69,6 +70,16 @@ def test_the_report_agrees_with_the_outcomes_and_a_second_run_changes_nothing(sp
         assert targets.begin().folders(table) == before.folders(table)
 
 
+def test_a_second_load_keeps_the_named_tables_and_adds_nothing(spark, tables, tmp_path):
+    erp = tables(
+        sales_orders=records("order_no status", (20000, "A")), order_lines=records(LINE, (1, 20000, "P", 3, 1))
+    )
+    for _ in range(2):
+        sync_work(erp, CatalogTargets(spark, str(tmp_path), "first_load"))
+        assert rows_of(spark.table("first_load.work_items"), "id", "ordered_qty") == [(1, 3)]
+        assert rows_of(spark.table("first_load.work_status"), "id", "to_produce_qty") == [(1, 3)]
+
+
 def test_seeding_resets_both_quantities_and_keeps_the_shop_floors_columns(tables, targets):
     given = tables(
         work_items=records("id order_no ordered_qty", *[(item, 1, 10) for item in range(1, 5)]),
