@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,10 @@ def suggest_step_categories(catalog: DataFrame, rules: Rules = STANDARD) -> Data
     examples = HashingTF(inputCol="trigrams", outputCol="features", numFeatures=1 << 14).transform(trigrams)
     label = F.array_position(F.lit(categories), F.col("rule_category")) - 1
     model = NaiveBayes(smoothing=0.01).fit(examples.where(is_training()).withColumn("label", label))
-    return model.transform(examples).select(
+    # Overlapping runs are far from independent. Averaging their evidence keeps an unlike text from looking certain.
+    averaged = Normalizer(p=1, inputCol="features", outputCol="shares").transform(examples)
+    scored = model.setFeaturesCol("shares").transform(averaged)
+    return scored.select(
         *shown,
         F.get(F.lit(categories), F.col("prediction").cast("int")).alias("predicted_category"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,41 +26,21 @@ def orphaned_keys(rows: DataFrame, rule: str, column: str, parents: DataFrame, p
     return offending_keys(rows, rule, column).join(known, "key_1", "left_anti")
 
 
-@dataclass(frozen=True)
-class Link:
-    """A named one-column table of values, each of which should occur in the `domain` it refers to."""
-
-    name: str
-    values: DataFrame
-    domain: str
-
+def link_quality(values: DataFrame, known: DataFrame) -> DataFrame:
+    """One row on a one-column table of values that should occur in another: how many are null or lead nowhere.
 
-def link_quality(links: Sequence[Link], domains: Mapping[str, DataFrame]) -> DataFrame:
-    """Per link: its rows, those that are null, those that lead nowhere, and the distinct values of the last.
-
-    All links share one join, and values are counted before it, so a frequent value is one row there.
+    Values are counted before the join, so a frequent one is a single row there.
     """
-
-    def labelled(values: DataFrame, **labels: str) -> DataFrame:
-        named = [F.lit(label).alias(name) for name, label in labels.items()]
-        return values.select(*named, values[0].cast("string").alias("value"))
-
-    used = reduce(DataFrame.union, [labelled(link.values, link=link.name, domain=link.domain) for link in links])
-    known = reduce(DataFrame.union, [labelled(values, domain=name) for name, values in domains.items()])
     checked = (
-        used.groupBy("link", "domain", "value")
+        values.toDF("value")
+        .groupBy("value")
         .agg(F.count("*").alias("copies"))
-        .join(known.distinct().withColumn("known", F.lit(True)), ["domain", "value"], "left")
+        .join(known.toDF("value").distinct().withColumn("known", F.lit(True)), "value", "left")
     )
-    every_link = used.sparkSession.range(1).select(F.explode(F.lit([link.name for link in links])).alias("link"))
     dangling = F.isnotnull("value") & F.isnull("known")
-    return (
-        checked.unionByName(every_link, allowMissingColumns=True)
-        .groupBy("link")
-        .agg(
-            total("copies").alias("total_rows"),
-            total(F.when(F.isnull("value"), F.col("copies"))).alias("null_rows"),
-            total(F.when(dangling, F.col("copies"))).alias("dangling_rows"),
-            F.count_if(dangling).alias("dangling_values"),
-        )
+    return checked.agg(
+        total("copies").alias("total_rows"),
+        total(F.when(F.isnull("value"), F.col("copies"))).alias("null_rows"),
+        total(F.when(dangling, F.col("copies"))).alias("dangling_rows"),
+        F.count_if(dangling).alias("dangling_values"),
     )

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planwright.functions.numbers import total
 from planwright.operators.joins import skew_join
+from planwright.sources.scratch import materialize_measured
+
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 40
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -14,11 +19,15 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     Two texts are that close exactly if they have the same head and tail around a gap that holds at most
     one character in each. So every text is listed under each of its gaps, and a plain equi-join finds
     the pairs. Texts that meet in the join are real matches, so its work follows the size of the answer.
+    `left` should be the smaller table.
     """
     (left_text,), (right_text,) = left.columns, right.columns
     distance = F.levenshtein(F.upper(left_text), F.upper(right_text), 1)
+    # Spark's size estimates overlook what an explode adds, so it can't be left to choose a side to broadcast.
+    gaps, measured = materialize_measured(_by_gap(left, left_text), bytes=total(F.octet_length(left_text) + ROW_BYTES))
+    strategy = "broadcast" if measured["bytes"] <= MAX_BROADCAST_BYTES else "merge"
     return (
-        skew_join(_by_gap(left, left_text), _by_gap(right, right_text), "gap")
+        skew_join(gaps.hint(strategy), _by_gap(right, right_text), "gap")
         .select(left_text, right_text)
         .distinct()
         .withColumn("edit_distance", distance)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from planwright.functions.dates import iso_date, months_before, parse_date
 from planwright.functions.numbers import finite, or_zero
 from planwright.functions.text import code
-from planwright.operators.constraints import Link, link_quality, offending_keys, orphaned_keys, repeated_keys
-from planwright.operators.joins import skew_join, with_presence
+from planwright.operators.constraints import link_quality, offending_keys, orphaned_keys, repeated_keys
+from planwright.operators.joins import rows_in, skew_join, with_presence
 from planwright.plans.backlog import open_order_backlog, open_orders
 from planwright.plans.recipes import RECIPE_KEY
 from planwright.plans.work_load import ITEM_KEY, item_product
@@ -28,11 +28,13 @@ from planwright.schemas import (
     RECIPES,
     ROUTINGS,
     SALES_ORDERS,
+    TEXT,
     WORK_HISTORY,
     WORK_ITEMS,
     WORK_STATUS,
     Tables,
 )
+from planwright.sources.scratch import materialize
 
 # Referring table and column, and the kind of thing that the column names.
 ERP_LINKS = (
@@ -77,11 +79,12 @@ def erp_link_quality(erp: Tables) -> DataFrame:
         "process": catalog.where(F.col("kind") == "PROCESS").select(code("code")),
         "item": catalog.where(F.col("kind") == "ITEM").select(code("code")),
     }
-    links = [
-        Link(f"{table.name}.{column}", erp.read(table).select(code(column)), domain)
-        for table, column, domain in ERP_LINKS
-    ]
-    return link_quality(links, domains)
+    findings = []
+    for table, column, domain in ERP_LINKS:
+        values = erp.read(table).select(code(column) if table.columns[column] == TEXT else column)
+        link = F.lit(f"{table.name}.{column}").alias("link")
+        findings.append(link_quality(values, domains[domain]).select(link, "*"))
+    return reduce(DataFrame.unionByName, findings)
 
 
 def item_drift(items: DataFrame, orders: DataFrame, order_lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -93,8 +96,11 @@ def item_drift(items: DataFrame, orders: DataFrame, order_lines: DataFrame, rule
     )
     lines = order_lines.select("order_no", item_product(), or_zero(finite("qty")).try_cast("int").alias("ordered_qty"))
     rows = items.select("id", "order_no", "due_date", item_product(), "ordered_qty")
+    line_key = ["order_no", "product"]
+    # Most lines belong to no stored item. They are dropped once, rather than shuffled for both tests.
+    lines = materialize(rows_in(lines, rows.select(line_key).distinct(), line_key))
     rows = skew_join(rows, headers, "order_no", "left")
-    rows = with_presence(rows, lines, ["order_no", "product"], "has_line")
+    rows = with_presence(rows, lines, line_key, "has_line")
     rows = with_presence(rows, lines, lines.columns, "has_quantity")
     changes = F.array(
         F.when(~F.col("order_open"), "order_not_open"),

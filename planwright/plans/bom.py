@@ -18,6 +18,7 @@ from planwright.operators.joins import rows_in, rows_not_in, skew_join, with_pre
 from planwright.operators.paths import LONGEST, SHORTEST, SUM_OF_PRODUCTS, extend, follow, reverse
 from planwright.operators.similarity import equal_sets, similar_sets
 from planwright.plans.recipes import RECIPE_KEY, bom_entries
+from planwright.session import in_parallel
 from planwright.sources.scratch import materialize
 
 ENDS = ["source", "target"]
@@ -87,7 +88,7 @@ class ProductStructure:
         Demand is pooled per code at each level, so no pairs of products and materials arise.
         """
         measures = {"qty": SUM_OF_PRODUCTS, "level": LONGEST}
-        direct = materialize(
+        direct = self._alongside_cycles(
             backlog.where(F.isnotnull("product_code"))
             .groupBy(F.lit("backlog").alias("source"), F.col("product_code").alias("target"))
             .agg(F.sum("pending_qty").alias("qty"), F.lit(0).alias("level"))
@@ -112,7 +113,7 @@ class ProductStructure:
         The week travels down with the demand, so materials of sub-assemblies fall in their order's week.
         """
         measures = {"qty": SUM_OF_PRODUCTS}
-        due = materialize(
+        due = self._alongside_cycles(
             backlog.groupBy(week_start(day_or_unknown("due_ts")).alias("source"), F.col("product_code").alias("target"))
             .agg(F.sum("pending_qty").alias("qty"))
             .dropna()
@@ -130,7 +131,7 @@ class ProductStructure:
         facts = routed.select("product_code", F.greatest("run_time", F.lit(0)), F.lit(0)).union(
             self._links.select("source", F.lit(0.0), (~F.col("to_product")).cast("int"))
         )
-        own = materialize(
+        own = self._alongside_cycles(
             facts.toDF("target", "seconds", "depth")
             .groupBy("target")
             .agg(F.sum("seconds").alias("seconds"), F.max("depth").alias("depth"))
@@ -154,8 +155,8 @@ class ProductStructure:
         """
         ordered = backlog.groupBy(F.col("product_code").alias("code"), "order_no").agg(F.count("*").alias("lines"))
         products = self._links.select(F.col("source").alias("code"), F.lit(1).alias("users")).distinct()
-        stakes = materialize(self._with_unit(ordered.unionByName(products, allowMissingColumns=True), "code", "user"))
-        exposure = materialize(self._exposure(stakes))
+        stakes = self._alongside_cycles(ordered.unionByName(products, allowMissingColumns=True))
+        exposure = materialize(self._exposure(self._with_unit(stakes, "code", "user")))
 
         counts = ("users", "lines", "orders")
         per_unit = exposure.groupBy("unit").agg(*[F.sum(name).alias(name) for name in counts])
@@ -181,6 +182,11 @@ class ProductStructure:
         families = labelled.groupBy("label").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
         return skew_join(labelled, families, "label").drop("label").withColumnRenamed("node", "product_code")
 
+    def _alongside_cycles(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows` during the search for cycles, whose small passes leave most of the cluster idle."""
+        stored, _ = in_parallel(rows.sparkSession, lambda: materialize(rows), lambda: self._cyclic)
+        return stored
+
     def _with_unit(self, rows: DataFrame, code: str, unit: str) -> DataFrame:
         """Add the unit of a code: its cycle's id, or else the code itself."""
         folded = skew_join(rows, self._cycle_members.withColumnRenamed("code", code), code, "left")

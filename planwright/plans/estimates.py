@@ -61,7 +61,7 @@ def active_products(order_lines: DataFrame, orders: DataFrame, days: int = 90) -
     )
 
 
-def unit_time_quantiles(items: DataFrame, status: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def unit_time_quantiles(items: DataFrame, status: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quantiles of the real seconds per unit of finished items, per category, to a rank error of 1/`accuracy`."""
     seconds = F.col("total_time").cast("double") * 60 / F.col("produced_qty")
     shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}

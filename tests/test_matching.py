@@ -6,9 +6,8 @@ from itertools import combinations, product
 
 import pytest
 
-from planwright.operators import similarity
-from planwright.operators.spelling import one_edit_pairs
-from tests.support import frame, rows_of
+from planwright.operators import similarity, spelling
+from tests.support import executed_plan, frame, rows_of
 
 
 def varied_sets():
@@ -46,9 +45,12 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_every_pair_within_one_edit_is_found(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, spelling.MAX_BROADCAST_BYTES])
+def test_every_pair_within_one_edit_is_found(spark, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(spelling, "MAX_BROADCAST_BYTES", broadcast_bytes)
     texts = ["".join(letters) for length in range(4) for letters in product("aAñ\N{PACKAGE}", repeat=length)]
     distances = [(a, b, edit_distance(a.upper(), b.upper())) for a, b in product(texts, texts)]
     rows = [(text,) for text in [*texts, None]]
-    pairs = one_edit_pairs(frame(spark, "typed string", rows), frame(spark, "listed string", rows))
+    pairs = spelling.one_edit_pairs(frame(spark, "typed string", rows), frame(spark, "listed string", rows))
     assert rows_of(pairs) == sorted(pair for pair in distances if pair[2] <= 1)
+    assert ("Broadcast" in executed_plan(pairs)) == bool(broadcast_bytes)
