@@ -22,13 +22,15 @@ FINGERPRINT = ("size", *HALVES)
 OWNERS_PER_BLOCK = 1024
 
 
+def fingerprints(members: DataFrame) -> DataFrame:
+    """Each `owner` with the `FINGERPRINT` columns of its set."""
+    halves = [F.bit_xor(_member_hash(half)).alias(half) for half in HALVES]
+    return members.groupBy("owner").agg(F.count("*").alias("size"), *halves)
+
+
 def equal_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     """Each `owner` with its set's fingerprint, how many `copies` the set has, and their least owner as `leader`."""
-    sets = (
-        members.groupBy("owner")
-        .agg(F.count("*").alias("size"), *[F.bit_xor(_member_hash(half)).alias(half) for half in HALVES])
-        .where(F.col("size") >= min_size)
-    )
+    sets = fingerprints(members).where(F.col("size") >= min_size)
     leaders = sets.groupBy(*FINGERPRINT).agg(F.min("owner").alias("leader"), F.count("*").alias("copies"))
     return skew_join(sets, leaders, FINGERPRINT)
 

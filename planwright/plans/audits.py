@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.dates import iso_date, months_before, parse_date
-from planwright.functions.numbers import finite, or_zero
+from planwright.functions.numbers import finite, or_zero, total
 from planwright.functions.text import code
 from planwright.operators.constraints import link_quality, offending_keys, orphaned_keys, repeated_keys
 from planwright.operators.joins import rows_in, skew_join, with_presence
+from planwright.operators.ordered import OrderedGroups
+from planwright.operators.similarity import FINGERPRINT, fingerprints
 from planwright.plans.backlog import open_order_backlog, open_orders
+from planwright.plans.billing import ORDER_PRODUCT, billable_lines
 from planwright.plans.recipes import RECIPE_KEY
 from planwright.plans.work_load import ITEM_KEY, item_product
 from planwright.rules import STANDARD, Rules
@@ -34,7 +37,7 @@ from planwright.schemas import (
     WORK_STATUS,
     Tables,
 )
-from planwright.sources.scratch import materialize
+from planwright.sources.scratch import materialize, materialize_counted
 
 # Referring table and column, and the kind of thing that the column names.
 ERP_LINKS = (
@@ -134,3 +137,29 @@ def orders_to_close(erp: Tables, run_date: date, rules: Rules = STANDARD) -> Dat
         .where(F.isnotnull("reason"))
         .select("order_no", "customer_code", "last_active_on", "open_lines", "pending_qty", "reason")
     )
+
+
+def repeated_orders(orders: DataFrame, order_lines: DataFrame, suspect_days: int = 3) -> DataFrame:
+    """Orders for exactly the products and quantities of the same customer's earlier order, and the days since it.
+
+    One that follows within `suspect_days` may have been entered twice. Each order is compared only with
+    the one before it that has the same fingerprint, so a standing order doesn't yield all its pairs.
+    """
+    quantities = billable_lines(order_lines).groupBy(ORDER_PRODUCT).agg(total("qty").alias("qty"))
+    contents = fingerprints(quantities.select("order_no", F.struct("product_code", "qty")).toDF("owner", "member"))
+    headers = orders.select("order_no", code("customer_code"), "order_ts").dropna()
+    printed, size = materialize_counted(headers.join(contents.withColumnRenamed("owner", "order_no"), "order_no"))
+    alike = OrderedGroups(printed, ["customer_code", *FINGERPRINT], ["order_ts", "order_no"], size)
+    days = F.datediff(F.to_date("order_ts"), F.to_date("previous.order_ts"))
+    return (
+        alike.with_neighbours(printed, "order_no", "order_ts")
+        .where(F.isnotnull("previous"))
+        .select(
+            "order_no",
+            "customer_code",
+            F.col("previous.order_no").alias("earlier_order_no"),
+            F.col("size").alias("product_count"),
+            days.alias("days_since"),
+            (days <= suspect_days).alias("suspect"),
+        )
+    )

@@ -84,6 +84,26 @@ def order_progress(items: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def operator_output(items: DataFrame, status: DataFrame) -> DataFrame:
+    """Finished work per login and category. `relative_pace` is above 1 for those faster than the category as a whole.
+
+    Pace is standard time earned per time worked, so it allows for the size and kind of each job.
+    """
+    worked = (
+        timed_work(status)
+        .join(items.where(F.col("run_time") > 0), "id")
+        .groupBy(text_or_empty("category").alias("category"), text_or_empty("user_name").alias("user_name"))
+        .agg(
+            F.count("*").alias("item_count"),
+            (F.sum(F.col("produced_qty").cast("double") * F.col("run_time")) / 3600).alias("standard_hours"),
+            (F.sum("total_time").cast("double") / 60).alias("worked_hours"),
+        )
+    )
+    paces = worked.groupBy("category").agg((F.sum("standard_hours") / F.sum("worked_hours")).alias("usual_pace"))
+    relative = F.col("standard_hours") / F.col("worked_hours") / F.col("usual_pace")
+    return skew_join(worked, paces, "category").select(*worked.columns, relative.alias("relative_pace"))
+
+
 def sheet_usage_variance(items: DataFrame, status: DataFrame, recipes: DataFrame) -> DataFrame:
     """Per sheet material, the sheets really used against those that the recipes call for."""
     recorded = status.dropna(subset=["sheet", "sheets_used", "produced_qty"]).withColumn("sheet", code("sheet"))
@@ -170,6 +190,38 @@ def rework(items: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def handoffs(items: DataFrame, history: DataFrame) -> DataFrame:
+    """How work really flows within orders: which category is started after which, and how long it waits in between.
+
+    Routings record no order of steps, so it is taken from each item's first report. The wait runs from
+    the earlier item's finish, and is measured only where that came before the later item's start.
+    """
+    spans = (
+        history.where(is_dated_report())
+        .groupBy(F.col("work_item_id").alias("id"))
+        .agg(
+            F.min("event_ts").alias("started"),
+            F.min(F.when(F.col("state") == DONE, F.col("event_ts"))).alias("finished"),
+        )
+    )
+    worked, size = materialize_counted(
+        items.select("id", "order_no", text_or_empty("category").alias("category")).join(spans, "id")
+    )
+    sequences = OrderedGroups(worked, ["order_no"], ["started", "id"], size)
+    gap = (F.col("started") - F.col("previous.finished")).cast("decimal(18,6)").cast("double")
+    wait_hours = F.when(gap >= 0, gap / 3600)
+    return (
+        sequences.with_neighbours(worked, "category", "finished")
+        .where(F.isnotnull("previous"))
+        .groupBy(F.col("previous.category").alias("from_category"), F.col("category").alias("to_category"))
+        .agg(
+            F.count("*").alias("handoffs"),
+            F.count_if(wait_hours.isNull()).alias("overlapping"),
+            F.avg(wait_hours).alias("mean_wait_hours"),
+        )
+    )
+
+
 def state_intervals(history: DataFrame) -> DataFrame:
     """The periods that each item spent in one state, from its runs of consecutive reports with that state."""
     reports, size = materialize_counted(

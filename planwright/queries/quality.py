@@ -46,6 +46,12 @@ def stale_open_orders(
     return audits.orders_to_close(ParquetTables(spark, data_dir), run_date, rules)
 
 
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that repeat the customer's earlier one exactly: regular business, or one order entered twice."""
+    given = ParquetTables(spark, data_dir)
+    return audits.repeated_orders(given.read(SALES_ORDERS), given.read(ORDER_LINES))
+
+
 def code_correction_impact(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
     """For each material code correction, how much it touches and where it makes two entries into one."""
     given = ParquetTables(spark, data_dir)
@@ -53,7 +59,7 @@ def code_correction_impact(spark: SparkSession, data_dir: str, rules: Rules = ST
 
 
 def code_correction_chains(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
-    """Code corrections followed to their final code, exposing those that lead on or go round in circles."""
+    """Code corrections followed to their final code, exposing those that lead on or loop."""
     return master_data.correction_chains(ParquetTables(spark, data_dir).read(CATALOG_ENTRIES), rules)
 
 

@@ -42,6 +42,18 @@ def rework_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_floor.rework(given.read(WORK_ITEMS), given.read(WORK_HISTORY))
 
 
+def operator_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's finished work and pace in each category, against that category's usual pace."""
+    given = ParquetTables(spark, data_dir)
+    return shop_floor.operator_output(given.read(WORK_ITEMS), given.read(WORK_STATUS))
+
+
+def category_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which step category follows which within an order, and how many hours work waits between them."""
+    given = ParquetTables(spark, data_dir)
+    return shop_floor.handoffs(given.read(WORK_ITEMS), given.read(WORK_HISTORY))
+
+
 def work_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each work item spent in each state, with what it produced in them."""
     return shop_floor.state_intervals(ParquetTables(spark, data_dir).read(WORK_HISTORY))

@@ -17,6 +17,7 @@ SHEETS = [*(f"M{number}" for number in range(9)), "m1", "b:c"]
 UNLISTED = ["M", "M10", "m2", "XM3", "4M", "Ñ", "nothing like it"]
 PROCESSES = [*(f"R{number}" for number in range(8)), "RA", "RB", "RC", "RD", "\tR1", "R2\xa0"]
 ORDERS = [0, 13214, 13215, 13344, 13388, *range(14000, 14025)]
+SMALL_ORDERS = range(15000, 15030)
 CATEGORIES = [*["OTRO", "CALADO", "IMPRESION", "PEGADO", "TROQUELADO"] * 3, "otro", "OTRO ", "", "ALL"]
 STATES = ["PENDIENTE", "EN PROCESO", "EN PROCESO", "PAUSADO", "LISTO", "LISTO", "LISTO", "listo", "LISTO "]
 STEP_TEXTS = [
@@ -123,24 +124,30 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         user_name=of(["ana", "luis", ""]),
     )
     return {
-        "sales_orders": rows(
-            ORDERS[:-2],
-            order_no=None,
-            status=of([*"AAAAAAAAACa", "A "]),
-            order_ts=moment,
-            due_ts=moment,
-            order_note=of(["", " nota\t", "x" * 5000]),
-            customer_code=code_of([f"C{number}" for number in range(11)]),
-        ),
-        "order_lines": rows(
-            range(330),
-            line_seq=None,
-            order_no=of(ORDERS),
-            product_code=code_of([*PRODUCTS, *["P1"] * 8, "P2", "P2", "gone"]),
-            qty=of(QUANTITIES),
-            unit_price=of(PRICES),
-            product_detail=of(["", " caja "]),
-        ),
+        "sales_orders": [
+            *rows(
+                ORDERS[:-2],
+                order_no=None,
+                status=of([*"AAAAAAAAACa", "A "]),
+                order_ts=moment,
+                due_ts=moment,
+                order_note=of(["", " nota\t", "x" * 5000]),
+                customer_code=code_of([f"C{number}" for number in range(11)]),
+            ),
+            *rows(SMALL_ORDERS, order_no=None, status=of("AC"), order_ts=moment, customer_code=code_of(["C1"])),
+        ],
+        "order_lines": [
+            *rows(
+                range(330),
+                line_seq=None,
+                order_no=of(ORDERS),
+                product_code=code_of([*PRODUCTS, *["P1"] * 8, "P2", "P2", "gone"]),
+                qty=of(QUANTITIES),
+                unit_price=of(PRICES),
+                product_detail=of(["", " caja "]),
+            ),
+            *rows(range(400, 450), line_seq=None, order_no=of(SMALL_ORDERS), product_code=of("AB"), qty=of([1, 2])),
+        ],
         "customers": rows([padded(f"C{number}") for number in range(10)], customer_code=None, customer_name=of(NAMES)),
         "catalog_entries": [
             *entries("PROCESS", PROCESSES[1:], STEP_TEXTS),
