@@ -99,10 +99,15 @@ def routing_steps(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
 def pending_work(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
     """One row per backlog line and routing step. A line without a routing keeps one row, in the default category.
 
-    Lines fan out into steps last, when the fully billed ones are gone.
+    Lines fan out into steps last, when the fully billed ones are gone. Unrouted products get a blank
+    step so that the join is an inner one, which Spark can split for a product with many lines or many steps.
     """
-    steps = skew_join(open_order_backlog(erp, rules), routing_steps(erp, rules), "product_code", "left")
-    return steps.fillna({"category": rules.default_category}).select(
+    routed = routing_steps(erp, rules).where(F.isnotnull("product_code"))
+    blank = _unrouted_products(erp, rules).withColumn("category", F.lit(rules.default_category))
+    # Lines without a product have to find their blank step too.
+    product = {"product": text_or_empty("product_code"), "no_product": F.isnull("product_code")}
+    steps = routed.unionByName(blank, allowMissingColumns=True).withColumns(product).drop("product_code")
+    return skew_join(open_order_backlog(erp, rules).withColumns(product), steps, list(product)).select(
         "line_seq",
         "order_no",
         "status",
@@ -121,6 +126,15 @@ def pending_work(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+def _unrouted_products(erp: Tables, rules: Rules) -> DataFrame:
+    """The ordered products that no routing row names. A null product is among them."""
+    lines = erp.read(ORDER_LINES).where(F.col("order_no") >= rules.first_order)
+    ordered = lines.select(code("product_code"), F.lit(False).alias("routed"))
+    routed = erp.read(ROUTINGS).select(code("product_code"), F.isnotnull("product_code"))
+    products = ordered.union(routed).groupBy("product_code").agg(F.bool_or("routed").alias("routed"))
+    return products.where(~F.col("routed")).drop("routed")
+
+
 def with_descriptions(steps: DataFrame, erp: Tables, rules: Rules = STANDARD) -> DataFrame:
     """Give pending steps back the `DESCRIPTIONS` that were dropped from them.
 
