@@ -17,6 +17,8 @@ from planwright.operators.paths import SINGLE_STEP_PASSES, doubled, reverse
 from planwright.session import in_parallel
 from planwright.sources.scratch import Written, materialize_counted, materialize_measured
 
+PASSES_PER_ORDER = 4
+
 
 def links_on_cycles(links: DataFrame) -> DataFrame:
     """The links that lie on a cycle, each with its `group`: the least of the nodes that all reach each other.
@@ -49,15 +51,17 @@ def links_on_cycles(links: DataFrame) -> DataFrame:
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each `node` with a `label` that it shares with exactly the nodes it is linked to, in any direction and depth.
 
-    In each pass every node merges into the first of itself and its neighbours, in an order that is
-    hashed anew. That removes a fixed share of the nodes on average, even from one long chain
-    (randomised contraction: Bögeholz, Brand and Todor, "In-database connected component analysis").
+    In each pass every node merges into the first of itself and its neighbours, in a hashed order. That
+    removes a fixed share of the nodes on average, even from one long chain (randomised contraction:
+    Bögeholz, Brand and Todor, "In-database connected component analysis"). An order is kept for a few
+    passes, because two passes in the same order finish a star of any size.
     """
     merges = []
     links, size = _without_loops(links)
     while size:
         both_ways = links.unionByName(reverse(links))
-        ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in both_ways.columns]
+        order = F.lit(len(merges) // PASSES_PER_ORDER)
+        ranked = [F.struct(F.xxhash64(order, end), F.col(end).alias("node")) for end in both_ways.columns]
         merged = both_ways.groupBy(F.col("source").alias("node")).agg(F.min(F.least(*ranked))["node"].alias("label"))
         merges.append(merged)
         relabelled = _with_end_labels(links, merged)

@@ -47,9 +47,18 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return folder.path
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _current_scope.get() or _application_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder."""
-    return unique_path(_current_scope.get() or _application_folder(spark, shared_folder(spark)), label)
+    return unique_path(_current_folder(spark), label)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in the shared folder, which its maker may remove early."""
+    return OwnFolder(spark, _current_folder(spark), label)
 
 
 @contextmanager
