@@ -72,6 +72,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def to_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of `values` as a binary column, without copying them."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values in all rows of a binary column, one row after the other."""
+    return np.frombuffer(b"".join(as_bytes(column)), dtype)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Non-negative integers in few bytes: their bytes of equal significance are compressed together."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)

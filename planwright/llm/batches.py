@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +45,18 @@ def map_chunks(
     return map_batches(rows, lambda batches: map(work, chunks(batches, max_bytes)), schema)
 
 
+def map_texts(rows: DataFrame, work: Callable[[pa.Array], np.ndarray], result_type: str) -> Column:
+    """A column with one value for each `text` of `rows`. Null texts reach `work` as empty ones."""
+    arrow_type = _prepare(rows.sparkSession, f"result {result_type}")[0].type
+
+    @F.arrow_udf(result_type)
+    def run(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts.fill_null("")})])
+        return pa.array(np.concatenate([work(part["text"]) for part in parts]), arrow_type)
+
+    return run("text")
+
+
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn the rows of each key into other rows. The caller has to bound the size of a group."""
     arrow_schema = _prepare(rows.sparkSession, schema)

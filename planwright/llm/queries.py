@@ -1,25 +1,105 @@
-"""Ready-made runs of the corpus operators, as functions of a session and a folder of Parquet tables."""
+"""Ready-made runs of the corpus operators, as functions of a session and a folder of Parquet tables.
+
+The folder has `documents` (`doc_id`, `text`, `source`), `labels` (`doc_id`, `quality`) and `embeddings`
+(`vec_id`, `embedding`). It is only read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planwright.llm.embeddings import near_duplicate_vectors
+from planwright.llm.language_model import score_documents
+from planwright.llm.licenses import scan_licenses
+from planwright.llm.minhash import near_duplicates
 from planwright.llm.mixing import Mix, cycling_weights
+from planwright.llm.packing import pack_pieces
+from planwright.llm.quality import QualityModel, fit_quality_model, with_quality
+from planwright.llm.repeats import remove_repeats
 from planwright.llm.secrets import DETECTORS, LIVE, scan_secrets
+from planwright.llm.tokens import token_pieces
 
 SOURCE_WEIGHTS = (5, 2, 1)
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+MIN_QUALITY = 0.3
+
+FOLDS = 5
+QUALITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def in_fold(fold: int) -> Column:
+    """Whether the CRC-32 of the written `doc_id` leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> QualityModel:
+    """A model of `docs`, learnt from the labels outside the test fold."""
+    return fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~in_fold(QUALITY_TEST_FOLD)))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of the corpus."""
+    return score_documents(read_documents(spark, sf_dir), training=~in_fold(LANGUAGE_TEST_FOLD))
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of neighbours with a cosine of 0.95 or more, and the class that they form."""
+    return near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), threshold=0.95)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when all passages of 400 bytes that occur twice are removed."""
+    return remove_repeats(read_documents(spark, sf_dir), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 4096 tokens, with a checksum in place of its ids."""
+    pieces = token_pieces(read_documents(spark, sf_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2, 1 in turn and repeat three times at most."""
     return Mix(read_documents(spark, sf_dir), cycling_weights(SOURCE_WEIGHTS)).plan()
 
 
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licence labels, where its base phrases stand, and the confidence of its surest detection."""
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = scan_licenses(read_documents(spark, sf_dir))
+    return scanned.withColumn("base", F.filter("detections", lambda detection: detection["base"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed("base.label").alias("base_labels"),
+        listed("detections.label").alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
+def text_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, which share 80 % or more of their four-word shingles."""
+    return near_duplicates(read_documents(spark, sf_dir), width=4, threshold=0.8).drop("text_hash")
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's credentials: their numbers by kind, their spans, and which of them look live."""
 
@@ -36,3 +116,14 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed("findings").alias("spans"),
         listed(having("verdict", LIVE)).alias("live_spans"),
     )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality by the vote of its nearest labelled neighbours, and whether that is enough to keep it."""
+    docs = read_documents(spark, sf_dir)
+    return with_quality(docs, quality_model(spark, docs, sf_dir)).select(
+        "doc_id",
+        in_fold(QUALITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
