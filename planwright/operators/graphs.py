@@ -49,7 +49,13 @@ def links_on_cycles(links: DataFrame) -> DataFrame:
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each `node` with a `label` that it shares with exactly the nodes it is linked to, in any direction and depth.
+    """Each `node` with a `label` that it shares with exactly the nodes it is linked to, in any direction and depth."""
+    merges, _ = contract(links, max_links=0)
+    return final_labels([nodes.select("node", F.col("node").alias("label")), *merges])
+
+
+def contract(links: DataFrame, max_links: int) -> tuple[list[DataFrame], DataFrame]:
+    """Merge linked nodes until at most `max_links` remain. Returns each pass's `node` and `label`, and those links.
 
     In each pass every node merges into the first of itself and its neighbours, in a hashed order. That
     removes a fixed share of the nodes on average, even from one long chain (randomised contraction:
@@ -58,7 +64,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     merges = []
     links, size = _without_loops(links)
-    while size:
+    while size > max_links:
         both_ways = links.unionByName(reverse(links))
         order = F.lit(len(merges) // PASSES_PER_ORDER)
         ranked = [F.struct(F.xxhash64(order, end), F.col(end).alias("node")) for end in both_ways.columns]
@@ -66,13 +72,18 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         merges.append(merged)
         relabelled = _with_end_labels(links, merged)
         links, size = _without_loops(relabelled.select("source_label", "target_label").toDF("source", "target"))
+    return merges, links
+
+
+def final_labels(merges: list[DataFrame]) -> DataFrame:
+    """Each `node` of the first table with the `label` that it has after all merges."""
 
     def relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = skew_join(earlier, later.toDF("label", "final"), "label", "left")
         return joined.select("node", F.coalesce("final", "label").alias("label"))
 
-    # From the last and smallest pass backwards, so that the whole node table is joined only once.
-    return reduce(relabel, [*reversed(merges), nodes.select("node", F.col("node").alias("label"))])
+    # From the last and smallest pass backwards, so that the largest table is joined only once.
+    return reduce(relabel, reversed(merges))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
