@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planwright.llm.batches import Columns, map_batches
 from planwright.llm.storage import Stored
-from planwright.operators.graphs import connected_groups
+from planwright.operators.graphs import contract, final_labels
 from planwright.operators.joins import skew_join
 
+FINISHING_LINKS = 200_000
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each `node` that is linked to another, with one node of its component as the `label`.
+
+    Joins contract the graph until `FINISHING_LINKS` or fewer remain, and a union-find spares the many small
+    passes that those would take.
+    """
+    merges, remaining = contract(links, FINISHING_LINKS)
+    return Stored(final_labels([*merges, map_batches(remaining.coalesce(1), _finish, "node long, label long")])).rows
 
-def least_connected(links: DataFrame, values: DataFrame) -> DataFrame:
-    """For rows of a unique `node` and a `value`: each node and the `least` value in its component."""
-    labels = connected_groups(values.select("node"), links)
-    labelled = Stored(values.join(labels, "node")).rows
-    least = labelled.groupBy("label").agg(F.min("value").alias("least"))
+
+def least_connected(labelled: DataFrame, value: str) -> DataFrame:
+    """For rows of a `node` and its `label`: each node and the `least` of a column over its component."""
+    least = labelled.groupBy("label").agg(F.min(value).alias("least"))
     return skew_join(labelled, least, "label").select("node", "least")
 
 
@@ -27,3 +41,12 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while not np.array_equal(roots, above := roots[roots]):
             roots[:] = above
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    links = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if links:
+        nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *ends.reshape(2, -1))
+        yield {"node": nodes, "label": nodes[roots]}

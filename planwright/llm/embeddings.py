@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from planwright.llm.arrays import from_binary, to_binary
 from planwright.llm.batches import Columns, map_batches, map_cogroups
-from planwright.llm.components import least_connected, unite
+from planwright.llm.components import component_labels, least_connected, unite
 from planwright.llm.quantizer import Quantizer
 from planwright.llm.storage import Stored
 from planwright.operators.joins import skew_join
@@ -53,7 +53,7 @@ def near_duplicate_vectors(
     distinct = Stored(
         rows.where(F.isnotnull("hash"))
         .groupBy(_COPY_KEY)
-        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("value"))
+        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     ).rows
 
@@ -65,12 +65,13 @@ def near_duplicate_vectors(
     ]
     found = Stored(reduce(DataFrame.union, searches, among_copies)).rows
     forest = found.select(F.col("node").alias("source"), F.col("root").alias("target"))
+    labelled = component_labels(forest).join(distinct.select("node", "first_id"), "node")
     answers = (
-        distinct.select("node", *_COPY_KEY)
+        distinct.select("node", "first_id", *_COPY_KEY)
         .join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
-        .join(least_connected(forest, distinct.select("node", "value")), "node")
+        .join(least_connected(labelled, "first_id"), "node", "left")
     )
-    component = F.coalesce("least", "vec_id")
+    component = F.coalesce("least", "first_id", "vec_id")
     return skew_join(rows.drop("embedding"), answers, _COPY_KEY, "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from planwright.llm.arrays import combine, from_binary, run_starts, starts_of, to_binary
 from planwright.llm.batches import Columns, gathered, ids_and_texts, map_batches, map_chunks, map_groups
 from planwright.llm.census import Block, count_keys, map_with_totals, store_blocks
-from planwright.llm.components import least_connected
+from planwright.llm.components import component_labels, least_connected
 from planwright.llm.shingles import confirm_links, set_digest, shingle_sets
 from planwright.llm.storage import Stored
-from planwright.operators.graphs import connected_groups
 from planwright.operators.joins import rows_in, skew_join
 
 POSTINGS_PER_TILE = 2048
@@ -62,7 +61,7 @@ def near_duplicates(
     sets = map_chunks(suspect_texts, partial(_full_sets, width), "doc_id long, n_shingles long, shingles binary")
     links = _inverted_join(suspects, Stored(sets, shingles="n_shingles"), exact, min_collisions)
 
-    components = least_connected(links, suspects.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("value")))
+    components = least_connected(component_labels(links), "node")
     unnamed = signed.where(F.isnull("doc_id")).select("doc_id", "text_hash", "n_shingles")
     component = F.coalesce("least", "node")
     return (
@@ -178,8 +177,7 @@ def _inverted_join(suspects: DataFrame, sets: Stored, threshold: Fraction, min_c
     paired = map_batches(spokes.rows, _as_pairs, "pairs binary")
     links = Stored(confirm_links(paired, spokes.size, sets, threshold)).rows
 
-    labels = Stored(connected_groups(suspects.select(F.col("doc_id").alias("node")), links)).rows
-    tiles = Stored(_tiles(postings, labels))
+    tiles = Stored(_tiles(postings, component_labels(links)))
     task = F.pmod(F.xxhash64("list", "tile"), F.lit(tiles.size // POSTINGS_PER_TASK + 1))
     filled = skew_join(tiles.rows, suspects.drop("lists", "text_hash"), "doc_id").withColumn("task", task)
     merge = partial(_merge_lists, threshold, min_collisions)
@@ -197,9 +195,10 @@ def _tiles(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
     A posting's `side` is null if it is connected to its list's pivot, and otherwise the label of its class.
     """
-    labelled = skew_join(postings, labels.toDF("doc_id", "label"), "doc_id")
-    labelled = skew_join(labelled, labels.toDF("pivot", "pivot_label"), "pivot")
-    sided = labelled.select("list", "doc_id", F.nullif("label", "pivot_label").alias("side"))
+    labelled = skew_join(postings, labels.toDF("doc_id", "label"), "doc_id", "left")
+    labelled = skew_join(labelled, labels.toDF("pivot", "pivot_label"), "pivot", "left")
+    side = F.nullif(F.coalesce("label", "doc_id"), F.coalesce("pivot_label", "pivot"))
+    sided = labelled.select("list", "doc_id", side.alias("side"))
     blocks = sided.groupBy("list").agg(
         F.ceil(F.count("side") / POSTINGS_PER_TILE).alias("rows"),
         F.ceil(F.count("*") / POSTINGS_PER_TILE).alias("columns"),

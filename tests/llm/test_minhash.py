@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from planwright.llm import minhash, shingles
+from planwright.llm import components, minhash, shingles
 from planwright.llm.minhash import collisions_needed, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import ODD_ROWS, documents, least_ids, prose, words_of
 from tests.support import rows_of
@@ -53,6 +53,7 @@ def classes(spark):
         patch.setattr(minhash, "POSTINGS_PER_TILE", 16)
         patch.setattr(minhash, "POSTINGS_PER_TASK", 2000)
         patch.setattr(shingles, "PAIRS_PER_CELL", 50)
+        patch.setattr(components, "FINISHING_LINKS", 40)
         return near_duplicates(documents(spark, ROWS), WIDTH)
 
 
