@@ -64,6 +64,10 @@ class ProductStructure:
         """The links between products that lie on no cycle."""
         return materialize(self._to_products.join(self._cyclic, ENDS, "left_anti"))
 
+    def usage(self) -> DataFrame:
+        """The `qty` of each `target` that goes directly into one unit of its `source`, for the links on no cycle."""
+        return self._acyclic.unionByName(self._to_raw)
+
     def cycles(self) -> DataFrame:
         """Every code that contains itself, with the least code and the size of its group."""
         sizes = self._cycle_members.groupBy("cycle_id").agg(F.count("*").alias("cycle_size"))
@@ -111,6 +115,7 @@ class ProductStructure:
         """What the backlog needs of each material that has no entries of its own, by the week its orders are due.
 
         The week travels down with the demand, so materials of sub-assemblies fall in their order's week.
+        A material that is ordered as it is counts too.
         """
         measures = {"qty": SUM_OF_PRODUCTS}
         due = self._alongside_cycles(
@@ -118,7 +123,9 @@ class ProductStructure:
             .agg(F.sum("pending_qty").alias("qty"))
             .dropna()
         )
-        needed = extend(follow(due, self._acyclic, measures), self._to_raw, measures)
+        resold = rows_not_in(due, self._links.select(F.col("source").alias("target")).distinct(), "target")
+        built_in = extend(follow(due, self._acyclic, measures), self._to_raw, measures)
+        needed = built_in.unionByName(resold).groupBy(ENDS).agg(F.sum("qty").alias("qty"))
         # A material has one row per week.
         so_far = F.sum("qty").over(Window.partitionBy("target").orderBy("source"))
         return needed.select("target", "source", "qty", so_far).toDF(
@@ -201,16 +208,20 @@ class ProductStructure:
         users = follow(upward, between_units, {}).toDF("unit", "user")
 
         sums = [F.sum("users").alias("users"), F.sum("lines").alias("lines")]
+        summed = skew_join(stakes.groupBy("user").agg(*sums), users, "user").groupBy("unit").agg(*sums)
+
+        # An order may reach a unit through several of its products, so only orders have to be listed one by one.
         sole_code = F.when((F.count("code") == F.count("*")) & (F.min("code") == F.max("code")), F.min("code"))
-        per_order = stakes.groupBy("user", "order_no").agg(*sums, sole_code.alias("code"))
-        return (
+        per_order = stakes.where(F.isnotnull("order_no")).groupBy("user", "order_no").agg(sole_code.alias("code"))
+        counted = (
             skew_join(per_order, users, "user")
             .withColumn("code", F.when(F.col("user") == F.col("unit"), F.col("code")))
             .groupBy("unit", "order_no")
-            .agg(*sums, sole_code.alias("code"))
+            .agg(sole_code.alias("code"))
             .groupBy("unit", "code")
-            .agg(*sums, F.count("order_no").alias("orders"))
+            .agg(F.count("*").alias("orders"))
         )
+        return summed.unionByName(counted, allowMissingColumns=True)
 
 
 def similar_products(bom: DataFrame, threshold: float = 0.8, min_materials: int = 3) -> DataFrame:

@@ -7,7 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planwright.functions.dates import day_or_unknown, month_label, month_number, months_apart, parse_date, week_start
+from planwright.functions.dates import (
+    UNKNOWN_DATE,
+    day_or_unknown,
+    month_label,
+    month_number,
+    months_apart,
+    parse_date,
+    week_start,
+)
 from planwright.functions.numbers import or_zero, total
 from planwright.functions.text import text_or_empty
 from planwright.operators.joins import skew_join
@@ -150,7 +158,8 @@ def completion_forecast(
     """When each order's unfinished work should be done, if every category works down its queue at its recent pace.
 
     The pace is the standard seconds reported per calendar day. An order is done when its last item is,
-    and that item's category is its `bottleneck`. There is no estimate if a category it needs has no pace.
+    and that item's category is its `bottleneck`. There is no estimate if a category it needs has no pace,
+    and an order whose due date is unknown is neither early nor late.
     """
     items = materialize(items_with_status.select("id", "order_no", "category", "due_date", "run_time", *PROGRESS))
     recent = history.where(F.datediff(F.lit(run_date), F.to_date("event_ts")).between(0, measured_days - 1))
@@ -162,14 +171,15 @@ def completion_forecast(
     )
     days = F.ceil((F.col("seconds_ahead") + F.col("work_seconds")) * float(measured_days) / F.col("seconds_done"))
     slowest = F.max(F.struct(days.isNull(), days.alias("days"), "category"))
+    due_on = F.min(F.nullif("due_on", F.lit(UNKNOWN_DATE)))
     return (
         skew_join(work_queue(items, "order_no"), paces, "category", "left")
         .groupBy("order_no")
         .agg(
             F.count("*").alias("open_items"),
-            F.min("due_on").alias("due_on"),
+            due_on.alias("due_on"),
             slowest["category"].alias("bottleneck"),
             slowest["days"].alias("days_to_go"),
-            (slowest["days"] + F.datediff(F.lit(run_date), F.min("due_on"))).alias("days_late"),
+            (slowest["days"] + F.datediff(F.lit(run_date), due_on)).alias("days_late"),
         )
     )

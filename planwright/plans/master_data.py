@@ -129,24 +129,25 @@ def duplicate_customers(customers: DataFrame, backlog: DataFrame) -> DataFrame:
     )
 
 
-def run_time_review(items: DataFrame, status: DataFrame, processes: DataFrame, min_items: int = 5) -> DataFrame:
-    """Each process's standard seconds per unit beside those that its finished items show.
+def run_time_review(items: DataFrame, status: DataFrame, processes: DataFrame) -> DataFrame:
+    """Every process's standard seconds per unit beside those that its finished items show.
 
-    A straight line through their times and quantities separates the set-up from the time per unit,
-    which a plain average would overstate for small batches. It needs items of different sizes.
+    A straight line through their times and quantities separates the set-up from the time per unit, which a
+    plain average would overstate for small batches. It is the best line on which neither is negative. Both
+    are null unless the process has timed items of different sizes.
     """
-    units, seconds = F.col("produced_qty"), F.col("total_time").cast("double") * 60
+    units, seconds = F.col("produced_qty").cast("double"), F.col("total_time").cast("double") * 60
+    setup, per_unit = F.regr_intercept(seconds, units), F.regr_slope(seconds, units)
+    without_setup = F.sum(seconds * units) / F.sum(units * units)
     measured = (
         timed_work(status)
         .join(items.select("id", code("process_code")), "id")
         .groupBy("process_code")
         .agg(
             F.count("*").alias("item_count"),
-            (F.regr_intercept(seconds, units) / 60).alias("setup_minutes"),
-            F.regr_slope(seconds, units).alias("measured_seconds"),
+            (F.when(per_unit < 0, F.avg(seconds)).when(setup < 0, 0).otherwise(setup) / 60).alias("setup_minutes"),
+            F.when(per_unit < 0, 0).when(setup < 0, without_setup).otherwise(per_unit).alias("measured_seconds"),
         )
-        .where((F.col("item_count") >= min_items) & F.isnotnull("measured_seconds"))
-    )
-    return processes.select("process_code", "category", F.col("run_time").alias("standard_seconds")).join(
-        measured, "process_code"
     )
+    standards = processes.select("process_code", "category", F.col("run_time").alias("standard_seconds"))
+    return standards.join(measured, "process_code", "left").fillna(0, "item_count")

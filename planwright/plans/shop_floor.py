@@ -87,16 +87,20 @@ def order_progress(items: DataFrame, status: DataFrame) -> DataFrame:
 def operator_output(items: DataFrame, status: DataFrame) -> DataFrame:
     """Finished work per login and category. `relative_pace` is above 1 for those faster than the category as a whole.
 
-    Pace is standard time earned per time worked, so it allows for the size and kind of each job.
+    Pace is standard time earned per time worked, so it allows for the size and kind of each job. Hours and pace
+    cover the `timed_items`, which have a standard time, a time worked and an output. `item_count` covers all.
     """
+    timed = (F.col("total_time") > 0) & (F.col("produced_qty") > 0) & (F.col("run_time") > 0)
+    earned = F.col("produced_qty").cast("double") * F.col("run_time")
     worked = (
-        timed_work(status)
-        .join(items.where(F.col("run_time") > 0), "id")
+        status.where(F.col("state") == DONE)
+        .join(items, "id")
         .groupBy(text_or_empty("category").alias("category"), text_or_empty("user_name").alias("user_name"))
         .agg(
             F.count("*").alias("item_count"),
-            (F.sum(F.col("produced_qty").cast("double") * F.col("run_time")) / 3600).alias("standard_hours"),
-            (F.sum("total_time").cast("double") / 60).alias("worked_hours"),
+            F.count_if(timed).alias("timed_items"),
+            (F.sum(F.when(timed, earned)) / 3600).alias("standard_hours"),
+            (F.sum(F.when(timed, F.col("total_time"))).cast("double") / 60).alias("worked_hours"),
         )
     )
     paces = worked.groupBy("category").agg((F.sum("standard_hours") / F.sum("worked_hours")).alias("usual_pace"))

@@ -6,7 +6,7 @@ WITH paces AS (
     GROUP BY 1
     HAVING seconds_done > 0
 ), timed AS (
-    SELECT order_no, q.category, due_on,
+    SELECT order_no, q.category, nullif(due_on, DATE '1970-01-01') AS due_on,
            ceil((seconds_ahead + work_seconds) * 90::DOUBLE / seconds_done)::BIGINT AS days
     FROM work_queue q JOIN work_sync USING (id) LEFT JOIN paces p ON p.category = q.category
 )
