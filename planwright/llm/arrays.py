@@ -72,6 +72,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What `np.unique` gives with index and inverse: the distinct hashes, a place of each, and the number of each.
+
+    Sorting numbers is far quicker than sorting places by them, so the places travel in the low bits. The few hashes
+    that differ only in those bits are put right afterwards.
+    """
+    bits = len(hashes).bit_length()
+    tagged = hashes >> bits << bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    firsts, numbers = run_starts(ordered), np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(firsts, dtype=np.int32) - 1
+    return ordered[firsts], order[firsts], numbers
+
+
 def to_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of `values` as a binary column, without copying them."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64) * values.itemsize

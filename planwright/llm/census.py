@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planwright.llm.arrays import from_binary, run_starts, to_binary
+from planwright.llm.arrays import from_binary, number_hashes, run_starts, to_binary
 from planwright.llm.batches import Columns, map_batches, map_cogroups, map_groups
 from planwright.llm.storage import Stored
 
@@ -25,7 +25,7 @@ Block = dict[str, Any]
 # A block's distinct keys, ascending and evenly spread over all 64 bits, and its count of each.
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
-KEYS_PER_SHARD = 1 << 21
+KEYS_PER_SHARD = 1 << 20
 
 
 def store_blocks(blocks: DataFrame, **amounts: str) -> Stored:
@@ -76,7 +76,7 @@ def map_with_totals(
 
 
 def _answer(questions: pa.Table) -> Columns:
-    places = np.unique(from_binary(questions["keys"], np.uint64), return_inverse=True)[1]
+    *_, places = number_hashes(from_binary(questions["keys"], np.uint64))
     totals = np.bincount(places, from_binary(questions["counts"], np.int32)).astype(np.int64)
     n_distinct = np.zeros(len(questions), np.int64)
     n_distinct[0] = np.count_nonzero(totals)

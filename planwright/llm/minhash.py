@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planwright.llm.arrays import combine, from_binary, run_starts, starts_of, to_binary
+from planwright.llm.arrays import combine, from_binary, number_hashes, run_starts, starts_of, to_binary
 from planwright.llm.batches import Columns, gathered, ids_and_texts, map_batches, map_chunks, map_groups
 from planwright.llm.census import Block, count_keys, map_with_totals, store_blocks
 from planwright.llm.components import component_labels, least_connected
@@ -146,7 +146,7 @@ def _with_prefixes(signatures: DataFrame, coordinates: int, prefix_length: int)
 
     def prefixes(block: Block, totals: list[np.ndarray]) -> Columns:
         values, keys = values_and_keys(block)
-        frequencies = totals[0][np.unique(keys, return_inverse=True)[1]].reshape(keys.shape)
+        frequencies = totals[0][number_hashes(keys.ravel())[-1]].reshape(keys.shape)
         rarity = frequencies * coordinates + np.arange(coordinates)
         posted = (rarity <= np.sort(rarity)[:, [prefix_length - 1]]) & (frequencies > 1)
         rows = np.flatnonzero(posted.any(axis=1))

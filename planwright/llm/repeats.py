@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planwright.llm.arrays import as_bytes, combine, ranges, run_starts, starts_of
+from planwright.llm.arrays import as_bytes, combine, number_hashes, ranges, run_starts, starts_of
 from planwright.llm.batches import Columns, chunks, gathered, ids_and_texts, map_batches, map_chunks
 from planwright.llm.census import Block, count_keys, map_with_totals, store_blocks
 from planwright.llm.storage import Stored
@@ -25,6 +25,7 @@ BLOCK_BYTES = 1 << 20
 # The names of windows take eight times the space of their text, so only a part of them is on disk at a time.
 WAVES = 3
 
+_CACHED_WINDOWS = 1 << 14
 _BLOCK = "key_id array<long>, text_hash array<long>, starts array<int>, sizes array<int>, data binary, n_windows long"
 _RESULT = "doc_id long, n_bytes long, n_removed long, removed array<struct<start int, end int>>, kept binary"
 
@@ -106,13 +107,15 @@ def _stretch_blocks(min_length: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _window_names(min_length: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Where the windows start in the block's data, and their hashes."""
-    names, covered = eight_bytes(np.frombuffer(block["data"], np.uint8)), 8
-    while covered < min_length:
-        step = min(covered, min_length - covered)
-        names, covered = combine(names[:-step], names[step:]), covered + step
-    sizes = np.array(block["sizes"])
+    data, sizes, named = np.frombuffer(block["data"], np.uint8), np.array(block["sizes"]), []
+    for start in range(0, len(data) - min_length + 1, _CACHED_WINDOWS):
+        names, covered = eight_bytes(data[start : start + _CACHED_WINDOWS + min_length]), 8
+        while covered < min_length:
+            step = min(covered, min_length - covered)
+            names, covered = combine(names[:-step], names[step:]), covered + step
+        named.append(names[:_CACHED_WINDOWS])
     windows = ranges(starts_of(sizes), sizes - min_length + 1)
-    return windows, names[windows]
+    return windows, np.concatenate(named)[windows]
 
 
 def _tally(min_length: int, wave: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +128,7 @@ def _covered(min_length: int, block: Block, totals: list[np.ndarray]) -> Columns
     waves, repeated = names % WAVES, np.zeros(len(names), bool)
     for wave, counts in enumerate(totals):
         own = np.flatnonzero(waves == wave)
-        repeated[own] = counts[np.unique(names[own], return_inverse=True)[1]] > 1
+        repeated[own] = (counts > 1)[number_hashes(names[own])[-1]]
     windows = windows[repeated]
     firsts = np.flatnonzero(run_starts(windows - np.arange(len(windows))))
     offsets = starts_of(np.array(block["sizes"]))
