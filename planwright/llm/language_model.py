@@ -13,7 +13,6 @@ are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,12 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planwright.llm.arrays import combine, hash_strings, pack, ranges, split_words, starts_of, unpack
-from planwright.llm.batches import Columns, chunks, gathered, map_batches
+from planwright.llm.arrays import combine, hash_strings, number_hashes, pack, ranges, split_words, starts_of, unpack
+from planwright.llm.batches import Columns, map_chunks
 from planwright.llm.census import Block, count_keys, map_with_totals, store_blocks
 
-BLOCK_BYTES = 5 << 20
-LANE_TOKENS = 128
+BLOCK_BYTES = 4 << 20
+LANE_TOKENS = 64
 
 _END = 0
 _ROOT = 0
@@ -69,7 +68,7 @@ def score_documents(
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"),
     )
-    encoded = map_batches(texts, _encode_blocks, f"{_BLOCK}, n_tokens long, n_training long")
+    encoded = map_chunks(texts, _encode_block, f"{_BLOCK}, n_tokens long, n_training long", BLOCK_BYTES)
     blocks = store_blocks(encoded, tokens="n_tokens", training="n_training")
     counts = [count_keys(blocks.rows, partial(_tally, n), blocks.totals["tokens"]) for n in range(1, order + 1)]
     score = partial(_score_block, smoothing, blocks.totals["training"], counts[0].totals["distinct"])
@@ -110,46 +109,54 @@ class Automaton:
         return np.stack(steps[memory:], axis=1).ravel()[: len(tokens)]
 
 
+class _Ngrams(NamedTuple):
+    """Distinct n-grams: their keys and a place where each ends. Then all places where one ends, and which one."""
+
+    keys: np.ndarray
+    examples: np.ndarray
+    ends: np.ndarray
+    numbers: np.ndarray
+
+
 class _Tokens:
     """The texts of a block in a row. Each text's history begins with the end mark before it, taken in a circle."""
 
     def __init__(self, block: Block):
         self.ids, self.lengths = unpack(block["tokens"]), unpack(block["lengths"])
         self.training = np.frombuffer(block["training"], bool)
-        self._vocabulary = np.frombuffer(block["vocabulary"], np.uint64)
+        self.vocabulary = np.frombuffer(block["vocabulary"], np.uint64)
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct keys of the n-grams, the places where one ends, and which one ends there."""
-        keys = words = self._vocabulary[self.ids]
+    def ngrams(self, order: int) -> _Ngrams:
+        keys = words = self.vocabulary[self.ids]
         for _ in range(order - 1):
             keys = combine(np.roll(keys, 1), words)
-        skipped = max(0, order - 2)
-        ends = ranges(starts_of(self.lengths) + skipped, np.maximum(self.lengths - skipped, 0))
-        distinct, numbers = (self._vocabulary, self.ids) if order == 1 else np.unique(keys[ends], return_inverse=True)
-        return distinct, ends, numbers
-
-
-def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for parts in gathered(chunks(batches), lambda chunk: chunk.nbytes, BLOCK_BYTES):
-        texts = pa.concat_batches(parts)
-        words = split_words(pc.ascii_lower(texts["text"]))
-        vocabulary, places = np.unique(np.append(hash_strings(words.vocabulary), np.uint64(_END)), return_inverse=True)
-        lengths, training = words.counts + 1, texts["training"].to_numpy(zero_copy_only=False)
-        yield {
-            "doc_ids": [texts["doc_id"].to_pylist()],
-            "training": [training.tobytes()],
-            "lengths": [pack(lengths)],
-            "vocabulary": [vocabulary.tobytes()],
-            "tokens": [pack(np.insert(places[words.ids], np.cumsum(words.counts), _END))],
-            "n_tokens": [lengths.sum()],
-            "n_training": [lengths[training].sum()],
-        }
+        ends = ranges(starts_of(self.lengths) + order - 2, np.maximum(self.lengths - order + 2, 0))
+        distinct, examples, numbers = number_hashes(keys[ends])
+        return _Ngrams(distinct, ends[examples], ends, numbers)
+
+
+def _encode_block(texts: pa.RecordBatch) -> Columns:
+    words = split_words(pc.ascii_lower(texts["text"]))
+    vocabulary, _, numbers = number_hashes(np.append(hash_strings(words.vocabulary), np.uint64(_END)))
+    lengths, training = words.counts + 1, texts["training"].to_numpy(zero_copy_only=False)
+    return {
+        "doc_ids": [texts["doc_id"].to_pylist()],
+        "training": [training.tobytes()],
+        "lengths": [pack(lengths)],
+        "vocabulary": [vocabulary.tobytes()],
+        "tokens": [pack(np.insert(numbers[words.ids], np.cumsum(words.counts), _END))],
+        "n_tokens": [lengths.sum()],
+        "n_training": [lengths[training].sum()],
+    }
 
 
 def _tally(order: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     tokens = _Tokens(block)
-    keys, ends, numbers = tokens.ngrams(order)
-    return keys, np.bincount(numbers[np.repeat(tokens.training, tokens.lengths)[ends]], minlength=len(keys))
+    keys, numbers, training = tokens.vocabulary, tokens.ids, np.repeat(tokens.training, tokens.lengths)
+    if order > 1:
+        keys, _, ends, numbers = tokens.ngrams(order)
+        training = training[ends]
+    return keys, np.bincount(numbers[training], minlength=len(keys))
 
 
 def _arc_keys(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -160,28 +167,28 @@ def _build_automaton(
     tokens: _Tokens, counts: list[np.ndarray], word_chances: np.ndarray, smoothing: Smoothing
 ) -> Automaton:
     """The block's part of the model. Its n-grams are numbered order by order, after the root."""
-    count = np.concatenate([[0], *counts])
-    imagined = smoothing.imagined(count)
-    label, history, shorter, target = np.zeros((4, len(count)), np.int32)
-    chance = np.ones(len(count))
-    ending_at, first = np.full(len(tokens.ids), _ROOT), 1
-    for order, own_counts in enumerate(counts, 1):
-        _, ends, numbers = tokens.ngrams(order)
-        own, example = slice(first, first + len(own_counts)), np.empty(len(own_counts), np.int64)
-        example[numbers] = ends
-        label[own], history[own], shorter[own] = tokens.ids[example], ending_at[example - 1], ending_at[example]
-        if order == 1:
-            chance[own] = word_chances
-        else:
-            passed_on = imagined[history[own]]
-            chance[own] = (own_counts + passed_on * chance[shorter[own]]) / (count[history[own]] + passed_on)
+    count = np.concatenate([[0], *counts[:-1]])
+    imagined, words = smoothing.imagined(count), np.arange(len(word_chances))
+    # For each state: the chance of the n-gram that it stands for, where that n-gram's arc leads, and its failure.
+    chance, target, failure = np.ones(len(count)), np.arange(len(count)), np.full(len(count), _ROOT)
+    arcs = [(_arc_keys(_ROOT, words), word_chances, words + 1 if len(counts) > 1 else np.full(len(words), _ROOT))]
+    ending_at, own = tokens.ids + 1, slice(1, 1 + len(words))
+    chance[own] = word_chances[: len(count) - 1]
+    for order, own_counts in enumerate(counts[1:], 2):
+        ngrams, own = tokens.ngrams(order), slice(own.stop, own.stop + len(own_counts))
+        label, history, shorter = tokens.ids[ngrams.examples], ending_at[ngrams.examples - 1], ending_at[ngrams.examples]
+        passed_on = imagined[history]
+        chances = (own_counts + passed_on * chance[shorter]) / (count[history] + passed_on)
         # The longest n-grams are no states, and nothing before an end mark is remembered.
-        is_state = (order < len(counts)) & ((order == 1) | (label[own] != _END))
-        target[own] = np.where(is_state, np.arange(own.start, own.stop), target[shorter[own]])
-        ending_at[ends], first = first + numbers, own.stop
-    arcs = 1 + np.flatnonzero((count[1:] > 0) | (history[1:] == _ROOT))
-    keys = pd.Index(_arc_keys(history[arcs], label[arcs].astype(np.int64)))
-    return Automaton(keys, np.log10(chance[arcs]), target[arcs], np.log10(imagined / (count + imagined)), shorter)
+        targets = target[shorter]
+        if order < len(counts):
+            targets = np.where(label == _END, targets, target[own])
+            chance[own], target[own], failure[own] = chances, targets, shorter
+            ending_at[ngrams.ends] = own.start + ngrams.numbers
+        seen = np.flatnonzero(own_counts)
+        arcs.append((_arc_keys(history, label)[seen], chances[seen], targets[seen]))
+    keys, chances, targets = map(np.concatenate, zip(*arcs))
+    return Automaton(pd.Index(keys), np.log10(chances), targets, np.log10(imagined / (count + imagined)), failure)
 
 
 def _score_block(
