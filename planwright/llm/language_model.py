@@ -34,7 +34,9 @@ LANE_TOKENS = 64
 _END = 0
 _ROOT = 0
 _BLOCK = "doc_ids array<long>, training binary, lengths binary, vocabulary binary, tokens binary"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 class Smoothing(NamedTuple):
@@ -176,7 +178,8 @@ def _build_automaton(
     chance[own] = word_chances[: len(count) - 1]
     for order, own_counts in enumerate(counts[1:], 2):
         ngrams, own = tokens.ngrams(order), slice(own.stop, own.stop + len(own_counts))
-        label, history, shorter = tokens.ids[ngrams.examples], ending_at[ngrams.examples - 1], ending_at[ngrams.examples]
+        label = tokens.ids[ngrams.examples]
+        history, shorter = ending_at[ngrams.examples - 1], ending_at[ngrams.examples]
         passed_on = imagined[history]
         chances = (own_counts + passed_on * chance[shorter]) / (count[history] + passed_on)
         # The longest n-grams are no states, and nothing before an end mark is remembered.

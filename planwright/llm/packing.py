@@ -56,7 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         first_pieces, first_sequences, offsets = slots.value
         number = shorter[length.to_numpy()] + rank.to_numpy()
         slot = np.searchsorted(first_pieces, number, side="right") - 1
-        return pd.DataFrame({"sequence_id": first_sequences[slot] + number - first_pieces[slot], "offset": offsets[slot]})
+        sequence = first_sequences[slot] + number - first_pieces[slot]
+        return pd.DataFrame({"sequence_id": sequence, "offset": offsets[slot]})
 
     by_length = OrderedGroups(stored.rows, ["length"], ["doc_id", "piece"], stored.size)
     ranked = by_length.with_numbers(stored.rows, "rank", start=0)
