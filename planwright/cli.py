@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import time
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,7 +18,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright import queries
-from planwright.jobs.cycle import STEPS, counts_of, run_cycle
+from planwright.jobs.cycle import LOAD_ITEMS, SEED_STATUS, STEPS, counts_of, run_cycle, run_due_jobs
+from planwright.jobs.migration import migrate_planning
+from planwright.jobs.work_sync import keep_work_current
 from planwright.rules import Rules
 from planwright.schemas import BILLING_DOCS, BILLING_LINES, BOM, ORDER_LINES, SALES_ORDERS, WORK_HISTORY, Tables
 from planwright.session import build_session
@@ -26,13 +29,15 @@ from planwright.sources.database import Database
 from planwright.sources.database_targets import DatabaseTargets
 from planwright.sources.folders import FolderTargets
 from planwright.sources.parquet import ParquetTables, stream_parquet
+from planwright.sources.scratch import scratch_scope
 from planwright.sources.targets import Targets
 from planwright.streaming import billing, shop_floor, syncs
 from planwright.streaming.runner import TEN_MINUTES, TO_THE_END
-from planwright.streaming.schedule import start_jobs
 
 Settings = dict[str, Any]
 
+SYNC_SECONDS = 600
+
 # Each streaming job, followed by the tables that arrive for it.
 STREAMS = {
     "work_items": (syncs.stream_work_items, ORDER_LINES),
@@ -82,8 +87,15 @@ def _parser() -> argparse.ArgumentParser:
     cycle.set_defaults(run=_cycle)
 
     repeat = commands.add_parser("repeat", parents=[places], help="sync every ten minutes and purge daily")
+    repeat.add_argument("--inbox", help="folder in which the shop floor submits its edits to status rows")
     repeat.set_defaults(run=_repeat)
 
+    upkeep = commands.add_parser("upkeep", parents=[places], help="refresh the stored work items, then sync")
+    upkeep.set_defaults(run=_upkeep)
+
+    migrate = commands.add_parser("migrate", parents=[places], help="move planning tables from source to target")
+    migrate.set_defaults(run=_migrate)
+
     stream = commands.add_parser("stream", parents=[places], help="apply rows as their files arrive")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--arrivals", required=True, help="folder with a subfolder of new files per table")
@@ -112,8 +124,22 @@ def _cycle(args: argparse.Namespace, settings: Settings) -> int:
 
 def _repeat(args: argparse.Namespace, settings: Settings) -> int:
     spark = build_session()
-    start_jobs(*_open(spark, args, settings), _rules(settings))
-    spark.streams.awaitAnyTermination()
+    erp, targets = _open(spark, args, settings)
+    while True:
+        next_run = time.monotonic() + SYNC_SECONDS
+        with scratch_scope(spark):
+            run_due_jobs(erp, targets, date.today(), _rules(settings), args.inbox)
+        time.sleep(max(0.0, next_run - time.monotonic()))
+
+
+def _upkeep(args: argparse.Namespace, settings: Settings) -> int:
+    _, loaded, seeded = keep_work_current(*_open(build_session(), args, settings), _rules(settings))
+    print(json.dumps({LOAD_ITEMS: counts_of(loaded), SEED_STATUS: counts_of(seeded)}, indent=2))
+    return 0
+
+
+def _migrate(args: argparse.Namespace, settings: Settings) -> int:
+    print(json.dumps(migrate_planning(*_open(build_session(), args, settings)), indent=2))
     return 0
 
 

@@ -1,20 +1,47 @@
-"""Edits to status rows that can be made while the syncs and the purge are running."""
+"""The shop floor's edits to status rows, which may be made at any moment.
+
+An edit is only appended to an inbox folder, so it neither waits for a job nor disturbs one. The jobs take
+the edits in when it is their turn, each exactly once.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from planwright.operators.joins import rows_not_in
 from planwright.plans.shop_floor import status_mismatches
 from planwright.rules import DONE
-from planwright.schemas import WORK_HISTORY, WORK_STATUS
-from planwright.sources.scratch import materialize_counted
+from planwright.schemas import BIGINT, TEXT, WORK_HISTORY, WORK_STATUS, Table, Tables
+from planwright.sources.files import Location, unique_path
+from planwright.sources.parquet import stream_parquet
+from planwright.sources.scratch import materialize, materialize_counted
 from planwright.sources.targets import Targets, Transaction
+from planwright.streaming.runner import TO_THE_END, start_stream
+
+# `edited` names the columns that an edit sets, so that it can set one to null.
+STATUS_EDITS = Table("status_edits", {**WORK_STATUS.columns, "edited": ArrayType(TEXT), "submitted_micros": BIGINT})
+# Edits whose status row was not there, for example because it had just been purged.
+UNMATCHED_EDITS = Table("unmatched_edits", {**STATUS_EDITS.columns, "edited": TEXT})
+
+_EDITABLE = [name for name in WORK_STATUS.columns if name != "id"]
 
 
-def edit_status(targets: Targets, edits: DataFrame) -> int:
-    """Overwrite the columns that `edits` has, one row per `id`. Returns how many status rows were found."""
-    return targets.transact(lambda transaction: _apply_edits(transaction, edits))
+def submit_edits(inbox: str, edits: DataFrame) -> None:
+    """Ask for the columns that `edits` has to be overwritten in the status row of each `id`."""
+    unknown = set(edits.columns) - set(WORK_STATUS.columns)
+    if unknown:
+        raise ValueError(f"work_status has no columns: {', '.join(sorted(unknown))}")
+    stamped = edits.withColumns({"edited": F.lit(edits.columns), "submitted_micros": F.unix_micros(F.now())})
+    STATUS_EDITS.conform(stamped).write.parquet(unique_path(f"{inbox}/submitted", "edits"))
+
+
+def take_in_edits(inbox: str, targets: Targets) -> None:
+    """Apply the edits submitted since the last call. Of several to the same column, the latest holds."""
+    if Location(targets.spark, f"{inbox}/submitted").exists():
+        edits = stream_parquet(targets.spark, f"{inbox}/submitted/*", STATUS_EDITS)
+        start_stream(edits, targets, _apply_edits, f"{inbox}/checkpoint", TO_THE_END).awaitTermination()
 
 
 def under_way(status: DataFrame) -> DataFrame:
@@ -22,30 +49,27 @@ def under_way(status: DataFrame) -> DataFrame:
     return status.where(~F.col("state").eqNullSafe(DONE)).dropna(subset=["produced_qty", "to_produce_qty"])
 
 
-def post_reported_output(targets: Targets) -> DataFrame:
-    """Set the produced quantity of items under way to what their reports add up to. Returns the edits made."""
-
-    def post(transaction: Transaction) -> DataFrame:
-        edits, size = materialize_counted(
-            status_mismatches(under_way(transaction.read(WORK_STATUS)), transaction.read(WORK_HISTORY))
-            .where(F.col("qty_differs"))
-            .select("id", F.col("history_qty").try_cast("int").alias("produced_qty"))
-            .where(F.col("produced_qty") > 0)
-        )
-        if size:
-            _apply_edits(transaction, edits)
-        return edits
-
-    return targets.transact(post)
+def reported_output(planning: Tables) -> DataFrame:
+    """Edits that set the produced quantity of items under way to what their reports add up to."""
+    return (
+        status_mismatches(under_way(planning.read(WORK_STATUS)), planning.read(WORK_HISTORY))
+        .where(F.col("qty_differs"))
+        .select("id", F.col("history_qty").try_cast("int").alias("produced_qty"))
+        .where(F.col("produced_qty") > 0)
+    )
 
 
-def _apply_edits(transaction: Transaction, edits: DataFrame) -> int:
-    status = transaction.read(WORK_STATUS)
-    unknown = set(edits.columns) - set(status.columns)
-    if unknown:
-        raise ValueError(f"work_status has no columns: {', '.join(sorted(unknown))}")
-    untouched = [name for name in status.columns if name not in edits.columns]
-    edited, size = materialize_counted(status.select("id", *untouched).join(edits, "id"))
+def _apply_edits(transaction: Transaction, batch: DataFrame) -> None:
+    edits = materialize(batch)
+    latest = [
+        F.max(F.when(F.array_contains("edited", name), F.struct("submitted_micros", name))).alias(name)
+        for name in _EDITABLE
+    ]
+    per_row = edits.groupBy("id").agg(F.struct(*latest).alias("edit"))
+    edit = F.col("edit")
+    values = {name: F.when(edit[name].isNull(), F.col(name)).otherwise(edit[name][name]) for name in _EDITABLE}
+    status = transaction.read(WORK_STATUS, near=edits)
+    edited, size = materialize_counted(status.join(per_row, "id").withColumns(values))
     if size:
         transaction.merge(WORK_STATUS, edited)
-    return size
+    transaction.append(UNMATCHED_EDITS, rows_not_in(edits, edited, "id"))

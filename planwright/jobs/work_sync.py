@@ -9,13 +9,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planwright.functions.numbers import total
 from planwright.plans import work_load
-from planwright.plans.backlog import pending_work, with_descriptions
+from planwright.plans.backlog import LINE_TEXTS, backlog_snapshot, pending_work, with_steps
 from planwright.rules import STANDARD, Rules
 from planwright.schemas import BIGINT, DOUBLE, TEXT, WORK_ITEMS, WORK_STATUS, Table, Tables
 from planwright.session import in_parallel
@@ -48,17 +49,17 @@ REJECTED_WORK = Table(
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of the pending steps."""
+    """What became of the pending steps, how many orders they had, and how many keys were stored before."""
 
     processed: int
+    distinct_orders: int
+    stored_keys: int
     inserted: int
+    skipped: int
     excluded: int
     duplicates: int
     rejected: int
-
-    @property
-    def skipped(self) -> int:
-        return self.processed - self.inserted
+    inserted_pct: float | None
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,13 @@ def sync_work(erp: Tables, targets: Targets, rules: Rules = STANDARD) -> tuple[L
     return load_work_items(erp, targets, rules), seed_work_status(targets)
 
 
+def keep_work_current(
+    erp: Tables, targets: Targets, rules: Rules = STANDARD
+) -> tuple[DataFrame, LoadReport, SeedReport]:
+    """Refresh the stored items and then sync. Returns what was done to each stored item, and the sync's reports."""
+    return refresh_work_items(erp, targets, rules), *sync_work(erp, targets, rules)
+
+
 def load_work_items(erp: Tables, targets: Targets, rules: Rules = STANDARD) -> LoadReport:
     """Append the new work items, and replace the quarantine with the rows that this run had to reject."""
     id_floor = highest_stored_id(targets)
@@ -103,11 +111,14 @@ def insert_work_items(
 ) -> LoadReport:
     """Append the pending steps whose keys `stored` lacks, and write the rejected ones with `quarantine`.
 
-    In a running plant nearly all keys are stored already. So the steps compete without their long
-    texts, and those are fetched only for the few that are inserted.
+    The ERP is read once. In a running plant nearly all keys are stored already, so the steps compete
+    without their long texts, and those are fetched from the stored backlog for the few that are inserted.
     """
+    backlog, stored_keys = in_parallel(
+        transaction.spark, lambda: backlog_snapshot(erp, rules), work_load.stored_keys(stored).count
+    )
     contenders, seen = observed(
-        work_load.contenders(pending_work(erp, rules), stored, rules),
+        work_load.contenders(with_steps(backlog, erp, rules), stored, rules),
         processed=total("steps"),
         excluded=total(F.when(F.col("skipped"), F.col("steps"))),
     )
@@ -118,21 +129,39 @@ def insert_work_items(
         if kept["winners"]:
             transaction.set_mark(HIGHEST_ID, start_after + kept["winners"])
         winners = work_load.numbered_winners(wanted, start_after, kept["winners"])
-        new_items = work_load.to_work_rows(with_descriptions(winners, erp, rules))
-        return transaction.append(WORK_ITEMS, new_items if kept["winners"] else new_items.limit(0))
+        new_items = work_load.to_work_rows(winners.join(backlog.select("line_seq", *LINE_TEXTS), "line_seq"))
+        inserted = transaction.append(WORK_ITEMS, new_items if kept["winners"] else new_items.limit(0))
+        if inserted != kept["winners"]:
+            raise ValueError(f"{kept['winners']} new keys gave {inserted} items; is line_seq unique?")
+        return inserted
 
     def reject() -> int:
         rows, refused = observed(work_load.rejected_rows(wanted), steps=total("steps"))
         quarantine(REJECTED_WORK, rows)
         return refused.get["steps"]
 
-    inserted, rejected = in_parallel(transaction.spark, insert, reject)
+    count_orders = backlog.select("order_no").distinct().count
+    inserted, rejected, orders = in_parallel(transaction.spark, insert, reject, count_orders)
     processed, excluded = seen.get["processed"], seen.get["excluded"]
-    return LoadReport(processed, inserted, excluded, processed - inserted - excluded - rejected, rejected)
+    return LoadReport(
+        processed=processed,
+        distinct_orders=orders,
+        stored_keys=stored_keys,
+        inserted=inserted,
+        skipped=processed - inserted,
+        excluded=excluded,
+        duplicates=processed - inserted - excluded - rejected,
+        rejected=rejected,
+        inserted_pct=_percent(inserted, processed),
+    )
+
+
+def _percent(part: int, whole: int) -> float | None:
+    return float((Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)) if whole else None
 
 
 def seed_work_status(targets: Targets) -> SeedReport:
-    """Add missing status rows and reset incomplete ones. The table is rewritten only if a stored row changes."""
+    """Add missing status rows and reset incomplete ones. If no stored row changes, the new ones are only appended."""
 
     def seed(transaction: Transaction) -> SeedReport:
         items, status = transaction.read(WORK_ITEMS).select("id", "ordered_qty"), transaction.read(WORK_STATUS)
@@ -143,7 +172,8 @@ def seed_work_status(targets: Targets) -> SeedReport:
             reset=F.count_if(reset),
             overwritten=F.count_if(reset & F.col("changed")),
         )
-        transaction.merge(WORK_STATUS, changes.where(F.col("changed")), only_new_keys=not counts["overwritten"])
+        store = transaction.merge if counts["overwritten"] else transaction.append
+        store(WORK_STATUS, changes.where(F.col("changed")))
         return SeedReport(counts["inserted"], counts["reset"], changes)
 
     report = targets.transact(seed)
@@ -162,7 +192,7 @@ def refresh_work_items(erp: Tables, targets: Targets, rules: Rules = STANDARD) -
         )
         log.info("Work items to refresh: %d", counts["updated"])
         if counts["updated"]:
-            transaction.replace(WORK_ITEMS, merged)
+            transaction.merge(WORK_ITEMS, merged.where(F.col("action") == "updated"))
         return merged.select("id", "action")
 
     return targets.transact(refresh)

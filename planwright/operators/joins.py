@@ -30,15 +30,15 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner")
 
 def rows_in(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key occurs in `others`, where keys should not repeat much. A null key occurs nowhere."""
-    return skew_join(rows, others.select(keys), keys, "left_semi")
+    return skew_join(rows, others.select(as_list(keys)), keys, "left_semi")
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows that `rows_in` leaves out. Rows with a null key stay, as they do in a SQL delete."""
-    return skew_join(rows, others.select(keys), keys, "left_anti")
+    return skew_join(rows, others.select(as_list(keys)), keys, "left_anti")
 
 
 def with_presence(rows: DataFrame, others: DataFrame, keys: Keys, name: str) -> DataFrame:
     """Add a boolean column that says whether the row's key occurs in `others`, however often."""
-    present = others.select(keys).distinct().withColumn(name, F.lit(True))
+    present = others.select(as_list(keys)).distinct().withColumn(name, F.lit(True))
     return skew_join(rows, present, keys, "left").withColumn(name, F.isnotnull(name))

@@ -134,9 +134,8 @@ class OrderedGroups:
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    # Only tables of a checked size come here without keys. Naming their one partition spares the log a false alarm.
-    partition = keys or [F.pmod(F.hash(*order), F.lit(1))]
-    return Window.partitionBy(*partition).orderBy(*order)
+    """Without keys this has one partition, which only tables of a checked size are given."""
+    return Window.partitionBy(*keys).orderBy(*order)
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], start_after: int, size: int | None = None) -> DataFrame:

@@ -20,10 +20,12 @@ from planwright.schemas import (
     SALES_ORDERS,
     Tables,
 )
+from planwright.sources.scratch import materialize
 
 QUANTITIES = ("ordered_qty", "billed_qty", "pending_qty")
-# The columns of a pending step that decide nothing, and make up most of its bytes.
-DESCRIPTIONS = ("status", "order_note", "product_detail", "customer_name", "process_desc")
+# The columns of a backlog line, and of a pending step, that decide nothing and make up most of its bytes.
+LINE_TEXTS = ("status", "order_note", "product_detail", "customer_name")
+DESCRIPTIONS = (*LINE_TEXTS, "process_desc")
 
 
 def open_orders(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
@@ -61,10 +63,19 @@ def open_order_backlog(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
     Billing names an order and a product, but no line, so the whole billed total is subtracted from
     every line of that product. Documents of other orders are dropped before they meet their lines.
     """
-    orders = open_orders(erp, rules)
-    docs = rows_in(erp.read(BILLING_DOCS), orders, "order_no")
+    return _backlog_of(open_orders(erp, rules), erp, rules)
+
+
+def backlog_snapshot(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
+    """`open_order_backlog`, stored from one reading of each table, so that later changes in the ERP can't show."""
+    return materialize(_backlog_of(materialize(open_orders(erp, rules)), erp, rules))
+
+
+def _backlog_of(orders: DataFrame, erp: Tables, rules: Rules) -> DataFrame:
+    covered = F.col("order_no") >= rules.first_order
+    docs = rows_in(erp.read(BILLING_DOCS).where(covered), orders, "order_no")
     billed = billed_quantities(docs, erp.read(BILLING_LINES), rules).drop("line_count")
-    return outstanding(skew_join(lines_of(orders, erp.read(ORDER_LINES)), billed, ORDER_PRODUCT, "left"))
+    return outstanding(skew_join(lines_of(orders, erp.read(ORDER_LINES).where(covered)), billed, ORDER_PRODUCT, "left"))
 
 
 def step_category(description: str, rules: Rules = STANDARD) -> Column:
@@ -97,17 +108,14 @@ def routing_steps(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
 
 
 def pending_work(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
-    """One row per backlog line and routing step. A line without a routing keeps one row, in the default category.
+    """The steps that are still owed. Lines fan out into steps last, when the fully billed ones are gone."""
+    return with_steps(open_order_backlog(erp, rules), erp, rules)
 
-    Lines fan out into steps last, when the fully billed ones are gone. Unrouted products get a blank
-    step so that the join is an inner one, which Spark can split for a product with many lines or many steps.
-    """
-    routed = routing_steps(erp, rules).where(F.isnotnull("product_code"))
-    blank = _unrouted_products(erp, rules).withColumn("category", F.lit(rules.default_category))
-    # Lines without a product have to find their blank step too.
-    product = {"product": text_or_empty("product_code"), "no_product": F.isnull("product_code")}
-    steps = routed.unionByName(blank, allowMissingColumns=True).withColumns(product).drop("product_code")
-    return skew_join(open_order_backlog(erp, rules).withColumns(product), steps, list(product)).select(
+
+def with_steps(backlog: DataFrame, erp: Tables, rules: Rules = STANDARD) -> DataFrame:
+    """One row per backlog line and routing step. A line without a routing keeps one row, in the default category."""
+    steps = skew_join(backlog, routing_steps(erp, rules), "product_code", "left")
+    return steps.fillna({"category": rules.default_category}).select(
         "line_seq",
         "order_no",
         "status",
@@ -126,26 +134,6 @@ def pending_work(erp: Tables, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
-def _unrouted_products(erp: Tables, rules: Rules) -> DataFrame:
-    """The ordered products that no routing row names. A null product is among them."""
-    lines = erp.read(ORDER_LINES).where(F.col("order_no") >= rules.first_order)
-    ordered = lines.select(code("product_code"), F.lit(False).alias("routed"))
-    routed = erp.read(ROUTINGS).select(code("product_code"), F.isnotnull("product_code"))
-    products = ordered.union(routed).groupBy("product_code").agg(F.bool_or("routed").alias("routed"))
-    return products.where(~F.col("routed")).drop("routed")
-
-
-def with_descriptions(steps: DataFrame, erp: Tables, rules: Rules = STANDARD) -> DataFrame:
-    """Give pending steps back the `DESCRIPTIONS` that were dropped from them.
-
-    The largest table is joined first, while Spark can still tell that few steps need no shuffle of it.
-    """
-    steps = skew_join(steps, erp.read(ORDER_LINES).select("line_seq", "product_detail"), "line_seq")
-    steps = skew_join(steps, processes(erp, rules).select("process_code", "process_desc"), "process_code", "left")
-    headers = open_orders(erp, rules).select("order_no", "status", "order_note", "customer_name")
-    return skew_join(steps, headers, "order_no")
-
-
 def order_profile(pending: DataFrame) -> DataFrame:
     """Per order, how many products, lines, steps and categories are outstanding. No product counts as one."""
     return pending.groupBy("order_no").agg(

@@ -15,7 +15,7 @@ from planwright.functions.text import blank_to_null, code, strip, text_or_empty
 from planwright.operators.dedupe import first_per_key
 from planwright.operators.joins import rows_in, skew_join, with_presence
 from planwright.operators.ordered import assign_ids
-from planwright.plans.backlog import DESCRIPTIONS, QUANTITIES, step_category
+from planwright.plans.backlog import DESCRIPTIONS, LINE_TEXTS, QUANTITIES, step_category
 from planwright.rules import DONE, STANDARD, WAITING, Rules
 from planwright.schemas import WORK_ITEMS, WORK_STATUS, Tables
 from planwright.sources.scratch import materialize, materialize_counted
@@ -76,12 +76,12 @@ def is_skipped(rules: Rules) -> Column:
 
 
 def contenders(pending: DataFrame, items: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """All that decides a load: each key's first valid step, and every invalid one, without their descriptions.
+    """All that decides a load: each key's first valid step, and every invalid one, without the texts of their lines.
 
     `steps` counts the pending steps that a row stands for. `skipped` says that its category is never
     loaded, and `wanted` that it is neither skipped nor under a stored key.
     """
-    rows = pending.drop(*DESCRIPTIONS).select("*", _reject_reason())
+    rows = pending.drop(*LINE_TEXTS).select("*", _reject_reason())
     rows = rows.withColumn("apart", F.when(~is_valid(), F.struct(LOAD_ORDER)))
     condensed = first_per_key(rows, [*ITEM_KEY, "apart"], LOAD_ORDER, count_as="steps").drop("apart")
     skipped = is_skipped(rules)
@@ -111,7 +111,8 @@ def highest_id(items: DataFrame, status: DataFrame) -> int:
 
 def items_after_load(pending: DataFrame, items: DataFrame, status: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The work items as a sync would leave them, apart from their descriptions. Nothing is stored."""
-    winners, size = materialize_counted(contenders(pending, items, rules).where(F.col("wanted") & is_valid()))
+    judged = contenders(pending.drop(*DESCRIPTIONS), items, rules)
+    winners, size = materialize_counted(judged.where(F.col("wanted") & is_valid()))
     numbered = numbered_winners(winners, highest_id(items, status), size)
     new_items = to_work_rows(numbered.withColumns({name: F.lit("") for name in DESCRIPTIONS}))
     return items.unionByName(WORK_ITEMS.conform(new_items)).drop(*DESCRIPTIONS)
@@ -154,14 +155,19 @@ def load_outcomes(pending: DataFrame, items: DataFrame, rules: Rules = STANDARD)
     return judged.select("line_seq", "order_no", "product_code", "process_code", "category", "outcome")
 
 
+def stored_keys(items: DataFrame) -> DataFrame:
+    """The distinct keys of stored items. A null category counts as an empty one."""
+    return items.select("order_no", text_or_empty("category")).distinct()
+
+
 def load_summary(outcomes: DataFrame, items: DataFrame) -> DataFrame:
     """One row that profiles a load and counts its outcomes."""
-    stored_keys = items.select("order_no", text_or_empty("category")).distinct().select(F.lit(True).alias("stored_key"))
+    keys = stored_keys(items).select(F.lit(True).alias("stored_key"))
 
     def count_of(*wanted: str) -> Column:
         return F.count_if(F.col("outcome").isin(*wanted))
 
-    return outcomes.unionByName(stored_keys, allowMissingColumns=True).agg(
+    return outcomes.unionByName(keys, allowMissingColumns=True).agg(
         F.count("outcome").alias("processed"),
         F.count_distinct("order_no").alias("distinct_orders"),
         F.count("stored_key").alias("stored_keys"),

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwright.jobs.cycle import LOAD_ITEMS, PURGE, SEED_STATUS, SYNC_RECIPES, run_cycle
+from planwright.jobs.cycle import LOAD_ITEMS, PURGE, SEED_STATUS, SYNC_RECIPES, run_cycle, run_due_jobs
 from planwright.jobs.retention_purge import purge_expired
-from planwright.jobs.shop_floor import post_reported_output, under_way
+from planwright.jobs.shop_floor import reported_output, submit_edits, under_way
 from planwright.jobs.work_sync import sync_work
 from planwright.plans.retention import with_history_rows
 from planwright.plans.work_load import ITEM_KEY, PROGRESS, work_list
 from planwright.queries.defaults import RUN_DATE, trial_targets
 from planwright.rules import STANDARD, Rules
 from planwright.schemas import PLANNING_TABLES, RECIPES, WORK_HISTORY, WORK_ITEMS, WORK_STATUS
+from planwright.session import in_parallel
 from planwright.sources.folders import FolderTargets
 from planwright.sources.parquet import ParquetTables
-from planwright.streaming.schedule import start_jobs
+from planwright.sources.scratch import materialize, scratch_path
 
 
 def sync_cycle(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD) -> DataFrame:
@@ -87,23 +87,24 @@ def work_sync_after_purge(
 def concurrent_job_runs(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Post the shop floor's output while the scheduled jobs make their first runs, and show that no update is lost.
+    """Post the shop floor's output while the periodic jobs run, run them again, and show that no update is lost.
 
     Returns the items that were under way: their produced quantity before, as posted, and as finally stored.
     """
     given = ParquetTables(spark, data_dir)
     targets = trial_targets(given, *PLANNING_TABLES)
     before = under_way(targets.read(WORK_STATUS)).select("id", F.col("produced_qty").alias("earlier_qty"))
-    failures: list[Exception] = []
-    with ExitStack() as running:
-        jobs = start_jobs(given, targets, rules, today=lambda: run_date, on_failure=failures.append)
-        for job in jobs:
-            running.callback(job.stop)
-        posted = post_reported_output(targets).withColumnRenamed("produced_qty", "posted_qty")
-        for job in jobs:
-            while job.isActive and job.lastProgress is None:
-                job.awaitTermination(0.1)
-    if failures:
-        raise ExceptionGroup("scheduled jobs failed", failures)
+    inbox = scratch_path(spark, "inbox")
+
+    def run_jobs() -> None:
+        run_due_jobs(given, targets, run_date, rules, inbox).require_success()
+
+    def post_output() -> DataFrame:
+        edits = materialize(reported_output(given))
+        submit_edits(inbox, edits)
+        return edits.withColumnRenamed("produced_qty", "posted_qty")
+
+    _, posted = in_parallel(spark, run_jobs, post_output)
+    run_jobs()
     stored = before.join(posted, "id", "left").join(targets.read(WORK_STATUS).select("id", *PROGRESS), "id", "left")
     return stored.withColumn("update_lost", ~F.col("produced_qty").eqNullSafe(F.coalesce("posted_qty", "earlier_qty")))

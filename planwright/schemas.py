@@ -31,13 +31,22 @@ class MissingColumns(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, column types, intended key, column defaults and folder layout."""
+    """A table's name, column types, intended key and column defaults, and how it is stored.
+
+    In folders, it is divided by the values of `partition_by`, or else into parts of `split_by` that are
+    rewritten one by one. A database enforces that the key is `unique`, that `required` columns are filled,
+    and that each key occurs in the `parent`.
+    """
 
     name: str
     columns: Mapping[str, T.DataType] = field(compare=False)
     key: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict, compare=False)
     partition_by: str | None = None
+    split_by: str | None = None
+    unique: bool = False
+    required: tuple[str, ...] = ()
+    parent: Table | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -115,6 +124,24 @@ BOM = Table(
     key=("src_seq",),
 )
 
+ROUTING_SEQUENCE = Table("routing_sequence", {"product_code": TEXT, "process_code": TEXT, "step_no": INT})
+WORK_SHIFTS = Table(
+    "work_shifts", {"shift_id": BIGINT, "category": TEXT, "start_ts": TIMESTAMP, "work_minutes": INT}, key=("shift_id",)
+)
+STOCK_LOTS = Table("stock_lots", {"lot_id": BIGINT, "item_code": TEXT, "on_hand_qty": DOUBLE}, key=("lot_id",))
+PURCHASE_LINES = Table(
+    "purchase_lines",
+    {
+        "purchase_seq": BIGINT,
+        "item_code": TEXT,
+        "status": TEXT,
+        "due_ts": TIMESTAMP,
+        "qty": DOUBLE,
+        "received_qty": DOUBLE,
+    },
+    key=("purchase_seq",),
+)
+
 WORK_ITEMS = Table(
     "work_items",
     {
@@ -137,6 +164,9 @@ WORK_ITEMS = Table(
         "run_time": INT,
     },
     key=("id",),
+    split_by="id",
+    unique=True,
+    required=("order_no",),
 )
 WORK_STATUS = Table(
     "work_status",
@@ -153,6 +183,9 @@ WORK_STATUS = Table(
     },
     key=("id",),
     defaults={"state": WAITING},
+    split_by="id",
+    unique=True,
+    parent=WORK_ITEMS,
 )
 WORK_HISTORY = Table(
     "work_history",
@@ -166,12 +199,16 @@ WORK_HISTORY = Table(
         "user_name": TEXT,
     },
     key=("history_id",),
+    split_by="work_item_id",
 )
 RECIPES = Table(
     "recipes",
     {"product_code": TEXT, "material_code": TEXT, "item_desc": TEXT, "material_qty": THOUSANDTHS},
     key=("product_code", "material_code"),
+    split_by="product_code",
+    unique=True,
 )
 
 ERP_TABLES = (SALES_ORDERS, ORDER_LINES, CUSTOMERS, CATALOG_ENTRIES, ROUTINGS, BILLING_DOCS, BILLING_LINES, BOM)
+RESOURCE_TABLES = (ROUTING_SEQUENCE, WORK_SHIFTS, STOCK_LOTS, PURCHASE_LINES)
 PLANNING_TABLES = (WORK_ITEMS, WORK_STATUS, WORK_HISTORY, RECIPES)

@@ -12,10 +12,13 @@ from planwright.sources.folders import FolderTargets, FolderTransaction
 class CatalogTargets(FolderTargets):
     """Folder targets whose planning tables are also external tables in a database of Spark's catalog.
 
-    A catalog table has one location, so an append rewrites the table. The names are switched one
-    after another once a commit is published, and the next commit catches up if that was interrupted.
+    A catalog table has one location, so every change rewrites the table. The names are switched one after
+    another once a commit is published, and the next commit catches up if that was interrupted. Items are
+    switched last, so a reader never sees status or history whose item a purge has already removed.
     """
 
+    splits_tables = False
+
     def __init__(self, spark: SparkSession, root: str, database: str):
         super().__init__(spark, Location(spark, root).qualified())
         self.database = database
@@ -30,15 +33,14 @@ class CatalogTargets(FolderTargets):
     def register_tables(self) -> None:
         """Create the missing names, with their schemas and defaults, and point all at the latest commit."""
         committed = self.begin()
-        for table in PLANNING_TABLES:
+        for table in reversed(PLANNING_TABLES):
             folders = committed.folders(table)
             if len(folders) > 1:
                 self.compact(table)
             elif folders:
                 name, location = self.table_name(table), _literal(folders[0])
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(table)}) USING parquet LOCATION {location}"
-                )
+                columns = _column_list(table.extended(committed.read(table).schema))
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 

@@ -3,10 +3,10 @@
 Spark can't update Parquet in place, nor switch several tables at once. So every write goes to a new
 folder, and a small numbered manifest says which folders make up each table:
 
-    <root>/work_items/whole-<id>/...
-    <root>/work_items/added-<id>/...
+    <root>/work_items/rows-<id>/stored_part=<number>/...
     <root>/_versions/<number>/manifest.json
 
+Tables are written in parts, by ranges of ids or hashes of codes, and a change rewrites only the parts it touches.
 Publishing the next manifest is the commit. Folders that no manifest names, such as those of a failed
 run, are never read. The file system must rename folders atomically, as HDFS and POSIX systems do.
 """
@@ -18,26 +18,49 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from planwright.schemas import PLANNING_TABLES, Table
+from planwright.operators.joins import rows_not_in
+from planwright.operators.merge import apply_changes
+from planwright.schemas import PLANNING_TABLES, TEXT, Table
 from planwright.sources.files import Location, unique_path
 from planwright.sources.parquet import ParquetTables, read_parquet, stored_schema
 from planwright.sources.scratch import observed
 from planwright.sources.targets import Entries, Targets, Transaction
 
-FOLDERS_PER_MERGE = 24
+IDS_PER_PART = 1_000_000
+MAX_ID_PARTS = 4096
+_PART = "stored_part"
+
+
+class Parts(NamedTuple):
+    """How tables are divided: into runs of so many ids, or into so many parts by the hash of a code."""
+
+    ids_per_part: int
+    code_parts: int
+
+    def of(self, table: Table) -> Column:
+        if table.columns[table.split_by] == TEXT:
+            return F.pmod(F.xxhash64(table.split_by), F.lit(self.code_parts))
+        return F.pmod(F.floor(F.coalesce(table.split_by, F.lit(0)) / self.ids_per_part), F.lit(MAX_ID_PARTS))
 
 
 class FolderTargets(Targets):
-    """Planning tables under one root folder."""
+    """Planning tables under one root folder, which keeps the `parts` of its first commit.
+
+    By default there are as many parts by code as the session has shuffle partitions.
+    """
+
+    splits_tables = True
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: Parts | None = None):
         self.spark = spark
         self.root = root
+        self.parts = parts or Parts(IDS_PER_PART, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self._known_version = 0
 
     def begin(self) -> FolderTransaction:
@@ -55,14 +78,17 @@ class FolderTargets(Targets):
         return self
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder."""
+        """Rewrite a table into one folder per part. Every append adds folders, so do this from time to time."""
         self.transact(lambda transaction: transaction.replace(table, transaction.read(table)))
 
     def unused_folders(self, table: Table) -> list[str]:
         """A table's superseded and abandoned folders. The library never deletes them; do that while no job runs."""
         in_use = set(self.begin().folders(table))
         parent = f"{self.root}/{table.name}"
-        return sorted({f"{parent}/{name}" for name in Location(self.spark, parent).children()} - in_use)
+        stored = set()
+        for write in (f"{parent}/{name}" for name in Location(self.spark, parent).children()):
+            stored.update([f"{write}/{part}" for part in _parts_in(self.spark, write)] or [write])
+        return sorted(stored - in_use)
 
     def latest(self) -> tuple[int, Entries]:
         """The number and entries of the newest manifest. Numbers have no gaps, so no listing is needed."""
@@ -96,70 +122,95 @@ class FolderTransaction(Transaction):
         _, entries = targets.latest()
         super().__init__(targets.spark, entries)
         self._targets = targets
+        self._parts = Parts(*entries.get("parts", targets.parts))
         self._appended: dict[str, list[str]] = defaultdict(list)
 
     def folders(self, table: Table) -> list[str]:
         """The paths that make up a table, for readers that don't use this library."""
-        return [self._full_path(folder) for folder in self._entry(table.name) or []]
+        return [self._full_path(folder) for folder in self._before.get(table.name, [])]
 
-    def read(self, table: Table) -> DataFrame:
-        return self._read_folders(table, self._entry(table.name) or [])
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        folders = self._before.get(table.name, [])
+        return self._read_folders(table, folders if near is None else self._touched(table, folders, near))
 
     def start_from(self, table: Table, path: str) -> None:
         """Let a table that doesn't exist yet consist of the Parquet data at a qualified path."""
-        if self._entry(table.name) is None:
+        if table.name not in self._before:
             self._changed[table.name] = [path]
             self._changed[f"columns:{table.name}"] = stored_schema(self.spark, path).jsonValue()
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        earlier = self._changed.get(table.name) or self._entry(table.name) or []
-        folder, size = self._write(table, rows, "added")
-        self._appended[table.name].append(folder)
-        if size or not earlier:
-            self._changed[table.name] = self._consolidated(table, [*earlier, folder], "added")
+        added, size = self._exchange(table, [], rows)
+        self._appended[table.name] += added
         return size
 
     def appended(self, table: Table) -> DataFrame:
         return self._read_folders(table, self._appended[table.name])
 
+    def merge(self, table: Table, rows: DataFrame) -> None:
+        touched = self._touched(table, self._current(table), rows)
+        self._exchange(table, touched, apply_changes(self._read_folders(table, touched), rows, table.key))
+
+    def delete(self, table: Table, values: DataFrame) -> int:
+        touched = self._touched(table, self._current(table), values)
+        stored = self._read_folders(table, touched)
+        _, kept = self._exchange(table, touched, rows_not_in(stored, values, values.columns))
+        return stored.count() - kept
+
     def replace(self, table: Table, rows: DataFrame) -> int:
-        folder, size = self._write(table, rows, "whole")
-        self._changed[table.name] = [folder]
-        return size
+        return self._exchange(table, self._current(table), rows)[1]
 
     def commit(self) -> None:
         while self._changed:
             version, entries = self._targets.latest()
             self._require_unchanged(entries)
-            if self._targets.publish(version + 1, entries | self._changed):
+            if self._targets.publish(version + 1, {"parts": self._parts} | entries | self._changed):
                 return
 
+    def _current(self, table: Table) -> list[str]:
+        return (self._before | self._changed).get(table.name, [])
+
     def _as_stored(self, table: Table) -> Table:
-        adopted_columns = self._entry(f"columns:{table.name}")
+        adopted_columns = self._before.get(f"columns:{table.name}")
         return table.extended(StructType.fromJson(adopted_columns)) if adopted_columns else table
 
     def _full_path(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self._targets.root}/{folder}"
 
-    def _consolidated(self, table: Table, folders: list[str], label: str) -> list[str]:
-        """Merge folders of one kind when there are many, so that endless appends leave few and rewrite little."""
-        alike = [folder for folder in folders if folder.startswith(f"{table.name}/{label}-")]
-        if len(alike) < FOLDERS_PER_MERGE:
+    def _touched(self, table: Table, folders: list[str], rows: DataFrame) -> list[str]:
+        """The folders of the parts that `rows` fall into, and those that are not divided, such as adopted ones."""
+        parts = {folder: folder.partition(f"/{_PART}=")[2] for folder in folders}
+        if not any(parts.values()):
             return folders
-        merged, _ = self._write(table, self._read_folders(table, alike), f"{label}_merged")
-        others = [folder for folder in folders if folder not in alike]
-        return self._consolidated(table, [*others, merged], f"{label}_merged")
-
-    def _write(self, table: Table, rows: DataFrame, label: str) -> tuple[str, int]:
-        folder = unique_path(table.name, label)
-        layout = [table.partition_by] if table.partition_by else []
-        rows = self._as_stored(table).conform(rows)
+        wanted = {str(part) for (part,) in rows.select(self._parts.of(table)).distinct().collect()}
+        return [folder for folder, part in parts.items() if not part or part in wanted]
+
+    def _exchange(self, table: Table, old: list[str], rows: DataFrame) -> tuple[list[str], int]:
+        """Put `rows` in place of some of the table's folders. Returns the new folders and the number of rows."""
+        new, size = self._write(table, rows, split=self._targets.splits_tables and table.split_by is not None)
+        gone = set(old)
+        kept = [folder for folder in self._current(table) if folder not in gone]
+        if size:
+            self._changed[table.name] = kept + new
+        elif not kept:
+            # An empty table has no parts, but it needs a file that tells its columns.
+            self._changed[table.name] = new or self._write(table, table.empty(self.spark), split=False)[0]
+        elif old:
+            self._changed[table.name] = kept
+        return new, size
+
+    def _write(self, table: Table, rows: DataFrame, split: bool) -> tuple[list[str], int]:
+        folder = unique_path(table.name, "rows")
+        rows, layout = self._as_stored(table).conform(rows), [table.partition_by] if table.partition_by else []
+        if split:
+            rows, layout = rows.withColumn(_PART, self._parts.of(table)), [_PART]
         if layout:
             # Few files for a small partition, and many tasks for a large one.
             rows = rows.hint("rebalance", *layout)
         rows, observation = observed(rows, size=F.count("*"))
         rows.write.partitionBy(*layout).parquet(self._full_path(folder))
-        return folder, observation.get["size"]
+        parts = [f"{folder}/{part}" for part in _parts_in(self.spark, self._full_path(folder))] if split else [folder]
+        return parts, observation.get["size"]
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         table = self._as_stored(table)
@@ -173,6 +224,10 @@ class FolderTransaction(Transaction):
         return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
 
 
+def _parts_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in Location(spark, folder).children() if name.startswith(f"{_PART}=")]
+
+
 def _is_adopted(folder: str) -> bool:
     """Adopted data is named by its qualified path; written folders are relative to the root."""
     return ":/" in folder

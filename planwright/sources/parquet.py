@@ -6,14 +6,25 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from planwright.schemas import Table, Tables
+from planwright.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, Table, Tables
 from planwright.sources.files import Location
 
 FILES_PER_BATCH = 1000
 
+# Values that no real row has. Spark is told to read them, instead of null, from a file that lacks a column.
+_ABSENT = {
+    BIGINT: "-9223372036854770001L",
+    INT: "-2147480001",
+    DOUBLE: "-1.790001E308D",
+    TEXT: "'(no such column in this file)'",
+    TIMESTAMP: "TIMESTAMP_NTZ '0001-02-03 04:05:06.000007'",
+}
+
 
 @lru_cache(maxsize=256)
 def _footer_schema(spark: SparkSession, path: str, modified: int) -> StructType:
@@ -33,8 +44,29 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read the files that arrive in a folder as a stream, in batches of bounded size."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Read the files that arrive in a folder as a stream with the table's declared types, in batches of bounded size.
+
+    Files must store their columns in the types of those already there. One that lacks a column fails the
+    batch that needs it, so its rows are not passed over.
+    """
+    try:
+        stored = spark.read.parquet(folder).schema
+    except AnalysisException:
+        stored = table.schema
+    table.require_columns(stored.fieldNames())
+    types = {name: stored[name].dataType for name in table.columns}
+    absent = {name: _ABSENT[kind] for name, kind in types.items() if kind in _ABSENT}
+    fields = [
+        StructField(name, kind, metadata={"EXISTS_DEFAULT": absent[name]} if name in absent else None)
+        for name, kind in types.items()
+    ]
+
+    def required(name: str) -> Column:
+        complaint = F.raise_error(F.lit(f"a file of {table.name} lacks the column {name}"))
+        return F.when(F.col(name) == F.expr(absent[name]), complaint).otherwise(F.col(name))
+
+    rows = spark.readStream.schema(StructType(fields)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return table.conform(rows.withColumns({name: required(name) for name in absent}))
 
 
 @dataclass(frozen=True)

@@ -1,26 +1,25 @@
-"""What a job needs from the place where the planning tables live: changes that land together or not at all."""
+"""What a job needs from the place where the planning tables live: changes that land together or not at all.
+
+Jobs that share a table are run in turn. If two overlap by mistake, the one that finishes second fails.
+"""
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planwright.operators.merge import apply_changes
 from planwright.schemas import Table
 
-log = logging.getLogger(__name__)
-
 Result = TypeVar("Result")
 # The committed state: for each table whatever identifies its content, and for each mark its number.
 Entries = dict[str, Any]
 
 
 class WriteConflict(RuntimeError):
-    """Another writer changed something that this transaction relied on. Nothing was committed."""
+    """Another writer changed what this transaction was about to change. Nothing was committed."""
 
 
 class Transaction(ABC):
@@ -30,11 +29,13 @@ class Transaction(ABC):
         self.spark = spark
         self._before = before
         self._changed: Entries = {}
-        self._relied_on: set[str] = set()
 
     @abstractmethod
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows without this transaction's changes; none if the table doesn't exist."""
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows without this transaction's changes; none if the table doesn't exist.
+
+        With `near`, rows may be left out unless they share a value of the table's `split_by` with it.
+        """
 
     @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -44,6 +45,14 @@ class Transaction(ABC):
     def appended(self, table: Table) -> DataFrame:
         """The rows that this transaction has appended so far."""
 
+    @abstractmethod
+    def merge(self, table: Table, rows: DataFrame) -> None:
+        """Store rows, which should be cheap to read again, in place of any with the same key."""
+
+    @abstractmethod
+    def delete(self, table: Table, values: DataFrame) -> int:
+        """Remove the rows that have one of the distinct `values` in the column of that name. Returns their number."""
+
     @abstractmethod
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make `rows` the table's whole content and return their number. An absent table is created."""
@@ -52,38 +61,24 @@ class Transaction(ABC):
     def commit(self) -> None:
         """Make every change visible at once, or raise `WriteConflict` and make none."""
 
-    def merge(self, table: Table, changes: DataFrame, only_new_keys: bool = False) -> None:
-        """Store rows in place of any with the same key. Knowing that all keys are new spares a rewrite."""
-        if only_new_keys:
-            self.append(table, changes)
-        else:
-            self.replace(table, apply_changes(self.read(table), changes, table.key))
-
     def mark(self, name: str) -> int | None:
         """A number kept beside the tables, such as the highest id issued."""
-        return self._entry(f"mark:{name}")
+        return self._before.get(f"mark:{name}")
 
     def set_mark(self, name: str, value: int) -> None:
         """Change such a number together with the tables."""
         self._changed[f"mark:{name}"] = value
 
-    def _entry(self, name: str) -> Any:
-        self._relied_on.add(name)
-        return self._before.get(name)
-
     def _require_unchanged(self, now: Entries) -> None:
-        """Writers conflict only over tables and marks that this one has read or written."""
-        used = self._relied_on | self._changed.keys()
-        clashes = sorted(name for name in used if now.get(name) != self._before.get(name))
+        clashes = sorted(name for name in self._changed if now.get(name) != self._before.get(name))
         if clashes:
             raise WriteConflict(f"changed by another writer: {', '.join(clashes)}")
 
 
 class Targets(ABC):
-    """The planning tables in one place, shared by any number of writers."""
+    """The planning tables in one place."""
 
     spark: SparkSession
-    attempts = 20
 
     @abstractmethod
     def begin(self) -> Transaction:
@@ -94,14 +89,8 @@ class Targets(ABC):
         return self.begin().read(table)
 
     def transact(self, step: Callable[[Transaction], Result]) -> Result:
-        """Run `step` and commit it. If another writer got there first, run it again on what that one left."""
-        for attempt in range(1, self.attempts + 1):
-            transaction = self.begin()
-            result = step(transaction)
-            try:
-                transaction.commit()
-            except WriteConflict as conflict:
-                log.info("Attempt %d was not committed: %s", attempt, conflict)
-            else:
-                return result
-        raise WriteConflict(f"other writers won {self.attempts} times in a row")
+        """Run `step` and commit it."""
+        transaction = self.begin()
+        result = step(transaction)
+        transaction.commit()
+        return result

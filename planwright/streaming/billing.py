@@ -13,6 +13,7 @@ from planwright.plans.billing import ORDER_PRODUCT, billed_quantities
 from planwright.rules import INVOICE, STANDARD, Rules
 from planwright.schemas import BIGINT, BILLING_DOCS, DOUBLE, ORDER_LINES, TEXT, TIMESTAMP, Table, Tables
 from planwright.session import in_parallel
+from planwright.sources.scratch import Written, materialize, materialize_counted
 from planwright.sources.targets import Targets, Transaction
 from planwright.streaming.results import KeyedResult, Touched
 from planwright.streaming.runner import TEN_MINUTES, start_stream
@@ -25,7 +26,9 @@ BILLED_LINES = KeyedResult(
 )
 
 ARRIVED_ORDERS = Table("arrived_orders", {"order_no": BIGINT, "order_ts": TIMESTAMP})
-EARLY_INVOICES = Table("early_invoices", {"order_no": BIGINT, "doc_no": BIGINT, "doc_ts": TIMESTAMP})
+EARLY_INVOICES = Table(
+    "early_invoices", {"order_no": BIGINT, "doc_no": BIGINT, "doc_ts": TIMESTAMP}, split_by="order_no"
+)
 INVOICE_MATCHES = Table("invoice_matches", {**ARRIVED_ORDERS.columns, **EARLY_INVOICES.columns})
 
 
@@ -47,9 +50,11 @@ def stream_backlog(
             BILLED_LINES.upsert(transaction, lines_of(open_orders(erp, rules), erp.read(ORDER_LINES)))
 
     def bill(transaction: Transaction, batch: DataFrame) -> None:
-        billed = billed_quantities(erp.read(BILLING_DOCS), batch, rules).withColumnRenamed("billed_qty", "added_qty")
+        arrived = Touched(batch, "doc_no")
+        docs = arrived.among(erp.read(BILLING_DOCS))
+        billed = billed_quantities(docs, arrived.rows, rules).withColumnRenamed("billed_qty", "added_qty")
         added = Touched(billed.where(F.isnotnull("added_qty")), "order_no")
-        lines = skew_join(BILLED_LINES.current(transaction, added), added.rows, ORDER_PRODUCT)
+        lines = skew_join(BILLED_LINES.touched_by(transaction, added), added.rows, ORDER_PRODUCT)
         BILLED_LINES.upsert(transaction, lines.withColumn("billed_qty", or_zero("billed_qty") + F.col("added_qty")))
 
     targets.transact(store_open_lines)
@@ -72,23 +77,35 @@ def stream_invoice_matches(
     """Match orders to the invoices issued within some days of them, whichever arrives first.
 
     An order number comes only once, so an invoice is settled as soon as its order is known. Only those
-    that arrive before their order are kept waiting. Read the outcome with `invoiced_orders`.
+    that arrive before their order are kept, until it comes. Read the outcome with `invoiced_orders`.
     """
     orders = orders.select(*ARRIVED_ORDERS.columns).dropna()
     invoices = docs.where(F.col("doc_type") == INVOICE).select(*EARLY_INVOICES.columns).dropna()
     deadline = F.col("order_ts") + F.make_dt_interval(F.lit(within_days))
 
+    def place(transaction: Transaction, arrived: DataFrame) -> DataFrame:
+        """The batch's invoices, with the time of their order if it is known."""
+        new_invoices = Touched(arrived.select(invoices.columns).dropna(), "order_no")
+        known = new_invoices.among(transaction.read(ARRIVED_ORDERS)).union(arrived.select(orders.columns).dropna())
+        return materialize(skew_join(new_invoices.rows, known, "order_no", "left"))
+
+    def release(transaction: Transaction, arrived: DataFrame) -> Written:
+        """The invoices that have been waiting for the batch's orders."""
+        new_orders = Touched(arrived.select(orders.columns).dropna(), "order_no")
+        waiting = new_orders.among(transaction.read(EARLY_INVOICES))
+        return materialize_counted(skew_join(waiting, new_orders.rows, "order_no"))
+
     def match(transaction: Transaction, batch: DataFrame) -> None:
-        arrived = Touched(batch, "order_no")
-        new_orders = arrived.rows.select(orders.columns).dropna()
-        new_invoices = arrived.rows.select(invoices.columns).dropna()
-        known_orders = new_orders.union(arrived.among(transaction.read(ARRIVED_ORDERS)))
-        placed = skew_join(new_invoices, known_orders, "order_no", "left")
-        awaited = skew_join(arrived.among(transaction.read(EARLY_INVOICES)), new_orders, "order_no")
-        matches = placed.unionByName(awaited).where(F.col("doc_ts").between(F.col("order_ts"), deadline))
+        arrived = materialize(batch)
+        placed, awaited = in_parallel(
+            transaction.spark, lambda: place(transaction, arrived), lambda: release(transaction, arrived)
+        )
+        if awaited.size:
+            transaction.delete(EARLY_INVOICES, awaited.rows.select("order_no").distinct())
+        matches = placed.unionByName(awaited.rows).where(F.col("doc_ts").between(F.col("order_ts"), deadline))
         in_parallel(
             transaction.spark,
-            lambda: transaction.append(ARRIVED_ORDERS, new_orders),
+            lambda: transaction.append(ARRIVED_ORDERS, arrived.select(orders.columns).dropna()),
             lambda: transaction.append(EARLY_INVOICES, placed.where(F.isnull("order_ts"))),
             lambda: transaction.append(INVOICE_MATCHES, matches),
         )

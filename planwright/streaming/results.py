@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,14 @@ from pyspark.sql.types import DataType
 
 from planwright.operators.dedupe import last_per_key
 from planwright.operators.joins import rows_in
-from planwright.schemas import BIGINT, Table, Tables
+from planwright.schemas import BIGINT, TEXT, Table, Tables
 from planwright.sources.scratch import materialize_measured
 from planwright.sources.targets import Transaction
 
+MAX_RANGES = 32
+# Skipping fewer numbers than this would spare no file.
+MIN_GAP = 100_000
+
 
 class Touched:
     """A batch's rows, computed once, and a way to fetch the stored rows that share a column's value with them."""
@@ -26,10 +32,23 @@ class Touched:
         )
 
     def among(self, stored: DataFrame) -> DataFrame:
-        """The rows of `stored` with a touched value. The range test lets the scan skip files by their statistics."""
-        low, high = (F.lit(self._span[end]).cast(self._type) for end in ("low", "high"))
-        in_range = stored.where(F.col(self._column).between(low, high))
-        return rows_in(in_range, self.rows.select(self._column).distinct(), self._column)
+        """The rows of `stored` with a touched value. Range tests let the scan skip files by their statistics."""
+        tests = [F.col(self._column).between(*[F.lit(end).cast(self._type) for end in ends]) for ends in self._ranges]
+        return rows_in(stored.where(reduce(or_, tests)), self.rows.select(self._column).distinct(), self._column)
+
+    @cached_property
+    def _ranges(self) -> list[tuple]:
+        """Ranges that cover all values. Numbers are split at their widest gaps, so a stray one widens no range."""
+        low, high = self._span["low"], self._span["high"]
+        if self._type != BIGINT or low is None or int(high) - int(low) <= MIN_GAP:
+            return [(low, high)]
+        # Bands of about one per cent, of which 64-bit numbers have under ten thousand.
+        band = F.floor(F.signum(self._column) * F.log1p(F.abs(F.col(self._column).cast("double"))) * 100)
+        bands = self.rows.dropna(subset=self._column).groupBy(band)
+        spans = sorted(row[1:] for row in bands.agg(F.min(self._column), F.max(self._column)).collect())
+        by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+        cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(spans)]
+        return [(spans[first][0], spans[end - 1][1]) for first, end in zip(cuts, cuts[1:])]
 
 
 class KeyedResult:
@@ -39,13 +58,18 @@ class KeyedResult:
     """
 
     def __init__(self, name: str, columns: Mapping[str, DataType], key: Sequence[str], fold_every: int = 100):
-        self.table = Table(name, {**columns, "revision": BIGINT})
+        # Numbers and times arrive nearly in order, so ranges find their files. Codes need parts of their own.
+        split_by = key[0] if columns[key[0]] == TEXT else None
+        self.table = Table(name, {**columns, "revision": BIGINT}, split_by=split_by)
         self._columns, self._key, self._fold_every = list(columns), list(key), fold_every
 
-    def current(self, stored: Tables, touched: Touched | None = None) -> DataFrame:
-        """The result as it stands, or only the part of it that a batch touches."""
-        revisions = stored.read(self.table)
-        return self._latest(touched.among(revisions) if touched else revisions).select(self._columns)
+    def current(self, stored: Tables) -> DataFrame:
+        """The result as it stands."""
+        return self._latest(stored.read(self.table)).select(self._columns)
+
+    def touched_by(self, transaction: Transaction, batch: Touched) -> DataFrame:
+        """The part of the result that a batch touches."""
+        return self._latest(batch.among(transaction.read(self.table, near=batch.rows))).select(self._columns)
 
     def exists(self, transaction: Transaction) -> bool:
         return self._revision(transaction) > 0
@@ -67,7 +91,7 @@ class KeyedResult:
             return parts.groupBy(self._key).agg(*[value.alias(name) for name, value in merge.items()])
 
         touched = Touched(merged(rows), self._key[0])
-        self.upsert(transaction, merged(touched.rows.unionByName(self.current(transaction, touched))))
+        self.upsert(transaction, merged(touched.rows.unionByName(self.touched_by(transaction, touched))))
 
     def _revision(self, transaction: Transaction) -> int:
         return transaction.mark(f"{self.table.name}_revision") or 0

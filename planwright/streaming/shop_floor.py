@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from planwright.functions.dates import hour_start
 from planwright.functions.numbers import total
 from planwright.functions.text import text_or_empty
-from planwright.operators.joins import rows_in, skew_join
+from planwright.operators.joins import skew_join
 from planwright.operators.merge import RETAINED, UNCHANGED, compare_rows
 from planwright.plans.shop_floor import REPORT_ORDER, is_dated_report, is_state_report, latest_with
 from planwright.rules import DONE, WAITING
 from planwright.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIMESTAMP, WORK_HISTORY, WORK_ITEMS, Table, Tables
 from planwright.session import in_parallel
+from planwright.sources.scratch import materialize
 from planwright.sources.targets import Targets, Transaction
 from planwright.streaming.results import KeyedResult, Touched
 from planwright.streaming.runner import TEN_MINUTES, BatchStep, start_stream
@@ -80,9 +81,8 @@ def stream_report_ingest(
 
     def land(transaction: Transaction, fresh: DataFrame) -> None:
         disposition = F.when(F.isnull("category"), "unknown_item").when(F.isnull("event_ts"), "no_time")
-        judged = _with_category(fresh, planning).withColumns(
-            {"event_day": F.to_date("event_ts"), "disposition": disposition}
-        )
+        verdicts = {"event_day": F.to_date("event_ts"), "disposition": disposition}
+        judged = materialize(_with_category(fresh, planning).withColumns(verdicts))
         in_parallel(
             transaction.spark,
             lambda: transaction.append(ACCEPTED_REPORTS, judged.where(F.isnull("disposition"))),
@@ -162,7 +162,7 @@ def stream_stalls(
         arrived = Touched(periods(batch.withColumns({"period": period, "first_ts": F.col("event_ts")})), "work_item_id")
         timelines = periods(arrived.rows.unionByName(arrived.among(transaction.read(ACTIVE_PERIODS))))
         found = _silences(timelines, silent_days)
-        standing = STALLS.current(transaction, arrived).where(~F.col("withdrawn"))
+        standing = STALLS.touched_by(transaction, arrived).where(~F.col("withdrawn"))
         changes = compare_rows(standing, found, ["history_id"], found.columns[1:]).where(F.col("action") != UNCHANGED)
         in_parallel(
             transaction.spark,
@@ -211,10 +211,10 @@ def _once_per_report(name: str, apply_fresh: BatchStep) -> BatchStep:
 
 
 def _with_category(reports: DataFrame, planning: Tables) -> DataFrame:
-    """Add the item's `category`, which is null only if the item is unknown. Only the reported items are shuffled."""
+    """Add the item's `category`, which is null only if the item is unknown. Only the reported items are read."""
     items = planning.read(WORK_ITEMS).select("id", text_or_empty("category")).toDF("work_item_id", "category")
-    reported = rows_in(items, reports.select("work_item_id").distinct(), "work_item_id")
-    return skew_join(reports, reported, "work_item_id", "left")
+    reported = Touched(reports, "work_item_id")
+    return skew_join(reported.rows, reported.among(items), "work_item_id", "left")
 
 
 def _latest_state_report() -> dict[str, Column]:

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from planwright.functions.text import code
-from planwright.jobs.recipe_sync import REJECTED_RECIPES, counted_comparison, dedupe_stored_recipes, log_changes
+from planwright.jobs.recipe_sync import (
+    REJECTED_RECIPES,
+    counted_comparison,
+    dedupe_stored_recipes,
+    log_changes,
+    store_changes,
+)
 from planwright.jobs.work_sync import highest_stored_id, insert_work_items, seed_work_status
 from planwright.operators.joins import rows_in
-from planwright.operators.merge import is_change
-from planwright.plans.recipes import RECIPE_KEY, extract_recipes, merged_recipes, newest_recipes
+from planwright.plans.recipes import RECIPE_KEY, extract_recipes, newest_recipes
 from planwright.plans.work_load import seeded_status
 from planwright.rules import STANDARD, Rules
 from planwright.schemas import (
@@ -32,7 +37,6 @@ from planwright.schemas import (
 )
 from planwright.session import in_parallel
 from planwright.sources.parquet import Overlay
-from planwright.sources.scratch import materialize
 from planwright.sources.targets import Targets, Transaction
 from planwright.streaming.results import KeyedResult, Touched
 from planwright.streaming.runner import TEN_MINUTES, start_stream
@@ -73,15 +77,11 @@ def stream_work_items(
 
 def _narrowed_to(lines: Touched, erp: Tables) -> Tables:
     """The ERP as far as it concerns some order lines, so that its large tables are filtered rather than shuffled."""
-    orders, docs = in_parallel(
-        lines.rows.sparkSession,
-        lambda: materialize(lines.among(erp.read(SALES_ORDERS))),
-        lambda: Touched(lines.among(erp.read(BILLING_DOCS)), "doc_no"),
-    )
+    docs = Touched(lines.among(erp.read(BILLING_DOCS)), "doc_no")
     routings = erp.read(ROUTINGS).withColumn("product_code", code("product_code"))
     concerned = {
         ORDER_LINES: lines.rows,
-        SALES_ORDERS: orders,
+        SALES_ORDERS: lines.among(erp.read(SALES_ORDERS)),
         BILLING_DOCS: docs.rows,
         BILLING_LINES: docs.among(erp.read(BILLING_LINES)),
         ROUTINGS: rows_in(routings, lines.rows.select(code("product_code")).distinct(), "product_code"),
@@ -99,25 +99,24 @@ def stream_recipes(
 ) -> StreamingQuery:
     """Upsert recipes from arriving bill-of-materials entries. A late entry never overwrites a newer one.
 
-    Stored duplicates are removed once, at the start. A batch is compared only with the recipes of its
-    own products, and one that updates none of them only appends.
+    Stored duplicates are removed once, at the start. A batch reads and rewrites only the parts that hold
+    its own products, and one that updates none of their recipes only appends.
     """
 
     def upsert(transaction: Transaction, batch: DataFrame) -> None:
         extracted = Touched(extract_recipes(batch, erp.read(CATALOG_ENTRIES), rules), "product_code")
-        seen = RECIPE_SOURCES.current(transaction, extracted).withColumnRenamed("src_seq", "seen_seq")
+        seen = RECIPE_SOURCES.touched_by(transaction, extracted).withColumnRenamed("src_seq", "seen_seq")
         newer = (
             newest_recipes(extracted.rows)
             .join(seen, RECIPE_KEY, "left")
             .where(F.isnull("seen_seq") | (F.col("src_seq") > F.col("seen_seq")))
         )
-        stored = transaction.read(RECIPES)
+        stored = transaction.read(RECIPES, near=extracted.rows)
         compared, counts = counted_comparison(extracted.among(stored), newer)
-        changes = merged_recipes(compared.where(is_change()), stored.columns)
         sources = compared.where(F.isnotnull("new")).select(*RECIPE_KEY, "new.src_seq")
         in_parallel(
             transaction.spark,
-            lambda: transaction.merge(RECIPES, changes, only_new_keys=not counts["updated"]),
+            lambda: store_changes(transaction, compared, stored.columns, counts["updated"]),
             lambda: log_changes(transaction, compared),
             lambda: RECIPE_SOURCES.upsert(transaction, sources),
             lambda: transaction.append(REJECTED_RECIPES, extracted.rows.where(F.isnotnull("reject_reason"))),

@@ -62,6 +62,7 @@ MOMENTS = [
     datetime(2025, 6, 2),
     datetime(2025, 8, 29),
 ]
+COMING = [datetime(2025, 8, 31, 22), datetime(2025, 9, 1), datetime(2025, 9, 2, 23), datetime(2025, 9, 7, 0, 30)]
 GAPS = [
     timedelta(),
     timedelta(),
@@ -75,7 +76,7 @@ GAPS = [
 
 
 def awkward_rows(seed: int) -> dict[str, list[dict]]:
-    """Rows for all twelve tables, which keep only the tables' promises of filled and unique columns."""
+    """Rows for all tables, which keep only the tables' promises of filled and unique columns."""
     chance = random.Random(seed)
 
     def pick(pool):
@@ -203,4 +204,26 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             user_name=of(["ana", "luis"]),
         ),
         "work_history": [*reports, *chance.choices(reports, k=50)],
+        "routing_sequence": rows(
+            range(700), product_code=code_of(PRODUCTS), process_code=code_of(PROCESSES), step_no=of([10, 20, 30, -1])
+        ),
+        "work_shifts": rows(
+            range(60),
+            shift_id=None,
+            category=of(CATEGORIES),
+            start_ts=of(COMING),
+            work_minutes=of([1, 1, 2, 0, -5, 2147483647]),
+        ),
+        "stock_lots": rows(
+            range(60), lot_id=None, item_code=code_of([*SHEETS * 2, *PRODUCTS, "NEW"]), on_hand_qty=of(QUANTITIES[:-2])
+        ),
+        "purchase_lines": rows(
+            range(120),
+            purchase_seq=None,
+            item_code=code_of([*SHEETS * 4, *PRODUCTS, "NEW"]),
+            status=of([*"AAAACa", "A "]),
+            due_ts=of(COMING),
+            qty=of(QUANTITIES[:-2]),
+            received_qty=of(BILLED),
+        ),
     }

@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from planwright.queries import sql
-from planwright.schemas import ERP_TABLES, PLANNING_TABLES, Table
+from planwright.schemas import ERP_TABLES, PLANNING_TABLES, RESOURCE_TABLES, Table
 
-ALL_TABLES = (*ERP_TABLES, *PLANNING_TABLES)
+ALL_TABLES = (*ERP_TABLES, *RESOURCE_TABLES, *PLANNING_TABLES)
 
 
 def write_rows(path: Path, table: Table, rows: list[dict]) -> None:
@@ -60,7 +60,12 @@ def assert_same(actual: DataFrame | pyarrow.Table, expected: DataFrame | pyarrow
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         if got != wanted:
-            assert got == tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in wanted)
+            assert [got] == approximately(wanted)
+
+
+def approximately(*rows: tuple) -> list[tuple]:
+    """Rows to compare with, whose floating-point numbers may differ in their last digits."""
+    return [tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row) for row in rows]
 
 
 def run_sql(data_dir: str, statement: str) -> pyarrow.Table:
@@ -102,3 +107,12 @@ def executed_plan(result: DataFrame) -> str:
     """The plan that adaptive execution ended up running."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the scans of a query hand on, after skipping files by their statistics."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))

@@ -2,7 +2,9 @@
 
 import re
 
+from planwright.plans.backlog import pending_work
 from planwright.queries import backlog, quality
+from planwright.sources.parquet import ParquetTables
 from tests.support import executed_plan, settings
 
 
@@ -26,3 +28,8 @@ def test_no_table_is_broadcast_unless_spark_finds_it_small(spark, small_dir):
 def test_names_pass_through_python_once_and_in_batches(spark, small_dir):
     plan = executed_plan(quality.duplicate_customer_backlog(spark, small_dir))
     assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
+
+
+def test_pending_work_scans_its_lines_and_routings_once(spark, small_dir):
+    plan = pending_work(ParquetTables(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[line_seq", plan)) == len(re.findall(r"Relation \[product_code", plan)) == 1

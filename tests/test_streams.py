@@ -2,7 +2,10 @@
 
 import random
 from datetime import datetime
+from decimal import Decimal
 
+import pyarrow
+import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,13 +24,13 @@ from planwright.schemas import (
     WORK_HISTORY,
     WORK_ITEMS,
 )
-from planwright.sources.folders import FolderTargets
+from planwright.sources.folders import FolderTargets, Parts
 from planwright.sources.parquet import ParquetTables, stream_parquet
 from planwright.streaming import billing, shop_floor, syncs
 from planwright.streaming.replay import replay
-from planwright.streaming.results import KeyedResult
+from planwright.streaming.results import KeyedResult, Touched
 from planwright.streaming.runner import TO_THE_END
-from tests.support import assert_same, frame, records, rows_of, stated, write_rows
+from tests.support import assert_same, frame, records, rows_of, rows_scanned, stated, write_rows
 
 
 class DiesAfterACommit(FolderTargets):
@@ -112,6 +115,7 @@ def test_backlog(given, shuffled, run_with_a_crash, targets, awkward_dir):
 def test_invoice_matches(shuffled, run_with_a_crash, targets, awkward_dir):
     run_with_a_crash(billing.stream_invoice_matches, shuffled(SALES_ORDERS), shuffled(BILLING_DOCS))
     assert_same(billing.invoiced_orders(targets), stated(awkward_dir, "order_invoice_stream"))
+    assert targets.read(billing.EARLY_INVOICES).join(targets.read(billing.ARRIVED_ORDERS), "order_no").isEmpty()
 
 
 def test_report_ingest(given, shuffled, run_with_a_crash, targets, awkward_dir):
@@ -159,6 +163,54 @@ def test_a_replay_brings_every_row_in_several_batches(given, tmp_path):
     assert sorted(map(repr, sum(batches, []))) == sorted(map(repr, rows_of(given.read(WORK_HISTORY))))
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_replay_gives_the_declared_types_from_any_number_of_files(spark, tmp_path, files):
+    (tmp_path / "billing_lines.parquet").mkdir()
+    lines = pyarrow.table({"doc_no": [7], "product_code": ["P"], "billed_qty": [Decimal("2.5")]})
+    for number in range(files):
+        pyarrow.parquet.write_table(lines, tmp_path / "billing_lines.parquet" / f"{number}.parquet")
+    rows, stream = [], replay(ParquetTables(spark, str(tmp_path)), BILLING_LINES)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: rows.extend(rows_of(batch))).trigger(availableNow=True)
+    writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
+    assert (stream.dtypes, rows) == (BILLING_LINES.empty(spark).dtypes, [(7, "P", 2.5)] * files)
+
+
+def test_a_later_file_without_a_column_stops_the_stream(spark, targets, tmp_path):
+    write_rows(tmp_path / "reports" / "whole.parquet", WORK_HISTORY, records("history_id", (1,)))
+    reports = stream_parquet(spark, str(tmp_path / "reports"), WORK_HISTORY)
+    whole = pyarrow.parquet.read_table(tmp_path / "reports" / "whole.parquet")
+    pyarrow.parquet.write_table(whole.drop_columns("event_ts"), tmp_path / "reports" / "untimed.parquet")
+    job = shop_floor.stream_hourly_output(reports, targets, targets, str(tmp_path / "checkpoint"), TO_THE_END)
+    with pytest.raises(StreamingQueryException, match="lacks the column event_ts"):
+        job.awaitTermination()
+
+
+def test_a_batch_with_a_stray_key_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
+    def scanned(files):
+        size, path = 20_000 * files, str(tmp_path / str(files))
+        spark.range(0, 10 * size, 10, files).toDF("order_no").write.parquet(path)
+        batch = Touched(frame(spark, "order_no bigint", [(0,), (10 * size - 10,)]), "order_no")
+        found = batch.among(spark.read.parquet(path))
+        assert rows_of(found) == rows_of(batch.rows)
+        return rows_scanned(found)
+
+    assert 0 < scanned(20) == scanned(2)
+
+
+def test_a_recipe_batch_rewrites_only_the_part_of_its_product(spark, tables, tmp_path):
+    given = tables(
+        catalog_entries=records("code kind description", ("M", "ITEM", "PLACA")),
+        recipes=records("product_code material_code", *[(f"P{number}", "M") for number in range(40)]),
+    )
+    targets = FolderTargets(spark, str(tmp_path / "targets"), Parts(ids_per_part=10, code_parts=4)).adopt(given)
+    write_rows(tmp_path / "bom" / "entry.parquet", BOM, records("src_seq product_code material_code", (1, "P7", "M")))
+    entries = stream_parquet(spark, str(tmp_path / "bom"), BOM)
+    syncs.stream_recipes(entries, given, targets, str(tmp_path / "checkpoint"), TO_THE_END).awaitTermination()
+    writes = [folder.rpartition("/")[0] for folder in targets.begin().folders(RECIPES)]
+    assert sorted(map(writes.count, set(writes))) == [1, 3]
+    assert rows_of(targets.read(RECIPES).groupBy("item_desc").count()) == [(None, 39), ("PLACA", 1)]
+
+
 def test_folding_drops_superseded_revisions_and_keeps_the_result(spark, targets):
     columns = "key bigint, value bigint"
     result = KeyedResult("totals", {"key": BIGINT, "value": BIGINT}, ["key"], fold_every=3)

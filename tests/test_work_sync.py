@@ -6,18 +6,29 @@ from pathlib import Path
 
 import pytest
 
-from planwright.jobs.cycle import LOAD_ITEMS, PURGE, SEED_STATUS, SYNC_RECIPES, run_cycle
+from planwright.jobs.cycle import LOAD_ITEMS, PURGE, SEED_STATUS, SYNC_RECIPES, run_cycle, run_due_jobs
 from planwright.jobs.retention_purge import ARCHIVES, PurgeReport, purge_expired
-from planwright.jobs.shop_floor import edit_status
+from planwright.jobs.shop_floor import UNMATCHED_EDITS, submit_edits, take_in_edits
 from planwright.jobs.work_sync import REJECTED_WORK, LoadReport, refresh_work_items, seed_work_status, sync_work
+from planwright.plans import work_load
 from planwright.queries.cycles import concurrent_job_runs
 from planwright.queries.defaults import trial_targets
+from planwright.queries.work import work_sync_first_load
 from planwright.rules import PACKING_CATEGORY, PACKING_KEYWORD, STANDARD
-from planwright.schemas import PLANNING_TABLES, ROUTINGS, WORK_HISTORY, WORK_ITEMS, WORK_STATUS
+from planwright.schemas import (
+    ORDER_LINES,
+    PLANNING_TABLES,
+    ROUTINGS,
+    SALES_ORDERS,
+    WORK_HISTORY,
+    WORK_ITEMS,
+    WORK_STATUS,
+)
 from planwright.sources.catalog import CatalogTargets
-from planwright.sources.folders import FolderTargets, FolderTransaction
+from planwright.sources.folders import FolderTargets, FolderTransaction, Parts
 from planwright.sources.parquet import Overlay, ParquetTables
-from tests.support import frame, records, rows_of, stated
+from planwright.sources.targets import WriteConflict
+from tests.support import frame, records, rows_of, stated, write_rows
 
 RUN_DATE = date(2024, 8, 31)
 LINE = "line_seq order_no product_code qty unit_price"
@@ -51,7 +62,17 @@ def test_the_first_valid_step_takes_the_key_and_only_earlier_ones_are_quarantine
         catalog_entries=records("code kind description", ("R", "PROCESS", "Embalar")),
     )
     report, _ = sync_work(erp, targets, STANDARD.with_category(PACKING_KEYWORD, PACKING_CATEGORY))
-    assert report == LoadReport(processed=5, inserted=1, excluded=2, duplicates=1, rejected=1)
+    assert report == LoadReport(
+        processed=5,
+        distinct_orders=1,
+        stored_keys=0,
+        inserted=1,
+        skipped=4,
+        excluded=2,
+        duplicates=1,
+        rejected=1,
+        inserted_pct=20.0,
+    )
     assert rows_of(targets.read(WORK_ITEMS), "product_code") == [("B",)]
     assert rows_of(targets.read(REJECTED_WORK), "line_seq", "unit_price", "reject_reason") == [(4, 1e9, "unit_price")]
 
@@ -60,8 +81,8 @@ def test_the_report_agrees_with_the_outcomes_and_a_second_run_changes_nothing(sp
     erp = ParquetTables(spark, awkward_dir)
     first, _ = sync_work(erp, targets.adopt(erp))
     [summary] = stated(awkward_dir, "work_load_summary").to_pylist()
-    for count in ("processed", "inserted", "skipped", "excluded", "duplicates", "rejected"):
-        assert getattr(first, count) == summary[count]
+    for figure, value in summary.items():
+        assert getattr(first, figure) == float(value)
 
     before = targets.begin()
     second, seeded = sync_work(erp, targets)
@@ -70,6 +91,24 @@ def test_the_report_agrees_with_the_outcomes_and_a_second_run_changes_nothing(sp
         assert targets.begin().folders(table) == before.folders(table)
 
 
+def test_an_order_that_closes_in_mid_run_leaves_no_gap_in_the_ids(tables, targets, monkeypatch):
+    erp = tables(
+        sales_orders=records("order_no status", (20000, "A"), (20001, "A")),
+        order_lines=records(LINE, (1, 20000, "P", 1, 1), (2, 20001, "P", 1, 1)),
+    )
+    numbered_winners = work_load.numbered_winners
+
+    def close_first(*arguments):
+        write_rows(Path(erp.path(SALES_ORDERS)), SALES_ORDERS, records("order_no status", (20000, "C"), (20001, "A")))
+        write_rows(Path(erp.path(ORDER_LINES)), ORDER_LINES, records(LINE, (2, 20001, "P", 1, 1)))
+        return numbered_winners(*arguments)
+
+    monkeypatch.setattr(work_load, "numbered_winners", close_first)
+    report, _ = sync_work(erp, targets)
+    assert (report.inserted, report.duplicates) == (2, 0)
+    assert rows_of(targets.read(WORK_ITEMS), "id", "order_no") == [(1, 20000), (2, 20001)]
+
+
 def test_a_second_load_keeps_the_named_tables_and_adds_nothing(spark, tables, tmp_path):
     erp = tables(
         sales_orders=records("order_no status", (20000, "A")), order_lines=records(LINE, (1, 20000, "P", 3, 1))
@@ -80,6 +119,12 @@ def test_a_second_load_keeps_the_named_tables_and_adds_nothing(spark, tables, tm
         assert rows_of(spark.table("first_load.work_status"), "id", "to_produce_qty") == [(1, 3)]
 
 
+def test_a_trial_load_leaves_no_database_in_the_catalog(spark, empty_dir):
+    before = rows_of(spark.sql("SHOW DATABASES"))
+    assert work_sync_first_load(spark, empty_dir).count() == 0
+    assert rows_of(spark.sql("SHOW DATABASES")) == before
+
+
 def test_seeding_resets_both_quantities_and_keeps_the_shop_floors_columns(tables, targets):
     given = tables(
         work_items=records("id order_no ordered_qty", *[(item, 1, 10) for item in range(1, 5)]),
@@ -135,33 +180,89 @@ def test_every_row_is_either_kept_or_archived_however_often_the_purge_runs(aged,
 
 
 def test_a_purge_that_fails_on_one_table_changes_none(aged, targets, monkeypatch):
-    replace = FolderTransaction.replace
+    delete = FolderTransaction.delete
 
     def fail_on_history(transaction, table, rows):
         if table is WORK_HISTORY:
             raise OSError("disk full")
-        return replace(transaction, table, rows)
+        return delete(transaction, table, rows)
 
-    monkeypatch.setattr(FolderTransaction, "replace", fail_on_history)
+    monkeypatch.setattr(FolderTransaction, "delete", fail_on_history)
     with pytest.raises(OSError):
         purge_expired(targets.adopt(aged), RUN_DATE)
     assert contents(targets) == contents(aged)
 
 
-def test_an_item_reopened_during_the_purge_is_kept(spark, aged, targets, monkeypatch):
+def test_a_purge_does_not_commit_over_a_job_that_ran_out_of_turn(spark, aged, targets, monkeypatch):
     commit = FolderTransaction.commit
+    reopened = WORK_STATUS.conform(frame(spark, "id bigint, state string", [(1, "EN PROCESO")]))
 
     def reopen_first(transaction):
         monkeypatch.setattr(FolderTransaction, "commit", commit)
-        edit_status(targets, frame(spark, "id bigint, state string", [(1, "EN PROCESO")]))
+        targets.transact(lambda other: other.merge(WORK_STATUS, reopened))
         commit(transaction)
 
     targets.adopt(aged)
     monkeypatch.setattr(FolderTransaction, "commit", reopen_first)
+    with pytest.raises(WriteConflict):
+        purge_expired(targets, RUN_DATE)
     assert purge_expired(targets, RUN_DATE) == PurgeReport(work_items=1, work_status=0, work_history=1)
     assert (1, "EN PROCESO") in rows_of(targets.read(WORK_STATUS), "id", "state")
 
 
+def test_the_purge_commits_under_steady_edits_and_every_edit_survives(spark, aged, targets, tmp_path, monkeypatch):
+    inbox, commit = str(tmp_path / "inbox"), FolderTransaction.commit
+
+    def edit_first(transaction):
+        submit_edits(inbox, frame(spark, "id bigint, notes string", [(1, "too late"), (5, "first"), (6, "only")]))
+        submit_edits(inbox, frame(spark, "id bigint, notes string, state string", [(5, "second", None)]))
+        commit(transaction)
+
+    targets.adopt(aged)
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTransaction, "commit", edit_first)
+        assert purge_expired(targets, RUN_DATE).work_items == 2
+    for _ in range(2):
+        take_in_edits(inbox, targets)
+    noted = targets.read(WORK_STATUS).dropna(subset="notes")
+    assert rows_of(noted, "id", "state", "notes") == [(5, None, "second"), (6, None, "only")]
+    assert rows_of(targets.read(UNMATCHED_EDITS), "id", "notes") == [(1, "too late")]
+
+
+def test_a_reopened_item_is_kept_and_the_purge_runs_once_a_day(spark, aged, targets, tmp_path):
+    submit_edits(str(tmp_path / "inbox"), frame(spark, "id bigint, state string", [(1, "EN PROCESO")]))
+    targets.adopt(aged)
+    first, second = (run_due_jobs(aged, targets, RUN_DATE, inbox=str(tmp_path / "inbox")) for _ in range(2))
+    assert first.require_success().reports[PURGE] == PurgeReport()
+    assert list(second.require_success().reports) == [LOAD_ITEMS, SEED_STATUS, SYNC_RECIPES]
+
+
+def test_seeding_and_purging_rewrite_only_the_part_that_changes(spark, tables, tmp_path):
+    given = tables(
+        work_items=records(
+            "id order_no ordered_qty due_date", (1, 1, 5, None), (11, 1, 5, "2020-01-01"), (21, 1, 5, None)
+        ),
+        work_status=records(
+            "id state produced_qty to_produce_qty", (1, None, 1, None), (11, "LISTO", 5, 5), (21, None, 0, 5)
+        ),
+        work_history=records("history_id work_item_id", (1, 1), (2, 11), (3, 12), (4, 21)),
+    )
+    targets = FolderTargets(spark, str(tmp_path), Parts(ids_per_part=10, code_parts=1)).adopt(given)
+    for table in ARCHIVES:
+        targets.compact(table)
+
+    def parts_replaced_by(job):
+        before = targets.begin()
+        job()
+        gone = [set(before.folders(table)) - set(targets.begin().folders(table)) for table in ARCHIVES]
+        return [[folder.rpartition("=")[2] for folder in folders] for folders in gone]
+
+    assert parts_replaced_by(lambda: seed_work_status(targets)) == [[], ["0"], []]
+    assert parts_replaced_by(lambda: purge_expired(targets, RUN_DATE)) == [["1"], ["1"], ["1"]]
+    assert rows_of(targets.read(WORK_STATUS), "id", "produced_qty") == [(1, 0), (21, 0)]
+    assert rows_of(targets.read(WORK_HISTORY), "history_id") == [(1,), (3,), (4,)]
+
+
 def test_the_id_of_a_purged_item_is_never_issued_again(tables, targets):
     given = tables(
         sales_orders=records("order_no status due_ts", (20000, "A", datetime(2020, 1, 1))),
