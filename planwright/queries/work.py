@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright.jobs.work_sync import REJECTED_WORK, load_work_items, refresh_work_items, seed_work_status, sync_work
-from planwright.plans import demand, work_load
+from planwright.plans import capacity, demand, work_load
 from planwright.plans.backlog import DESCRIPTIONS, QUANTITIES, pending_work
 from planwright.queries.defaults import RUN_DATE, trial_targets
 from planwright.rules import PACKING_CATEGORY, PACKING_KEYWORD, STANDARD, Rules
-from planwright.schemas import WORK_HISTORY, WORK_ITEMS, WORK_STATUS, Tables
+from planwright.schemas import ROUTING_SEQUENCE, WORK_HISTORY, WORK_ITEMS, WORK_SHIFTS, WORK_STATUS, Tables
 from planwright.sources.catalog import CatalogTargets
 from planwright.sources.parquet import ParquetTables
 from planwright.sources.scratch import materialize, scratch_path
@@ -28,10 +28,14 @@ def work_sync(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> Da
 
 
 def work_sync_first_load(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
-    """Load the whole backlog into a new, empty catalog database, and return its two tables joined."""
+    """Load the whole backlog into a new, empty catalog database, return its two tables joined, and drop it."""
     targets = CatalogTargets(spark, scratch_path(spark, "targets"), f"planning_{uuid.uuid4().hex}")
-    sync_work(ParquetTables(spark, data_dir), targets, rules)
-    return spark.table(targets.table_name(WORK_ITEMS)).join(spark.table(targets.table_name(WORK_STATUS)), "id", "left")
+    try:
+        sync_work(ParquetTables(spark, data_dir), targets, rules)
+        items, status = (spark.table(targets.table_name(table)) for table in (WORK_ITEMS, WORK_STATUS))
+        return materialize(items.join(status, "id", "left"))
+    finally:
+        spark.sql(f"DROP DATABASE {targets.database} CASCADE")
 
 
 def work_row_validation(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
@@ -104,6 +108,15 @@ def order_completion_forecast(
     return demand.completion_forecast(_as_if_synced(given, rules), given.read(WORK_HISTORY), run_date)
 
 
+def finite_capacity_schedule(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, rules: Rules = STANDARD
+) -> DataFrame:
+    """When each queued item starts and finishes from tomorrow on, given the roster and the order of its steps."""
+    given = ParquetTables(spark, data_dir)
+    sequence, shifts = given.read(ROUTING_SEQUENCE), given.read(WORK_SHIFTS)
+    return capacity.finite_schedule(_as_if_synced(given, rules), sequence, shifts, run_date + timedelta(days=1))
+
+
 def _as_if_synced(given: Tables, rules: Rules) -> DataFrame:
     """The items with their status as a sync would leave them, without writing either table."""
     status = given.read(WORK_STATUS)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from planwright.queries import backlog, bom, quality, shop_floor, work
-from tests.support import records, rows_of
+from tests.support import approximately, records, rows_of
 
 LINE = "line_seq order_no product_code qty"
 ENTRY = "src_seq product_code material_code material_qty"
@@ -17,12 +17,9 @@ def august(day, hour=0):
     return datetime(2025, 8, day, hour)
 
 
-def approximately(*rows):
-    return [pytest.approx(row) for row in rows]
-
-
 def test_every_process_is_reviewed_and_no_time_is_negative(spark, tables):
-    timed = [("two", 10, 15), ("two", 30, 35), ("one", 5, 9), ("down", 10, 30), ("down", 20, 10), ("up", 1, 1), ("up", 2, 7)]
+    timed = [("two", 10, 15), ("two", 30, 35), ("one", 5, 9)]
+    timed += [("down", 10, 30), ("down", 20, 10), ("up", 1, 1), ("up", 2, 7)]
     given = tables(
         catalog_entries=records("code kind", *[(name, "PROCESS") for name in ("two", "one", "down", "up", "none")]),
         work_items=records("id process_code", *[(item, row[0]) for item, row in enumerate(timed)]),
@@ -33,13 +30,19 @@ def test_every_process_is_reviewed_and_no_time_is_negative(spark, tables):
     )
     review = quality.standard_time_review(spark, given.folder)
     assert rows_of(review, "process_code", "item_count", "setup_minutes", "measured_seconds") == approximately(
-        ("down", 2, 20, 0), ("none", 0, None, None), ("one", 1, None, None), ("two", 2, 5, 60), ("up", 2, 0, 180)
+        ("down", 2, 20.0, 0),
+        ("none", 0, None, None),
+        ("one", 1, None, None),
+        ("two", 2, 5.0, 60.0),
+        ("up", 2, 0, 180.0),
     )
 
 
 def test_an_order_with_an_unknown_due_date_is_not_late(spark, tables):
     given = tables(
-        work_items=records("id order_no category due_date run_time", (1, 1, "X", "1970-01-01", 1), (2, 2, "X", "2025-09-02", 1)),
+        work_items=records(
+            "id order_no category due_date run_time", (1, 1, "X", "1970-01-01", 1), (2, 2, "X", "2025-09-02", 1)
+        ),
         work_status=records("id produced_qty to_produce_qty", (1, 0, 20), (2, 0, 30)),
         work_history=records(REPORT, (1, 1, august(1), "EN PROCESO", 900)),
     )
@@ -51,7 +54,9 @@ def test_an_order_with_an_unknown_due_date_is_not_late(spark, tables):
 
 def test_finished_work_counts_even_if_it_has_no_pace(spark, tables):
     given = tables(
-        work_items=records("id category run_time", (1, "X", 360), (2, "X", None), (3, "X", 360), (4, "X", 360), (5, "X", 1)),
+        work_items=records(
+            "id category run_time", (1, "X", 360), (2, "X", None), (3, "X", 360), (4, "X", 360), (5, "X", 1)
+        ),
         work_status=records(
             "id state user_name produced_qty total_time",
             (1, "LISTO", "ana", 10, Decimal(30)),
@@ -71,7 +76,9 @@ def boxes(tables):
     """A box takes two lids and a sheet, and a lid half a sheet. Sheets are also sold as they are."""
     return tables(
         sales_orders=records("order_no status due_ts", (20000, "A", august(6)), (20001, "A", august(13))),
-        order_lines=records(LINE, (1, 20000, "box", 10), (2, 20000, "lid", 2), (3, 20000, "sheet", 4), (4, 20001, "sheet", 7)),
+        order_lines=records(
+            LINE, (1, 20000, "box", 10), (2, 20000, "lid", 2), (3, 20000, "sheet", 4), (4, 20001, "sheet", 7)
+        ),
         bom=records(ENTRY, (1, "box", "lid", 2), (2, "box", "sheet", 1), (3, "lid", "sheet", 0.5)),
     ).folder
 
@@ -98,7 +105,9 @@ def test_a_credit_note_brings_an_order_back_into_a_later_month(spark, tables):
     given = tables(
         sales_orders=records("order_no status order_ts", (1, "C", datetime(2025, 6, 30, 23))),
         order_lines=records(LINE, (1, 1, "P", 10)),
-        billing_docs=records("doc_no doc_type order_no doc_ts", (1, "F", 1, datetime(2025, 7, 1)), (2, "N", 1, august(5))),
+        billing_docs=records(
+            "doc_no doc_type order_no doc_ts", (1, "F", 1, datetime(2025, 7, 1)), (2, "N", 1, august(5))
+        ),
         billing_lines=records("doc_no product_code billed_qty", (1, "P", 10), (2, "P", -3)),
     )
     assert rows_of(backlog.month_end_backlog(spark, given.folder, first_day=date(2025, 5, 1))) == [
@@ -135,7 +144,10 @@ def test_work_is_in_progress_from_its_start_to_its_finish_and_again_when_reopene
 
 
 def test_rework_counts_a_repeated_report_once(spark, reported):
-    assert rows_of(shop_floor.rework_rates(spark, reported)) == [("cut", "2025-08", 1, 1, 1, 2), ("glue", "2025-08", 1, 0, 0, 0)]
+    assert rows_of(shop_floor.rework_rates(spark, reported)) == [
+        ("cut", "2025-08", 1, 1, 1, 2),
+        ("glue", "2025-08", 1, 0, 0, 0),
+    ]
 
 
 def test_a_hand_off_waits_from_the_first_finish_to_the_next_start(spark, reported):
