@@ -35,6 +35,7 @@ from planwright.operators.joins import rows_in, skew_join
 POSTINGS_PER_TILE = 2048
 POSTINGS_PER_TASK = 10_000
 SIGNATURES_PER_BLOCK = 4096
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def near_duplicates(
@@ -51,29 +52,27 @@ def near_duplicates(
     min_collisions = collisions_needed(coordinates, threshold, miss_chance)
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     schema = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
-    signed = Stored(map_chunks(texts, partial(_sign, width, coordinates), schema)).rows
-    members = Stored(_with_representatives(signed.where(F.isnotnull("doc_id")))).rows
+    signed = Stored(map_chunks(texts, partial(_sign, width, coordinates), schema))
+    members = Stored(_with_representatives(signed.rows)).rows
 
     chosen = members.where((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
-    signatures = rows_in(signed, chosen, ["doc_id", "text_hash"]).drop("digest").distinct()
+    signatures = signed.rows.join(chosen, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
     suspects = _with_prefixes(signatures, coordinates, coordinates - min_collisions + 1)
-    suspect_texts = rows_in(texts, suspects, ["doc_id", "text_hash"])
-    sets = map_chunks(suspect_texts, partial(_full_sets, width), "doc_id long, n_shingles long, shingles binary")
-    links = _inverted_join(suspects, Stored(sets, shingles="n_shingles"), exact, min_collisions)
+    signed.drop()
+
+    schema = "doc_id long, n_shingles long, shingles binary"
+    full_sets = map_chunks(rows_in(texts, suspects, _TEXT_KEY), partial(_full_sets, width), schema)
+    sets = Stored(full_sets, shingles="n_shingles")
+    labels = component_labels(_inverted_join(suspects, sets, exact, min_collisions))
+    sets.drop()
 
-    components = least_connected(component_labels(links), "node")
-    unnamed = signed.where(F.isnull("doc_id")).select("doc_id", "text_hash", "n_shingles")
     component = F.coalesce("least", "node")
-    return (
-        skew_join(members, components, "node", "left")
-        .unionByName(unnamed, allowMissingColumns=True)
-        .select(
-            "doc_id",
-            "n_shingles",
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("doc_id")).alias("kept"),
-            "text_hash",
-        )
+    return skew_join(members, least_connected(labels, "node"), "node", "left").select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_hash",
     )
 
 
@@ -81,10 +80,10 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of `docs` for each class that `near_duplicates` found, and all rows without an id."""
     text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
     rows = docs.select(F.col("doc_id").cast("bigint"), text_hash, F.struct("*").alias("row"))
-    key = ["doc_id", "text_hash"]
-    first_copy = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.to_json("row"))))
+    first_copy = F.row_number().over(Window.partitionBy(_TEXT_KEY).orderBy(F.xxhash64(F.to_json("row"))))
     once = rows.where(F.isnotnull("doc_id")).withColumn("copy", first_copy).where(F.col("copy") == 1)
-    return once.join(classes.where("kept"), key, "left_semi").select("row.*").union(docs.where(F.isnull("doc_id")))
+    kept = once.join(classes.where("kept"), _TEXT_KEY, "left_semi")
+    return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
 def collisions_needed(coordinates: int, similarity: float, miss_chance: float) -> int:
@@ -99,10 +98,11 @@ def collisions_needed(coordinates: int, similarity: float, miss_chance: float) -
 def _sign(width: int, coordinates: int, chunk: pa.RecordBatch) -> Columns:
     sets = shingle_sets(chunk["text"], width)
     sizes = np.array([len(shingles) for shingles in sets])
-    values, starts = (np.concatenate(sets) >> 32).astype(np.uint32), starts_of(sizes)[sizes > 0]
-    # The values are hashes already, so an odd multiplier makes a good permutation of them.
-    multipliers = np.random.default_rng(0).integers(1 << 32, size=coordinates, dtype=np.uint32) | 1
-    signatures = np.zeros((len(sets), coordinates), np.uint32)
+    values, starts = np.concatenate(sets), starts_of(sizes)[sizes > 0]
+    # The values are hashes already, so an odd multiplier makes a good permutation of them. They keep all
+    # 64 bits, or unrelated documents would share most posting lists in a corpus of billions of shingles.
+    multipliers = np.random.default_rng(0).integers(1 << 64, size=coordinates, dtype=np.uint64) | 1
+    signatures = np.zeros((len(sets), coordinates), np.uint64)
     signatures[sizes > 0] = np.stack([np.minimum.reduceat(values * factor, starts) for factor in multipliers], axis=1)
     return {
         "doc_id": chunk["doc_id"],
@@ -120,11 +120,12 @@ def _full_sets(width: int, chunk: pa.RecordBatch) -> Columns:
 
 
 def _with_representatives(signed: DataFrame) -> DataFrame:
-    """One row per id, with the least id of an equal set as its `node`."""
+    """One row per id, with the least id of an equal set as its `node`. Rows without an id have no node."""
     text = F.max(F.struct("text_hash", "n_shingles", "digest")).alias("text")
-    documents = signed.groupBy("doc_id").agg(text).select("doc_id", "text.*")
+    documents = signed.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(text).select("doc_id", "text.*")
     least = documents.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("node"))
-    joined = skew_join(documents, least, "digest", "left")
+    unnamed = signed.where(F.isnull("doc_id"))
+    joined = skew_join(documents, least, "digest", "left").unionByName(unnamed, allowMissingColumns=True)
     return joined.select("doc_id", "text_hash", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
 
 
@@ -138,8 +139,8 @@ def _with_prefixes(signatures: DataFrame, coordinates: int, prefix_length: int)
             yield {**{name: [rows[name].to_numpy()] for name in carried}, "signatures": [joined], "size": [len(rows)]}
 
     def values_and_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        values = np.frombuffer(block["signatures"], np.uint32).reshape(-1, coordinates)
-        return values, combine(values.astype(np.uint64), np.arange(coordinates, dtype=np.uint64))
+        values = np.frombuffer(block["signatures"], np.uint64).reshape(-1, coordinates)
+        return values, combine(values, np.arange(coordinates, dtype=np.uint64))
 
     def tally(block: Block) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(values_and_keys(block)[1], return_counts=True)
@@ -150,7 +151,8 @@ def _with_prefixes(signatures: DataFrame, coordinates: int, prefix_length: int)
         rarity = frequencies * coordinates + np.arange(coordinates)
         posted = (rarity <= np.sort(rarity)[:, [prefix_length - 1]]) & (frequencies > 1)
         rows = np.flatnonzero(posted.any(axis=1))
-        lists = np.arange(coordinates) << 32 | values[rows]
+        # A list's number leaves its coordinate as the remainder.
+        lists = (keys[rows] >> 2).astype(np.int64) // coordinates * coordinates + np.arange(coordinates)
         return {
             **{name: np.array(block[name])[rows] for name in carried},
             "signature": to_binary(values[rows], np.full(len(rows), coordinates)),
@@ -173,21 +175,25 @@ def _inverted_join(suspects: DataFrame, sets: Stored, threshold: Fraction, min_c
     postings = suspects.select("doc_id", F.size("lists").alias("n_lists"), F.explode("lists").alias("list"))
     pivots = postings.groupBy("list").agg(F.max(F.struct("n_lists", "doc_id"))["doc_id"].alias("pivot"))
     postings = Stored(skew_join(postings, pivots, "list").select("list", "doc_id", "pivot")).rows
-    spokes = Stored(postings.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot").distinct())
-    paired = map_batches(spokes.rows, _as_pairs, "pairs binary")
-    links = Stored(confirm_links(paired, spokes.size, sets, threshold)).rows
+    spokes = postings.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot").distinct()
+    for end in ("doc_id", "pivot"):
+        spokes = skew_join(spokes, suspects.select("doc_id", "signature").toDF(end, f"signature_of_{end}"), end)
+    colliding = map_batches(spokes, partial(_colliding_spokes, min_collisions), "pairs binary")
+    links = Stored(confirm_links(colliding, sets, threshold)).rows
 
     tiles = Stored(_tiles(postings, component_labels(links)))
     task = F.pmod(F.xxhash64("list", "tile"), F.lit(tiles.size // POSTINGS_PER_TASK + 1))
     filled = skew_join(tiles.rows, suspects.drop("lists", "text_hash"), "doc_id").withColumn("task", task)
     merge = partial(_merge_lists, threshold, min_collisions)
-    candidates = Stored(map_groups(filled, ["task"], merge, "pairs binary"), size=F.length("pairs"))
-    return links.union(confirm_links(candidates.rows, candidates.totals["size"] // 16, sets, threshold))
+    return links.union(confirm_links(map_groups(filled, ["task"], merge, "pairs binary"), sets, threshold))
 
 
-def _as_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _colliding_spokes(min_collisions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    ends = ("doc_id", "pivot")
     for batch in batches:
-        yield {"pairs": [np.stack([column.to_numpy() for column in batch.columns], axis=1).tobytes()]}
+        ours, theirs = (from_binary(batch[f"signature_of_{end}"], np.uint64).reshape(len(batch), -1) for end in ends)
+        pairs = np.stack([batch[end].to_numpy() for end in ends], axis=1)
+        yield {"pairs": [pairs[(ours == theirs).sum(axis=1) >= min_collisions].tobytes()]}
 
 
 def _tiles(postings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -225,7 +231,7 @@ def _merge_lists(threshold: Fraction, min_collisions: int, postings: pa.Table) -
     lists, tiles, ids, sizes, probing = (
         postings[name].to_numpy() for name in ("list", "tile", "doc_id", "n_shingles", "probing")
     )
-    signatures = from_binary(postings["signature"], np.uint32).reshape(len(ids), -1)
+    signatures = from_binary(postings["signature"], np.uint64).reshape(len(ids), -1)
     posted = from_binary(postings["posted"], bool).reshape(len(ids), -1)
     members = np.flatnonzero(probing == 0)
     member_signatures, members_before = signatures[members], starts_of(1 - probing)
@@ -239,7 +245,8 @@ def _merge_lists(threshold: Fraction, min_collisions: int, postings: pa.Table) -
         others = members[earlier][matching]
         shared = collides[matching] & posted[others] & posted[outsider]
         smaller, larger = np.minimum(sizes[others], sizes[outsider]), np.maximum(sizes[others], sizes[outsider])
-        others = others[(shared.argmax(axis=1) == lists[outsider] >> 32) & (smaller + 1 > larger * float(threshold))]
+        reported_here = shared.argmax(axis=1) == lists[outsider] % signatures.shape[1]
+        others = others[reported_here & (smaller + 1 > larger * float(threshold))]
         if len(others):
             pairs.append(np.stack([np.full(len(others), ids[outsider]), ids[others]], axis=1).tobytes())
     return {"pairs": pairs}

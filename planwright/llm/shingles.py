@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planwright.llm.arrays import as_bytes, combine, from_binary, ranges, run_starts, split_words, starts_of, to_binary
 from planwright.llm.batches import Columns, map_batches, map_cogroups, map_groups
@@ -43,18 +44,19 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles)
 
 
-def confirm_links(candidates: DataFrame, n_pairs: int, sets: Stored, threshold: Fraction) -> DataFrame:
+def confirm_links(candidates: DataFrame, sets: Stored, threshold: Fraction) -> DataFrame:
     """Links (`source`, `target`) between sets that are at least `threshold` alike, enough to connect all that are.
 
     Each of `candidates` has any number of `pairs` of ids, as 64-bit numbers. They are dealt to the cells of a
     square grid by the hashes of their two ends. So a set travels to one row and one column at most, however
     many partners it has, and the grid is fine enough for the sets of a cell to fit in memory.
     """
-    shingles = sets.totals["shingles"]
-    for_all_sets = 2 * shingles / SHINGLES_PER_CELL
+    pairs = Stored(candidates, size=F.length("pairs"))
+    n_pairs = pairs.totals["size"] // 16
+    for_all_sets = 2 * sets.totals["shingles"] / SHINGLES_PER_CELL
     for_all_pairs = math.sqrt(for_all_sets * n_pairs / max(1, sets.size))
     side = int(max(min(for_all_sets, for_all_pairs), math.sqrt(n_pairs / PAIRS_PER_CELL))) + 1
-    dealt = Stored(map_batches(candidates.select("pairs"), partial(_deal, side), "cell long, pairs binary")).rows
+    dealt = Stored(map_batches(pairs.rows, partial(_deal, side), "cell long, pairs binary")).rows
     wanted = map_groups(dealt, ["cell"], _documents_of_cell, "cell long, doc_id long")
     delivered = skew_join(wanted, sets.rows.select("doc_id", "shingles"), "doc_id")
     return map_cogroups(dealt, delivered, ["cell"], partial(_compare, threshold), "source long, target long")
