@@ -133,9 +133,9 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, mask: str = "[SECRET]")
 
 
 def looks_generated(value: str) -> bool:
-    """Whether a value could be a real credential: varied, and neither a plain number nor a placeholder."""
+    """Whether a value could be a real credential: varied, and no placeholder."""
     entropy = -sum(count * math.log2(count / len(value)) for count in Counter(value).values()) / len(value)
-    return entropy >= MIN_BITS_PER_CHARACTER and not value.isdigit() and not _PLACEHOLDER.search(value)
+    return entropy >= MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)
 
 
 def _document(text_hash: Column | str) -> Column:
@@ -163,4 +163,6 @@ def _candidates(text: str, number: int) -> Iterator[tuple]:
         value = match[group]
         if len(value) >= detector.min_length:
             value_hash = hashlib.sha256(value.encode()).digest()
-            yield match.start(), number, match.end(), *match.span(group), value_hash, looks_generated(value)
+            # A number that nothing calls a secret is more likely an account or a serial number.
+            plausible = looks_generated(value) and not match[0].isdigit()
+            yield match.start(), number, match.end(), *match.span(group), value_hash, plausible

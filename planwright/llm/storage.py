@@ -24,12 +24,13 @@ class Stored:
         self._folder = scratch_folder(spark, "table")
         sums = {name: F.coalesce(F.sum(amount), F.lit(0)) for name, amount in amounts.items()}
         rows, observation = observed(rows, n_rows=F.count("*"), **sums)
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
             rows.write.mode("append").option("compression", "zstd").parquet(self._folder.path)
         finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+            if was_off:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
         self.totals = dict(observation.get)
         self.size = self.totals.pop("n_rows")

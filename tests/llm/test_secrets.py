@@ -17,6 +17,7 @@ ROWS = [
     *[(doc_id, f"{COPIED_KEY} {COPIED_TOKEN}", owner) for doc_id, owner in [(4, "ann"), (5, "bo"), (6, None)]],
     (7, "password=your_password_here 4000123456789010", "bo"),
     (8, "AKIAMADEUPFORTEST 0123456789abcde toKen=madeUpForTheTest secret=token: madeUpForTheTest", "bo"),
+    (9, "passwd=918273645501", "bo"),
     (None, "db://admin:madeUp4Test@host", "bo"),
     *[(doc_id, text, None) for doc_id, text in ODD_ROWS if doc_id],
 ]
@@ -41,6 +42,7 @@ def test_ownership_tells_live_credentials_from_copied_examples(scanned):
         3: [("vendor", 0, 27, 2, 1, LIVE)],
         **{doc_id: [("access", 0, 18, 3, 3, EXAMPLE)] for doc_id in (4, 5, 6)},
         7: [("assign", 0, 27, 1, 1, UNLIKELY), ("hex", 28, 44, 1, 1, UNLIKELY)],
+        9: [("assign", 0, 19, 1, 1, LIVE)],
         None: [("url_password", 2, 23, 1, 1, LIVE)],
     }
 
@@ -50,6 +52,7 @@ def test_only_live_values_are_masked(spark, scanned):
         1: '😀 API_KEY" : "[SECRET]", token=short',
         2: "use [SECRET]!",
         3: "[SECRET]",
+        9: "passwd=[SECRET]",
         None: "db://admin:[SECRET]@host",
     }
     expected = documents(spark, [(doc_id, masked.get(doc_id, text), owner) for doc_id, text, owner in ROWS], COLUMNS)
