@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="planwright-"))
+    context.setCheckpointDir(_application_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 
