@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -11,13 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from planwright.llm.arrays import ranges, split_words, to_binary
+from planwright.llm.arrays import ranges, split_words, starts_of, to_binary
 from planwright.llm.batches import Columns, ids_and_texts, map_chunks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000
-_TEXTS_PER_CALL = 256
-_SPACING_PROBE = " It's  one,\ttwo\r\n3 4 été. - x\n"
+REMEMBERED_WORDS = 550_000
+
+_LETTERS = [letter for letter in map(chr, (*range(0x41, 0x7B), *range(0xC0, 0x100))) if letter.isalpha()]
+_PLAIN_WORD = re.compile(f"([{''.join(_LETTERS)}]+)([!#$%&*,.:;?]*)")
+_PROBE = f" It's  One,\ttwo!!\r\n3 4 ÉTÉ. - xY$%& {''.join(_LETTERS)}?\n"
 
 
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
@@ -46,43 +49,60 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
     return map_chunks(ids_and_texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+class _WordIds(dict):
+    """The ids of words, worked out when first asked for.
+
+    Most of a tokenizer's time goes into normalising and splitting. A word of Latin letters and closing signs
+    needs neither: its letters are respelt one by one as the tokenizer would, and go straight to the model.
+    Only the lower-case stem is remembered, since it serves all forms of the word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spelling = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in _LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = _encode_whole(self._tokenizer, word)
+        elif (stem := plain[1].lower()) != word:
+            return self[stem] + self[plain[2]]
+        else:
+            ids = array("I", [token.id for token in self._tokenize(word.translate(self._spelling))]).tobytes()
+        if len(self) < REMEMBERED_WORDS and len(word) < 32:
+            self[word] = ids
+        return ids
+
+
 class _Encoder:
-    """A tokenizer that remembers the ids of words, provided that it takes no notice of the space between them."""
+    """A tokenizer that goes word by word, provided that this gives its very ids for a text with all hard cases."""
 
     def __init__(self, tokenizer_file: str):
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
-        self._remembered: dict[str, bytes] = {}
+        self._words = _WordIds(self._tokenizer)
+        self._by_word = b"".join(self._words[word] for word in _PROBE.split()) == _encode_whole(self._tokenizer, _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
         if not self._by_word:
-            return _flattened(self._encode_each(texts.to_pylist()))
+            return _flattened([_encode_whole(self._tokenizer, text) for text in texts.to_pylist()])
         words = split_words(texts)
-        ids, sizes = _flattened(self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        ids, sizes = _flattened([self._words[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)])
         word_sizes = sizes[words.ids]
         ends = np.append(0, np.cumsum(word_sizes))[np.cumsum(words.counts)]
-        return ids[ranges((np.cumsum(sizes) - sizes)[words.ids], word_sizes)], np.diff(ends, prepend=0)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown])):
-            encoded[place] = ids
-            if len(self._remembered) < REMEMBERED_WORDS and len(words[place]) < 32:
-                self._remembered[words[place]] = ids
-        return encoded
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        return [
-            array("I", encoding.ids).tobytes()
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
+        return ids[ranges(starts_of(sizes)[words.ids], word_sizes)], np.diff(ends, prepend=0)
+
+
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _as_the_model_sees(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
 
 
 @lru_cache(maxsize=1)
