@@ -10,7 +10,7 @@ from planwright.session import build_session
 from planwright.sources.folders import FolderTargets
 from planwright.sources.parquet import ParquetTables
 from tests.awkward import awkward_rows
-from tests.support import write_tables
+from tests.support import run_side_by_side, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,18 @@ def tables(spark, tmp_path_factory):
     return lambda **rows: ParquetTables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
 
 
+@pytest.fixture(scope="session")
+def run_on_rows(spark, tmp_path_factory):
+    """Runs queries on tables given as for `tables`, and returns a function from a query to its result."""
+
+    def run(*queries, **rows):
+        folder = write_tables(tmp_path_factory.mktemp("tables"), **rows)
+        results = run_side_by_side(spark, {query.__name__: query for query in queries}, folder)
+        return lambda query: results[query.__name__].result()
+
+    return run
+
+
 @pytest.fixture
 def targets(spark, tmp_path):
     return FolderTargets(spark, str(tmp_path / "targets"))
