@@ -5,17 +5,25 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet
 import pytest
 
-from planwright.llm import queries
+from planwright.llm import queries, sql
 from tests.llm.corpus import words_of
-from tests.support import run_side_by_side
-
+from tests.support import assert_same, run_side_by_side
+
+STATED = {
+    queries.repeated_passages: sql.REPEATED_PASSAGES_SQL,
+    queries.text_duplicates: sql.TEXT_DUPLICATES_SQL,
+    queries.embedding_duplicates: sql.EMBEDDING_DUPLICATES_SQL,
+    queries.source_mix: sql.SOURCE_TARGETS_SQL,
+    queries.license_findings: sql.BASE_LICENSE_PHRASES_SQL,
+}
 QUERIES = (
+    *STATED,
     queries.language_model_scores,
     queries.packed_sequences,
-    queries.license_findings,
     queries.secret_findings,
     queries.quality_scores,
 )
@@ -25,7 +33,7 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([
 @pytest.fixture(scope="module")
 def result_of(spark, medium_dir):
     results = run_side_by_side(spark, {query: query for query in QUERIES}, medium_dir)
-    return lambda query: results[query].result().to_pandas()
+    return lambda query: results[query].result()
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +45,17 @@ def fold_of(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5
 
 
+@pytest.mark.parametrize("query", STATED)
+def test_queries_match_their_sql(result_of, medium_dir, query):
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings"):
+            database.read_parquet(f"{medium_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(STATED[query]).to_arrow_table()
+    assert_same(result_of(query).select(expected.column_names), expected)
+
+
 def test_the_model_predicts_held_out_texts_better_than_single_words_do(result_of, texts):
-    scores = result_of(queries.language_model_scores)
+    scores = result_of(queries.language_model_scores).to_pandas()
     assert list(scores.held_out) == [fold_of(doc_id) == 1 for doc_id in scores.doc_id]
     assert list(scores.n_tokens) == [len(words_of(texts[doc_id])) + 1 for doc_id in scores.doc_id]
     assert set(scores.train_tokens) == {scores.n_tokens[~scores.held_out].sum()}
@@ -47,20 +64,20 @@ def test_the_model_predicts_held_out_texts_better_than_single_words_do(result_of
 
 def test_held_out_quality_labels_are_predicted(result_of, medium_dir):
     labels = pyarrow.parquet.read_table(f"{medium_dir}/labels.parquet").to_pandas()
-    scores = result_of(queries.quality_scores).merge(labels)
+    scores = result_of(queries.quality_scores).to_pandas().merge(labels)
     assert list(scores.held_out) == [fold_of(doc_id) == 0 for doc_id in scores.doc_id]
     assert (scores.predicted == scores.quality)[scores.held_out].mean() > 0.97
 
 
 def test_packing_wastes_hardly_a_sequence(result_of, texts):
-    pieces = result_of(queries.packed_sequences)
+    pieces = result_of(queries.packed_sequences).to_pandas()
     filled = pieces.groupby("sequence_id").length.sum()
     assert set(pieces.doc_id) == set(texts.index) and filled.max() == 4096
     assert len(filled) < filled.sum() / 4096 + 2
 
 
 def test_licence_labels_include_those_of_the_base_phrases(result_of, texts):
-    findings = result_of(queries.license_findings).set_index("doc_id")
+    findings = result_of(queries.license_findings).to_pandas().set_index("doc_id")
     assert set(findings.index[findings.labels.str.contains("apache-2.0")]) == {
         doc_id for doc_id, text in texts.items() if "Apache License, Version 2.0" in text
     }
@@ -71,7 +88,7 @@ def test_licence_labels_include_those_of_the_base_phrases(result_of, texts):
 
 
 def test_base_secrets_are_the_plain_matches(result_of, texts):
-    for row in result_of(queries.secret_findings).itertuples():
+    for row in result_of(queries.secret_findings).to_pandas().itertuples():
         text = texts[row.doc_id]
         matches = [
             *[("assign", match) for match in re.finditer(ASSIGNMENT, text) if len(match[2]) >= 12],
