@@ -22,17 +22,18 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 _RULE = "priority int, label string, keywords array<string>, pattern string, confidence double, base boolean"
 _DOCUMENT = ["doc_id", "text_hash"]
+_ROW = [*_DOCUMENT, "copy"]
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per document: `doc_id`, `n_words`, and its `detections` in the order of their words.
+    """Per row: `doc_id`, `n_words`, and its `detections` in the order of their words.
 
     A detection has a `start` and an exclusive `end` in words from 0, and its rule's `label`, `confidence` and `base`.
     Those of base rules are listed even if `suppressed`. A null or empty text has no words and no detections. Ids may
-    be null or repeat; rows with the same id and text are one document.
+    be null or repeat; every row is answered by its own text.
     """
-    in_text = Window.partitionBy(_DOCUMENT).orderBy("start", F.desc("end"), "priority")
-    outermost = Window.partitionBy(*_DOCUMENT, "contained").orderBy("start")
+    in_text = Window.partitionBy(_ROW).orderBy("start", F.desc("end"), "priority")
+    outermost = Window.partitionBy(*_ROW, "contained").orderBy("start")
     start, end, priority = F.col("start"), F.col("end"), F.col("priority")
     contained = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1)) >= end
     loses_to_previous = (F.lag(end).over(outermost) > start) & (F.lag(priority).over(outermost) < priority)
@@ -43,9 +44,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         _matches(ids_and_texts(docs), rules)
         .withColumn("contained", F.coalesce(contained, F.lit(False)))
         .withColumn("suppressed", F.coalesce(F.col("contained") | loses_to_previous | loses_to_next, F.lit(False)))
-        .groupBy(*_DOCUMENT, "n_words")
+        .groupBy(*_ROW, "n_words")
         .agg(F.sort_array(F.collect_list(F.when(reported, detection))).alias("detections"))
-        .drop("text_hash")
+        .drop("text_hash", "copy")
     )
 
 
@@ -75,12 +76,11 @@ def _matches(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("matching", F.filter(gated, lambda rule: F.regexp_like("line", rule["pattern"])))
         .select(*_DOCUMENT, "n_words", F.when(F.isnotnull("line"), F.transform("matching", outcome)).alias("outcomes"))
     )
-    first_copy = F.row_number().over(Window.partitionBy(_DOCUMENT).orderBy("n_words"))
-    so_far = Window.partitionBy(*_DOCUMENT, "priority").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    copy = F.row_number().over(Window.partitionBy(_DOCUMENT).orderBy("n_words"))
+    so_far = Window.partitionBy(*_ROW, "priority").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        searched.withColumn("copy", first_copy)
-        .where(F.col("copy") == 1)
-        .select(*_DOCUMENT, "n_words", F.inline_outer("outcomes"))
+        searched.withColumn("copy", copy)
+        .select(*_ROW, "n_words", F.inline_outer("outcomes"))
         .select("*", F.posexplode_outer(F.slice("spaces", 1, F.size("spaces") - 1)).alias("number", "match"))
         .withColumn("end", F.sum(F.col("match.before") + F.col("match.inside")).over(so_far) + 1)
         .withColumn("start", F.col("end") - F.col("match.inside") - 1)

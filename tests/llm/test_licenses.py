@@ -34,7 +34,7 @@ def line_of(text):
 @pytest.fixture(scope="module")
 def scanned(spark):
     rows = scan_licenses(documents(spark, ROWS)).collect()
-    assert len(rows) == len(set(ROWS))
+    assert len(rows) == len(ROWS)
     return {row.doc_id: row for row in rows}
 
 
@@ -63,6 +63,12 @@ def test_of_two_rules_that_overlap_the_first_wins_and_a_rule_needs_its_keyword(s
     assert [found[:3] for found in row.detections] == [(1, 3, "first"), (5, 7, "second")]
 
 
+def test_rows_with_null_or_repeated_ids_are_each_answered_by_their_own_text(spark):
+    rows = [(1, "x cc by"), (1, "x cc by"), (1, "cc by"), (None, "x y cc by"), (None, "x y cc by"), (None, None)]
+    scanned = scan_licenses(documents(spark, rows)).select("doc_id", "n_words", "detections.start")
+    assert rows_of(scanned) == [(None, 0, []), (None, 4, [2]), (None, 4, [2]), (1, 2, [0]), (1, 3, [1]), (1, 3, [1])]
+
+
 def test_no_rule_needs_python(spark):
     plan = scan_licenses(documents(spark, ROWS))._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search("EvalPython|InArrow|InPandas", plan)
