@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planwright.llm.batches import Columns, map_chunks
+from planwright.llm.batches import Columns, map_chunks, map_texts
 from planwright.llm.storage import Stored
 from planwright.operators.joins import skew_join
 
@@ -83,7 +83,7 @@ def scan_secrets(
         F.xxhash64(repository).alias("repository"),
     )
     schema = f"doc_id long, text_hash long, owner long, repository long, candidates array<struct<{_CANDIDATE}>>"
-    scanned = Stored(map_chunks(texts, _with_candidates, schema)).rows.withColumn("document", _document("text_hash"))
+    scanned = Stored(map_chunks(texts, _with_candidates, schema)).rows.withColumn("document", _document())
     candidates = scanned.select("document", "owner", "repository", F.inline("candidates"))
     ownership = (
         candidates.select("value_hash", "owner", "repository")
@@ -109,12 +109,16 @@ def scan_secrets(
 
 
 def redact_secrets(docs: DataFrame, scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """`docs` with every value that `scan_secrets` found live replaced by `mask`. Overlapping values share one."""
+    """`docs` with every value that `scan_secrets` found live replaced by `mask`. Overlapping values share one.
+
+    Only the texts that match a detector are joined with the findings, so most of the corpus is never shuffled.
+    """
     live = F.filter("findings", lambda finding: finding["verdict"] == LIVE)
     spans = F.transform(live, lambda finding: F.array(finding["value_start"], finding["value_end"]))
-    masked = scanned.where(F.size(live) > 0).select(_document("text_hash"), F.sort_array(spans).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), _document(F.xxhash64("text")))
+    masked = scanned.where(F.size(live) > 0).select(_document(), F.sort_array(spans).alias("spans"))
+    rows = docs.select(F.struct("*").alias("row"), map_texts(docs, _matches_a_detector, "boolean").alias("suspect"))
     text = F.col("row.text")
+    suspects = rows.where("suspect").select("row", _document("row.doc_id", F.xxhash64(text)))
 
     def progress(done: Column, end: Column) -> Column:
         return F.struct(done.alias("done"), end.alias("end"))
@@ -128,8 +132,9 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, mask: str = "[SECRET]")
         return F.concat(so_far["done"], F.substr(text, so_far["end"] + 1))
 
     redacted = F.coalesce(F.aggregate("spans", progress(F.lit(""), F.lit(0)), cover, finish), text)
-    joined = skew_join(rows, masked.distinct(), "document", "left")
-    return joined.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+    joined = skew_join(suspects, masked.distinct(), "document", "left")
+    rewritten = joined.select(F.col("row").withField("text", redacted).alias("row"))
+    return rows.where(~F.col("suspect")).select("row.*").union(rewritten.select("row.*"))
 
 
 def looks_generated(value: str) -> bool:
@@ -138,11 +143,16 @@ def looks_generated(value: str) -> bool:
     return entropy >= MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)
 
 
-def _document(text_hash: Column | str) -> Column:
+def _document(doc_id: str = "doc_id", text_hash: Column | str = "text_hash") -> Column:
     """A join key that tells rows apart even where ids are null or repeat."""
-    return F.named_struct(F.lit("doc_id"), F.col("doc_id").cast("bigint"), F.lit("text_hash"), text_hash).alias(
-        "document"
-    )
+    key = F.named_struct(F.lit("doc_id"), F.col(doc_id).cast("bigint"), F.lit("text_hash"), text_hash)
+    return key.alias("document")
+
+
+def _matches_a_detector(texts: pa.Array) -> np.ndarray:
+    """All patterns are tried in one pass."""
+    any_pattern = "|".join(f"(?:{detector.pattern.replace('?P<value>', '?:')})" for detector in DETECTORS)
+    return pc.match_substring_regex(texts, any_pattern).to_numpy(zero_copy_only=False)
 
 
 def _with_candidates(chunk: pa.RecordBatch) -> Columns:

@@ -59,5 +59,17 @@ def test_only_live_values_are_masked(spark, scanned):
     assert rows_of(redact_secrets(documents(spark, ROWS, COLUMNS), scanned)) == rows_of(expected)
 
 
+def test_keys_and_tokens_are_masked_in_texts_that_match_nothing_else(spark):
+    made_up = "madeUpForTheTest0123"
+    places = {
+        "-----BEGIN PRIVATE KEY-----{}-----END": f"\n{made_up}\n{made_up}\n",
+        "cookie {}": f"eyJ{made_up}.eyJ{made_up}.{made_up}",
+        "Authorization: BEARER {}": made_up,
+    }
+    docs = documents(spark, [(1, place.format(value), "ann") for place, value in places.items()], COLUMNS)
+    masked = rows_of(redact_secrets(docs, scan_secrets(docs)), "text")
+    assert masked == sorted((place.format("[SECRET]"),) for place in places)
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert rows_of(scan_secrets(documents(spark, [], COLUMNS))) == []
