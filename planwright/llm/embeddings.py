@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, found through inverted lists of product-quantised codes.
 
-Every vector is coded into one list, and probes all lists that are likely to hold a near copy. There its
-distances to the members are looked up from their codes. A member stays a candidate unless that distance
+Every vector is coded into one list, and probes all lists that can hold a near copy. There its
+distances to the members are estimated from their codes. A member stays a candidate unless that distance
 exceeds the radius by more than the member's own coding error, so the codes lose no pair. Exact cosines in
 double precision decide.
 
-Equal vectors are indexed once, and long lists are cut into tiles. A tile returns counts and a spanning
-forest instead of its pairs, so a large group of near copies is never listed pair by pair.
+Equal vectors are indexed once. Short lists share a shelf, to which a vector travels once however many of
+them it probes, and long shelves are cut into tiles. A tile returns counts and a spanning forest instead of
+its pairs, so a large group of near copies is never listed pair by pair.
 """
 
 from __future__ import annotations
@@ -35,12 +36,14 @@ _COPY_KEY = ["hash", "second_hash"]
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, deviations: float = 3.0, max_sample: int = 16_384
+    vectors: DataFrame, threshold: float = 0.95, deviations: float = math.inf, max_sample: int = 16_384
 ) -> DataFrame:
     """Link the rows of `vec_id` and `embedding` whose cosine is `threshold` or more.
 
     Returns per row `vec_id`, `n_links` (other rows linked directly), `component_id` (the least id that links lead
-    to) and `kept` (it is that one). No link is false. More `deviations` probe more lists and miss fewer links.
+    to) and `kept` (it is that one). No link is false, and by default none is missed. Where the vectors are spread
+    evenly, few lists can be ruled out and the work grows with the square of their number. Finite `deviations`
+    probe fewer lists, but can lose all links between two groups of near copies.
     The quantiser is fitted on at most `max_sample` vectors, which also bounds the number of lists.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Neither do
@@ -86,72 +89,78 @@ def _search(vectors: DataFrame, count: int, threshold: float, deviations: float,
     lists = max(1, min(math.isqrt(count), len(sample) // SAMPLES_PER_LIST))
     quantizer = vectors.sparkSession.sparkContext.broadcast(Quantizer.fit(_unit(sample), lists))
     radius = math.sqrt(2 - 2 * threshold)
+    shelf_of = np.arange(lists) % math.ceil(count / VECTORS_PER_TILE)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_PER_STEP):
                 rows = batch.slice(start, _VECTORS_PER_STEP)
                 points = _unit(_matrix(rows))
-                homes, codes, errors = quantizer.value.encode(points)
+                own_lists, codes, errors = quantizer.value.encode(points)
+                homes = shelf_of[own_lists]
+                # Either vector of a pair would find the other, so the one on the earlier shelf does.
+                probed = quantizer.value.probes(points, radius, deviations) & (shelf_of >= homes[:, None])
                 yield {
                     **dict(zip(rows.schema.names, rows.columns)),
-                    "list": homes,
+                    "home": homes,
+                    "list": own_lists,
                     "code": to_binary(codes, np.full(len(rows), codes.shape[1])),
                     "error": errors,
-                    "probes": [np.flatnonzero(row) for row in quantizer.value.probes(points, radius, deviations)],
+                    "probes": [np.unique(shelf_of[row]) for row in probed],
                 }
 
     carried = vectors.select("node", "copies", *_COPY_KEY, "embedding")
-    schema = f"{carried.schema.toDDL()}, list long, code binary, error double, probes array<long>"
+    schema = f"{carried.schema.toDDL()}, home long, list long, code binary, error double, probes array<long>"
     indexed = Stored(map_batches(carried, encode, schema)).rows
-    probes = indexed.select(*carried.columns, F.explode("probes").alias("list"))
-    members, probes = _in_tiles(indexed.drop("probes"), probes)
+    probes = indexed.select(*carried.columns, "home", F.explode("probes").alias("shelf"))
+    members, probes = _in_tiles(indexed.drop("probes").withColumn("shelf", F.col("home")), probes)
 
     def search_tile(members: pa.Table, probes: pa.Table) -> Columns:
         return _search_tile(quantizer.value, threshold, radius, members, probes)
 
-    return map_cogroups(members, probes, ["list", "row", "column"], search_tile, "node long, n_links long, root long")
+    return map_cogroups(members, probes, ["shelf", "row", "column"], search_tile, "node long, n_links long, root long")
 
 
 def _in_tiles(members: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut each list's members into rows and its probes into columns, and copy them to all tiles along those."""
+    """Cut each shelf's members into rows and its probes into columns, and copy them to all tiles along those."""
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("list").agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias(name))
+        return side.groupBy("shelf").agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias(name))
 
-    # One row per list, of which there are fewer than vectors in the sample.
-    grid = F.broadcast(Stored(blocks(members, "rows").join(blocks(probes, "columns"), "list")).rows)
+    # One row per shelf, of which there are fewer than vectors in the sample.
+    grid = F.broadcast(Stored(blocks(members, "rows").join(blocks(probes, "columns"), "shelf")).rows)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.col(f"{own}s")).alias(own)
         along = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
-        return side.join(grid, "list").select(*[F.col(name).alias(name) for name in side.columns], block, along)
+        return side.join(grid, "shelf").select(*[F.col(name).alias(name) for name in side.columns], block, along)
 
     return tiled(members, "row", "column"), tiled(probes, "column", "row")
 
 
 def _search_tile(quantizer: Quantizer, threshold: float, radius: float, members: pa.Table, probes: pa.Table) -> Columns:
-    """Each pair is counted once: by its lesser vector, probing the one list of the greater."""
+    """Each pair is counted once: by its lesser vector, probing the one shelf of the greater."""
     if not len(members) or not len(probes):
         return {"node": [], "n_links": [], "root": []}
-    both = pa.concat_tables([side.select(["node", "copies", *_COPY_KEY]) for side in (members, probes)])
+    both = pa.concat_tables([side.select(["node", "copies", "home", *_COPY_KEY]) for side in (members, probes)])
     nodes, examples, places = np.unique(both["node"].to_numpy(), return_index=True, return_inverse=True)
     copies = both["copies"].to_numpy()[examples]
-    # Node numbers differ from run to run, so the hashes decide which of two vectors is the lesser.
-    ranks = np.argsort(np.lexsort([both[name].to_numpy()[examples] for name in _COPY_KEY]))
+    # Node numbers differ from run to run, so the shelves and then the hashes decide which of two vectors is the lesser.
+    ranks = np.argsort(np.lexsort([both[name].to_numpy()[examples] for name in (*_COPY_KEY, "home")]))
     member_places, probe_places = places[: len(members)], places[len(members) :]
     stored, asking = _matrix(members), _matrix(probes)
-    codes = from_binary(members["code"], np.uint8).reshape(len(members), -1)
+    points = _unit(asking).astype(np.float32)
+    lists, codes = members["list"].to_numpy(), from_binary(members["code"], np.uint8).reshape(len(members), -1)
     limits = ((radius + members["error"].to_numpy()) ** 2 + 1e-4).astype(np.float32)[:, None]
 
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for start in range(0, len(probes), _VECTORS_PER_STEP):
-        queries, query_places = (side[start : start + _VECTORS_PER_STEP] for side in (asking, probe_places))
-        near = quantizer.distances(_unit(queries), members["list"][0].as_py(), codes) <= limits
-        near &= ranks[member_places, None] > ranks[query_places]
+    for start in range(0, len(members), _VECTORS_PER_STEP):
+        step = slice(start, start + _VECTORS_PER_STEP)
+        near = quantizer.distances(points, lists[step], codes[step]) <= limits[step]
+        near &= ranks[member_places[step], None] > ranks[probe_places]
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        linked = np.nonzero(near[np.ix_(rows, columns)] & (_cosines(stored[rows], queries[columns]) >= threshold))
-        greater, lesser = member_places[rows[linked[0]]], query_places[columns[linked[1]]]
+        linked = np.nonzero(near[np.ix_(rows, columns)] & (_cosines(stored[step][rows], asking[columns]) >= threshold))
+        greater, lesser = member_places[step][rows[linked[0]]], probe_places[columns[linked[1]]]
         np.add.at(n_links, greater, copies[lesser])
         np.add.at(n_links, lesser, copies[greater])
         unite(roots, greater, lesser)

@@ -14,6 +14,8 @@ SUBSPACE_WIDTH = 4
 CODEWORDS = 256
 FITTING_STEPS = 6
 _POINTS_PER_BLOCK = 1024
+# The gap between two nearly equal centres is the root of a rounded square, so only half of its digits hold.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -51,15 +53,16 @@ class Quantizer:
         distances = _squared_distances(vectors, self.centres)
         gaps = np.sqrt(np.maximum(_squared_distances(self.centres[distances.argmin(axis=1)], self.centres), 0))
         reach = radius * min(1.0, deviations / math.sqrt(self.directions))
-        return distances - distances.min(axis=1, keepdims=True) <= 2 * gaps * reach + 1e-9
-
-    def distances(self, vectors: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
-        """Squared distances from coded members of a list (rows) to exact vectors (columns), by table look-up."""
-        total = np.zeros((len(codes), len(vectors)), np.float32)
-        parts = _subspaces((vectors - self.centres[list_number]).astype(np.float32))
-        for part, codebook, codewords in zip(parts, self.codebooks, codes.T):
-            total += _squared_distances(codebook, part)[codewords]
-        return total
+        return distances - distances.min(axis=1, keepdims=True) <= 2 * gaps * reach + _ROUNDING
+
+    def distances(self, vectors: np.ndarray, lists: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        """Squared distances from coded members of `lists` (rows) to exact vectors (columns).
+
+        The members' codewords are looked up, so that one matrix product serves any mix of lists.
+        """
+        residuals = self.codebooks[np.arange(len(self.codebooks)), codes].reshape(len(codes), -1)
+        points = self.centres[lists] + residuals[:, : vectors.shape[1]]
+        return _squared_distances(points.astype(np.float32), vectors.astype(np.float32, copy=False))
 
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from planwright.llm import embeddings
 from planwright.llm.embeddings import near_duplicate_vectors
@@ -58,6 +59,39 @@ def test_the_usual_probes_recall_nearly_all_pairs_right_at_the_threshold(spark):
     assert found.sum() >= 0.99 * wanted.sum()
 
 
+def neighbouring_groups(random):
+    """Two tight groups at a cosine of 0.96, each large enough for lists of its own."""
+    first = unit(random.normal(size=(1, 64)))
+    middles = np.concatenate([first, turned(first, np.array(0.96), random)])
+    return turned(np.repeat(middles, 300, axis=0), np.array(0.9999), random)
+
+
+def flat_group(random):
+    """One large group that varies in two directions only."""
+    axes = np.linalg.qr(random.normal(size=(64, 3)))[0].T
+    return unit(axes[0] + random.uniform(-0.4, 0.4, (1000, 2)) @ axes[1:])
+
+
+def scattered_pairs(random):
+    """Pairs just above the threshold, far from the centre of any list."""
+    spread = unit(random.normal(size=(3000, 64)))
+    return np.concatenate([spread, turned(spread, np.array(0.9501), random)])
+
+
+@pytest.mark.parametrize("planted", [neighbouring_groups, flat_group, scattered_pairs])
+def test_the_default_search_finds_every_link(spark, planted):
+    random = np.random.default_rng(4)
+    vectors = np.concatenate([planted(random), unit(random.normal(size=(8000, 64)))]).astype(np.float32)
+    exact = unit(vectors.astype(np.float64))
+    linked = np.concatenate([block @ exact.T >= 0.95 for block in np.array_split(exact, 20)])
+    np.fill_diagonal(linked, False)
+    least = least_ids(range(len(vectors)), np.argwhere(linked).tolist())
+
+    found = rows_of(near_duplicate_vectors(documents(spark, enumerate(vectors.tolist()), COLUMNS)))
+    assert sum(row[1] for row in found) == linked.sum()
+    assert found == [(row, int(linked[row].sum()), least[row], least[row] == row) for row in range(len(vectors))]
+
+
 def test_looked_up_distances_are_off_by_no_more_than_the_coding_error():
     vectors = unit(np.random.default_rng(3).normal(size=(600, 18)))
     quantizer = Quantizer.fit(vectors[:400], lists=1)
