@@ -2,8 +2,9 @@
 
 Patterns propose candidates. The hashes of their values are then counted over the whole corpus, by
 distinct repositories and owners. A value that many owners have was copied from a manual, whereas one
-that a single owner has, in however many places, is probably theirs. Values never leave the task that
-finds them.
+that a single owner has, in however many places, is probably theirs. Copying a whole text does not make
+its credentials examples, so equal texts have one owner: that of the least `doc_id`. Values never leave the
+task that finds them.
 
 Texts that are null or empty have no findings. Null is one owner, and one repository of an owner. Ids may be
 null or repeat: every row is answered by its own text, and repeating a row adds no repository or owner.
@@ -34,7 +35,7 @@ LIVE, EXAMPLE, UNLIKELY = "live", "example", "unlikely"
 class Detector(NamedTuple):
     """A pattern whose group `value`, or else whole match, is a candidate if it has `min_length` characters.
 
-    The matches of a `base` detector are always reported, and those of others only if they prove live.
+    Every candidate is reported. Those of a `base` detector are marked, so that they can be counted apart.
     """
 
     kind: str
@@ -85,11 +86,14 @@ def scan_secrets(
     schema = f"doc_id long, text_hash long, owner long, repository long, candidates array<struct<{_CANDIDATE}>>"
     scanned = Stored(map_chunks(texts, _with_candidates, schema)).rows.withColumn("document", _document())
     candidates = scanned.select("document", "owner", "repository", F.inline("candidates"))
+    repositories = candidates.groupBy("value_hash").agg(F.count_distinct("owner", "repository").alias("n_repositories"))
+    copy_order = F.struct(F.isnull("document.doc_id"), "document.doc_id", "owner")
     ownership = (
-        candidates.select("value_hash", "owner", "repository")
-        .distinct()
+        candidates.groupBy("value_hash", "document.text_hash")
+        .agg(F.min_by("owner", copy_order).alias("owner"))
         .groupBy("value_hash")
-        .agg(F.count("*").alias("n_repositories"), F.count_distinct("owner").alias("n_owners"))
+        .agg(F.count_distinct("owner").alias("n_owners"))
+        .join(repositories, "value_hash")
     )
     verdict = F.when(F.col("n_owners") >= example_owners, EXAMPLE).when(F.col("plausible"), LIVE).otherwise(UNLIKELY)
     finding = F.struct(
@@ -100,7 +104,6 @@ def scan_secrets(
         .withColumn("kind", F.lit([detector.kind for detector in DETECTORS])[F.col("detector")])
         .withColumn("base", F.lit([detector.base for detector in DETECTORS])[F.col("detector")])
         .withColumn("verdict", verdict)
-        .where(F.col("base") | (F.col("verdict") == LIVE))
         .groupBy("document")
         .agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     )

@@ -14,7 +14,9 @@ ROWS = [
     (2, f"use {OWN_TOKEN}!", "ann"),
     (3, OWN_TOKEN, "ann"),
     (3, OWN_TOKEN, "ann"),
-    *[(doc_id, f"{COPIED_KEY} {COPIED_TOKEN}", owner) for doc_id, owner in [(4, "ann"), (5, "bo"), (6, None)]],
+    (4, f"{COPIED_KEY} {COPIED_TOKEN} in a guide", "ann"),
+    (5, f"{COPIED_KEY} {COPIED_TOKEN} in a question", "bo"),
+    (6, f"{COPIED_KEY} {COPIED_TOKEN} in a script", None),
     (7, "password=your_password_here 4000123456789010", "bo"),
     (8, "AKIAMADEUPFORTEST 0123456789abcde toKen=madeUpForTheTest secret=token: madeUpForTheTest", "bo"),
     (9, "passwd=918273645501", "bo"),
@@ -40,13 +42,30 @@ def test_ownership_tells_live_credentials_from_copied_examples(scanned):
         1: [("assign", 2, 32, 1, 1, LIVE), ("hex", 14, 32, 1, 1, LIVE)],
         2: [("vendor", 4, 31, 2, 1, LIVE)],
         3: [("vendor", 0, 27, 2, 1, LIVE)],
-        **{doc_id: [("access", 0, 18, 3, 3, EXAMPLE)] for doc_id in (4, 5, 6)},
+        **{doc_id: [("access", 0, 18, 3, 3, EXAMPLE), ("vendor", 19, 46, 3, 3, EXAMPLE)] for doc_id in (4, 5, 6)},
         7: [("assign", 0, 27, 1, 1, UNLIKELY), ("hex", 28, 44, 1, 1, UNLIKELY)],
         9: [("assign", 0, 19, 1, 1, LIVE)],
         None: [("url_password", 2, 23, 1, 1, LIVE)],
     }
 
 
+def test_a_leak_stays_live_when_its_text_is_copied_to_other_owners(spark):
+    # The credentials are made up for the test.
+    copies = [(doc_id, f"{COPIED_KEY} {OWN_TOKEN}", owner) for doc_id, owner in [(1, "ann"), (2, "bo"), (None, "cy")]]
+    docs = documents(spark, [*copies, (4, f"{COPIED_KEY}, {OWN_TOKEN}", "ann")], COLUMNS)
+    scanned = scan_secrets(docs)
+    rows = scanned.collect()
+    found = [[(it.kind, it.n_repositories, it.n_owners, it.verdict) for it in row.findings] for row in rows]
+    assert found == 4 * [[("access", 4, 1, LIVE), ("vendor", 4, 1, LIVE)]]
+    assert rows_of(redact_secrets(docs, scanned), "text") == 3 * [("[SECRET] [SECRET]",)] + [("[SECRET], [SECRET]",)]
+
+
+def test_a_placeholder_is_reported_with_its_verdict(spark):
+    # The address is made up for the test.
+    (row,) = scan_secrets(documents(spark, [(1, "db://admin:your_password@host", "ann")], COLUMNS)).collect()
+    assert [(it.kind, it.verdict) for it in row.findings] == [("url_password", UNLIKELY)]
+
+
 def test_only_live_values_are_masked(spark, scanned):
     masked = {
         1: '😀 API_KEY" : "[SECRET]", token=short',
