@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from planwright.functions.numbers import total
 from planwright.plans import work_load
-from planwright.plans.backlog import LINE_TEXTS, backlog_snapshot, pending_work, with_steps
+from planwright.plans.backlog import backlog_snapshot, pending_work
 from planwright.rules import STANDARD, Rules
 from planwright.schemas import BIGINT, DOUBLE, TEXT, WORK_ITEMS, WORK_STATUS, Table, Tables
 from planwright.session import in_parallel
@@ -112,13 +112,13 @@ def insert_work_items(
     """Append the pending steps whose keys `stored` lacks, and write the rejected ones with `quarantine`.
 
     The ERP is read once. In a running plant nearly all keys are stored already, so the steps compete
-    without their long texts, and those are fetched from the stored backlog for the few that are inserted.
+    by their codes alone, and the rest is fetched from the stored backlog for the few that are inserted.
     """
     backlog, stored_keys = in_parallel(
         transaction.spark, lambda: backlog_snapshot(erp, rules), work_load.stored_keys(stored).count
     )
     contenders, seen = observed(
-        work_load.contenders(with_steps(backlog, erp, rules), stored, rules),
+        work_load.bare_contenders(backlog, erp, stored, rules),
         processed=total("steps"),
         excluded=total(F.when(F.col("skipped"), F.col("steps"))),
     )
@@ -129,7 +129,7 @@ def insert_work_items(
         if kept["winners"]:
             transaction.set_mark(HIGHEST_ID, start_after + kept["winners"])
         winners = work_load.numbered_winners(wanted, start_after, kept["winners"])
-        new_items = work_load.to_work_rows(winners.join(backlog.select("line_seq", *LINE_TEXTS), "line_seq"))
+        new_items = work_load.to_work_rows(work_load.with_details(winners, wanted, backlog))
         inserted = transaction.append(WORK_ITEMS, new_items if kept["winners"] else new_items.limit(0))
         if inserted != kept["winners"]:
             raise ValueError(f"{kept['winners']} new keys gave {inserted} items; is line_seq unique?")
@@ -140,7 +140,7 @@ def insert_work_items(
         quarantine(REJECTED_WORK, rows)
         return refused.get["steps"]
 
-    count_orders = backlog.select("order_no").distinct().count
+    count_orders = backlog.lines.select("order_no").distinct().count
     inserted, rejected, orders = in_parallel(transaction.spark, insert, reject, count_orders)
     processed, excluded = seen.get["processed"], seen.get["excluded"]
     return LoadReport(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -109,6 +110,25 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The figures of every stage that `action` runs when, as with large tables, Spark broadcasts nothing unasked."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag)]
+    return [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
 def rows_scanned(result: DataFrame) -> int:
     """How many rows the scans of a query hand on, after skipping files by their statistics."""
     with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
