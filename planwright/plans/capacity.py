@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwright.functions.text import code
 from planwright.operators.joins import skew_join
-from planwright.operators.ordered import OrderedGroups
+from planwright.operators.number_sets import NumberSet
 from planwright.plans.billing import ORDER_PRODUCT
 from planwright.plans.demand import work_queue
 from planwright.schemas import BIGINT, DATE, INT, TEXT, Table
@@ -30,7 +30,11 @@ SCHEDULE = Table(
         "finish_second": BIGINT,
     },
 )
-_PROGRESS = Table("progress", {**SCHEDULE.columns, "product_code": TEXT, "queue_position": BIGINT, "to_go": BIGINT})
+_PROGRESS = Table(
+    "progress", {**SCHEDULE.columns, **dict.fromkeys(["queue_position", "to_go", "slot", "stage", "after"], BIGINT)}
+)
+# The queues together are cut into about this many stretches, whose totals tell how far a day can reach.
+_STRETCHES = 4096
 _STEP = ["product_code", "process_code"]
 
 
@@ -46,38 +50,73 @@ def finite_schedule(items_with_status: DataFrame, sequence: DataFrame, shifts: D
 
     Every day each category works down its queue, passing over items whose order still has an earlier step of
     the same product to finish. What is ready depends on the day before, so there is one pass per working
-    day, over the items that are still unfinished.
+    day. The queue is stored once; a pass scans it, but shuffles and writes only what that day reaches.
     """
     codes = {name: code(name) for name in _STEP}
     steps = sequence.withColumns(codes).groupBy(_STEP).agg(F.min("step_no").alias("step_no"))
     queued = skew_join(work_queue(items_with_status, "order_no", *_STEP).withColumns(codes), steps, _STEP, "left")
-    unfinished, size = materialize_counted(_PROGRESS.conform(queued.withColumn("to_go", F.col("work_seconds"))))
-    queues = OrderedGroups(unfinished, ["category"], ["queue_position"], size)
+    staged = _with_stages(queued).withColumn("to_go", F.col("work_seconds"))
+    items, size = materialize_counted(_PROGRESS.conform(staged))
+    stretch = F.expr(f"queue_position div {size // _STRETCHES + 1}")
     capacity = materialize(daily_capacity(shifts, first_day))
 
-    finished = []
+    finished, unfinished, started = [], items, None
     for (day,) in sorted(capacity.select("day").distinct().collect()):
         if not size:
             break
-        worked = _work_one_day(unfinished, queues, capacity.where(F.col("day") == day))
-        worked, measured = materialize_measured(worked, left=F.count_if(F.isnull("finish_date")))
+        ready = NumberSet(unfinished, "stage").outside(unfinished, "after")
+        worked = _work_one_day(ready.withColumn("stretch", stretch), capacity.where(F.col("day") == day))
+        worked, measured = materialize_measured(worked, finished=F.count("finish_date"))
         finished.append(worked.where(F.isnotnull("finish_date")))
-        unfinished, size = worked.where(F.isnull("finish_date")), measured["left"]
+        started = NumberSet(worked, "slot", started)
+        unfinished = started.outside(items, "slot").union(worked.where(F.isnull("finish_date")))
+        size -= measured["finished"]
     return SCHEDULE.conform(reduce(DataFrame.union, finished, unfinished))
 
 
-def _work_one_day(unfinished: DataFrame, queues: OrderedGroups, capacity: DataFrame) -> DataFrame:
-    next_steps = unfinished.dropna(subset="step_no").groupBy(ORDER_PRODUCT).agg(F.min("step_no").alias("next_step"))
-    items = skew_join(skew_join(unfinished, next_steps, ORDER_PRODUCT, "left"), capacity, "category", "left")
-    ready = F.isnull("step_no") | (F.col("step_no") == F.col("next_step"))
+def _with_stages(queued: DataFrame) -> DataFrame:
+    """Give each item a `slot` number, its `stage`, and the stage that it comes `after`, if any.
+
+    A stage is the items of one order, product and step, and is named by its first slot. Once it is finished,
+    so are all before it. Slots are dense however the ids are spread, which keeps sets of them small.
+    """
+    route = Window.partitionBy(ORDER_PRODUCT).orderBy("step_no")
+    return (
+        queued.withColumn("earlier_items", F.rank().over(route) - 1)
+        .withColumn("slot", F.monotonically_increasing_id())
+        .withColumn("stage", F.when(F.isnotnull("step_no"), F.min("slot").over(route) + F.col("earlier_items")))
+        .withColumn("previous", F.lag("stage").over(route.orderBy("step_no", "slot")))
+        .withColumn("after", F.max(F.when(F.col("previous") != F.col("stage"), F.col("previous"))).over(route))
+    )
+
+
+def _work_one_day(ready: DataFrame, capacity: DataFrame) -> DataFrame:
+    """The ready items that have been started by the end of the day, with their progress."""
+
+    def earlier(*keys: str, order: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("to_go").over(window), F.lit(0))
+
     used, to_go, available = F.col("used"), F.col("to_go"), F.col("capacity")
-    served = ready & (used < available)
+    reached = (
+        ready.groupBy("category", "stretch")
+        .agg(F.sum(to_go).alias("to_go"))
+        .select("category", "stretch", earlier("category", order="stretch").alias("ahead"))
+        .join(capacity, "category")
+        .where(F.col("ahead") < available)
+    )
+    heads = (
+        ready.join(F.broadcast(reached), ["category", "stretch"], "left")
+        .where(F.isnotnull("ahead") | F.isnotnull("start_date"))
+        .withColumn("used", F.col("ahead") + earlier("category", "stretch", order="queue_position"))
+    )
+    served = used < available
     completed = served & (used + to_go <= available)
 
     def first(name: str, value: Column) -> Column:
         return F.coalesce(name, F.when(served, value))
 
-    worked = queues.with_totals_before(items, used=F.when(ready, to_go)).withColumns(
+    worked = heads.withColumns(
         {
             "start_date": first("start_date", F.col("day")),
             "start_second": first("start_second", used),
@@ -86,4 +125,4 @@ def _work_one_day(unfinished: DataFrame, queues: OrderedGroups, capacity: DataFr
             "to_go": F.when(served, F.greatest(used + to_go - available, F.lit(0))).otherwise(to_go),
         }
     )
-    return _PROGRESS.conform(worked)
+    return _PROGRESS.conform(worked.where(F.isnotnull("start_date")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planwright.jobs.work_sync import REJECTED_WORK, load_work_items, refresh_work_items, seed_work_status, sync_work
 from planwright.plans import capacity, demand, work_load
-from planwright.plans.backlog import DESCRIPTIONS, QUANTITIES, pending_work
+from planwright.plans.backlog import DESCRIPTIONS, QUANTITIES, concerning, open_orders, pending_work
 from planwright.queries.defaults import RUN_DATE, trial_targets
 from planwright.rules import PACKING_CATEGORY, PACKING_KEYWORD, STANDARD, Rules
 from planwright.schemas import ROUTING_SEQUENCE, WORK_HISTORY, WORK_ITEMS, WORK_SHIFTS, WORK_STATUS, Tables
@@ -120,5 +120,6 @@ def finite_capacity_schedule(
 def _as_if_synced(given: Tables, rules: Rules) -> DataFrame:
     """The items with their status as a sync would leave them, without writing either table."""
     status = given.read(WORK_STATUS)
-    items = work_load.items_after_load(pending_work(given, rules), given.read(WORK_ITEMS), status, rules)
+    pending = pending_work(concerning(open_orders(given, rules), given, rules), rules)
+    items = work_load.items_after_load(pending, given.read(WORK_ITEMS), status, rules)
     return work_load.seeded_status(items, status)

@@ -41,3 +41,24 @@ def test_a_load_does_not_shuffle_the_steps_of_stored_keys(spark, tables, targets
         return rows
 
     assert shuffled(categories) - shuffled(categories[:1]) < len(orders)
+
+
+def test_a_further_day_does_not_shuffle_the_waiting_items(spark, tables):
+    queue = [(item, item, "CALADO", 60) for item in range(40_000)]
+
+    def shuffled(days):
+        shifts = [("CALADO", datetime(2025, 9, 1 + day), 1) for day in range(days)]
+        given = tables(
+            work_items=records("id order_no category run_time", *queue),
+            routing_sequence=records("product_code process_code step_no", ("P", "R", 1)),
+            work_shifts=records("category start_ts work_minutes", *shifts),
+        )
+        items = given.read(WORK_ITEMS).selectExpr("*", "'PENDIENTE' state", "0 produced_qty", "1 to_produce_qty")
+
+        def schedule():
+            planned = finite_schedule(items, given.read(ROUTING_SEQUENCE), given.read(WORK_SHIFTS), date(2025, 9, 1))
+            assert rows_of(planned.dropna(subset="finish_date"), "id") == [(item,) for item in range(days)]
+
+        return rows_shuffled(spark, schedule)
+
+    assert shuffled(2) - shuffled(1) < 20_000
