@@ -18,6 +18,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
+from itertools import filterfalse
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from planwright.operators.joins import rows_not_in
 from planwright.operators.merge import apply_changes
-from planwright.schemas import PLANNING_TABLES, TEXT, Table
+from planwright.operators.number_sets import NumberSet
+from planwright.schemas import BIGINT, PLANNING_TABLES, TEXT, Table
 from planwright.sources.files import Location, unique_path
 from planwright.sources.parquet import ParquetTables, read_parquet, stored_schema
 from planwright.sources.scratch import observed
@@ -149,12 +151,18 @@ class FolderTransaction(Transaction):
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         touched = self._touched(table, self._current(table), rows)
-        self._exchange(table, touched, apply_changes(self._read_folders(table, touched), rows, table.key))
+        stored = self._read_folders(table, touched)
+        if sieved := self._sieved(table, touched, rows.select(*table.key)):
+            adopted, divided = sieved
+            self._exchange(table, touched, adopted.unionByName(rows.select(*stored.columns)), divided)
+        else:
+            self._exchange(table, touched, apply_changes(stored, rows, table.key))
 
     def delete(self, table: Table, values: DataFrame) -> int:
         touched = self._touched(table, self._current(table), values)
         stored = self._read_folders(table, touched)
-        _, kept = self._exchange(table, touched, rows_not_in(stored, values, values.columns))
+        remaining = self._sieved(table, touched, values) or [rows_not_in(stored, values, values.columns)]
+        _, kept = self._exchange(table, touched, *remaining)
         return stored.count() - kept
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -185,9 +193,24 @@ class FolderTransaction(Transaction):
         wanted = {str(part) for (part,) in rows.select(self._parts.of(table)).distinct().collect()}
         return [folder for folder, part in parts.items() if not part or part in wanted]
 
-    def _exchange(self, table: Table, old: list[str], rows: DataFrame) -> tuple[list[str], int]:
-        """Put `rows` in place of some of the table's folders. Returns the new folders and the number of rows."""
-        new, size = self._write(table, rows, split=self._targets.splits_tables and table.split_by is not None)
+    def _sieved(self, table: Table, folders: list[str], keys: DataFrame) -> list[DataFrame] | None:
+        """The adopted and the own rows that have none of the `keys`, if these are ids that take no shuffle to test."""
+        if [column.dataType for column in keys.schema] != [BIGINT]:
+            return None
+        ids = NumberSet(keys, *keys.columns)
+        if not ids.is_broadcast:
+            return None
+        groups = [*filter(_is_adopted, folders)], [*filterfalse(_is_adopted, folders)]
+        return [ids.outside(self._read_folders(table, group), *keys.columns) for group in groups]
+
+    def _exchange(
+        self, table: Table, old: list[str], rows: DataFrame, divided: DataFrame | None = None
+    ) -> tuple[list[str], int]:
+        """Put `rows` in place of some of the table's folders. Returns the new folders and the number of rows.
+
+        `divided` are further rows that still lie by part, as they were read. They are written without a shuffle.
+        """
+        new, size = self._write(table, rows, self._targets.splits_tables and table.split_by is not None, divided)
         gone = set(old)
         kept = [folder for folder in self._current(table) if folder not in gone]
         if size:
@@ -199,14 +222,22 @@ class FolderTransaction(Transaction):
             self._changed[table.name] = kept
         return new, size
 
-    def _write(self, table: Table, rows: DataFrame, split: bool) -> tuple[list[str], int]:
+    def _write(
+        self, table: Table, rows: DataFrame, split: bool, divided: DataFrame | None = None
+    ) -> tuple[list[str], int]:
+        def as_written(given: DataFrame) -> DataFrame:
+            given = self._as_stored(table).conform(given)
+            return given.withColumn(_PART, self._parts.of(table)) if split else given
+
         folder = unique_path(table.name, "rows")
-        rows, layout = self._as_stored(table).conform(rows), [table.partition_by] if table.partition_by else []
+        rows, layout = as_written(rows), [table.partition_by] if table.partition_by else []
         if split:
-            rows, layout = rows.withColumn(_PART, self._parts.of(table)), [_PART]
+            layout = [_PART]
         if layout:
             # Few files for a small partition, and many tasks for a large one.
             rows = rows.hint("rebalance", *layout)
+        if divided is not None:
+            rows = rows.union(as_written(divided))
         rows, observation = observed(rows, size=F.count("*"))
         rows.write.partitionBy(*layout).parquet(self._full_path(folder))
         parts = [f"{folder}/{part}" for part in _parts_in(self.spark, self._full_path(folder))] if split else [folder]

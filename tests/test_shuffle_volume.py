@@ -62,3 +62,10 @@ def test_a_further_day_does_not_shuffle_the_waiting_items(spark, tables):
         return rows_shuffled(spark, schedule)
 
     assert shuffled(2) - shuffled(1) < 20_000
+
+
+def test_a_purge_does_not_shuffle_the_items_that_stay(spark, tables, targets):
+    items = [(item, "2025-08-01" if item else "2020-01-01") for item in range(MANY)]
+    targets.adopt(tables(work_items=records("id due_date", *items))).compact(WORK_ITEMS)
+    assert rows_shuffled(spark, lambda: purge_expired(targets, date(2025, 8, 31))) < MANY / 10
+    assert rows_of(targets.read(WORK_ITEMS), "id", "due_date") == items[1:]
