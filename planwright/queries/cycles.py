@@ -12,6 +12,7 @@ from planwright.jobs.cycle import LOAD_ITEMS, PURGE, SEED_STATUS, SYNC_RECIPES,
 from planwright.jobs.retention_purge import purge_expired
 from planwright.jobs.shop_floor import reported_output, submit_edits, under_way
 from planwright.jobs.work_sync import sync_work
+from planwright.operators.number_sets import NumberSet
 from planwright.plans.retention import with_history_rows
 from planwright.plans.work_load import ITEM_KEY, PROGRESS, work_list
 from planwright.queries.defaults import RUN_DATE, trial_targets
@@ -19,7 +20,7 @@ from planwright.rules import STANDARD, Rules
 from planwright.schemas import PLANNING_TABLES, RECIPES, WORK_HISTORY, WORK_ITEMS, WORK_STATUS
 from planwright.session import in_parallel
 from planwright.sources.folders import FolderTargets
-from planwright.sources.parquet import ParquetTables
+from planwright.sources.parquet import Overlay, ParquetTables
 from planwright.sources.scratch import materialize, scratch_path
 
 
@@ -78,9 +79,13 @@ def work_sync_after_purge(
     purge_expired(targets, run_date, rules)
     sync_work(given, targets, rules)
 
+    new_items = materialize(NumberSet(before_purge, "id").outside(targets.read(WORK_ITEMS), "id"))
+    new_status = NumberSet(new_items, "id").inside(targets.read(WORK_STATUS), "id")
+    earlier = NumberSet(new_items, "order_no").inside(before_purge, "order_no")
     # A key comes back only if all of its items were purged.
-    purged = before_purge.groupBy(ITEM_KEY).agg(F.max("id").alias("purged_id"))
-    returned = work_list(targets, before_purge).where(F.col("is_new")).join(purged, ITEM_KEY, "left")
+    purged = earlier.groupBy(ITEM_KEY).agg(F.max("id").alias("purged_id"))
+    inserted = Overlay(targets, {WORK_ITEMS: new_items, WORK_STATUS: new_status})
+    returned = work_list(inserted, earlier).join(purged, ITEM_KEY, "left")
     return returned.select("id", *ITEM_KEY, "product_code", "due_date", *PROGRESS, "purged_id")
 
 

@@ -69,3 +69,16 @@ def test_a_purge_does_not_shuffle_the_items_that_stay(spark, tables, targets):
     targets.adopt(tables(work_items=records("id due_date", *items))).compact(WORK_ITEMS)
     assert rows_shuffled(spark, lambda: purge_expired(targets, date(2025, 8, 31))) < MANY / 10
     assert rows_of(targets.read(WORK_ITEMS), "id", "due_date") == items[1:]
+
+
+def test_listing_returned_work_does_not_shuffle_the_other_items(spark, tables):
+    items = [(item, 20000 + item, "OTRO", "2025-08-01" if item else "2020-01-01") for item in range(MANY)]
+    given = tables(
+        sales_orders=records("order_no status", (20000, "A")),
+        order_lines=records(LINE, (1, 20000, "P", 1)),
+        work_items=records("id order_no category due_date", *items),
+        work_status=records(STATUS, *[(item, "LISTO", 1, 1) for item in range(MANY)]),
+    )
+    returned = work_sync_after_purge(spark, given.folder)
+    assert rows_shuffled(spark, returned.collect) < MANY / 10
+    assert rows_of(returned, "id", "order_no", "state", "purged_id") == [(MANY, 20000, "PENDIENTE", 0)]
