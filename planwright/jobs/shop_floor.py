@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from planwright.operators.joins import rows_not_in
+from planwright.operators.number_sets import NumberSet
 from planwright.plans.shop_floor import status_mismatches
 from planwright.rules import DONE
 from planwright.schemas import BIGINT, TEXT, WORK_HISTORY, WORK_STATUS, Table, Tables
@@ -51,8 +52,9 @@ def under_way(status: DataFrame) -> DataFrame:
 
 def reported_output(planning: Tables) -> DataFrame:
     """Edits that set the produced quantity of items under way to what their reports add up to."""
+    status = under_way(planning.read(WORK_STATUS))
     return (
-        status_mismatches(under_way(planning.read(WORK_STATUS)), planning.read(WORK_HISTORY))
+        status_mismatches(status, NumberSet(status, "id").inside(planning.read(WORK_HISTORY), "work_item_id"))
         .where(F.col("qty_differs"))
         .select("id", F.col("history_qty").try_cast("int").alias("produced_qty"))
         .where(F.col("produced_qty") > 0)
@@ -68,7 +70,7 @@ def _apply_edits(transaction: Transaction, batch: DataFrame) -> None:
     per_row = edits.groupBy("id").agg(F.struct(*latest).alias("edit"))
     edit = F.col("edit")
     values = {name: F.when(edit[name].isNull(), F.col(name)).otherwise(edit[name][name]) for name in _EDITABLE}
-    status = transaction.read(WORK_STATUS, near=edits)
+    status = NumberSet(edits, "id").inside(transaction.read(WORK_STATUS, near=edits), "id")
     edited, size = materialize_counted(status.join(per_row, "id").withColumns(values))
     if size:
         transaction.merge(WORK_STATUS, edited)

@@ -82,3 +82,20 @@ def test_listing_returned_work_does_not_shuffle_the_other_items(spark, tables):
     returned = work_sync_after_purge(spark, given.folder)
     assert rows_shuffled(spark, returned.collect) < MANY / 10
     assert rows_of(returned, "id", "order_no", "state", "purged_id") == [(MANY, 20000, "PENDIENTE", 0)]
+
+
+def test_posting_output_does_not_shuffle_finished_work(spark, tables, targets, tmp_path):
+    reports = [(item, item, datetime(2025, 8, 1), "EN PROCESO", 5) for item in range(MANY)]
+    given = tables(
+        work_status=records(STATUS, *[(item, "LISTO" if item else "EN PROCESO", 1, 9) for item in range(MANY)]),
+        work_history=records("history_id work_item_id event_ts state produced_qty", *reports),
+    )
+    targets.adopt(given).compact(WORK_STATUS)
+
+    def post():
+        submit_edits(str(tmp_path / "inbox"), reported_output(given))
+        take_in_edits(str(tmp_path / "inbox"), targets)
+
+    assert rows_shuffled(spark, post) < MANY / 10
+    expected = [(item, 1 if item else 5) for item in range(MANY)]
+    assert rows_of(targets.read(WORK_STATUS), "id", "produced_qty") == expected
