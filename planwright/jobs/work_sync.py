@@ -167,7 +167,7 @@ def seed_work_status(targets: Targets) -> SeedReport:
         items, status = transaction.read(WORK_ITEMS).select("id", "ordered_qty"), transaction.read(WORK_STATUS)
         inserted, reset = F.col("action") == "insert", F.col("action") == "reset"
         changes, counts = materialize_measured(
-            work_load.seeded_status(items, status).where(inserted | reset),
+            work_load.seeded_status(items, _blank_if_complete(status)).where(inserted | reset),
             inserted=F.count_if(inserted),
             reset=F.count_if(reset),
             overwritten=F.count_if(reset & F.col("changed")),
@@ -181,6 +181,14 @@ def seed_work_status(targets: Targets) -> SeedReport:
     return report
 
 
+def _blank_if_complete(status: DataFrame) -> DataFrame:
+    """Seeding leaves a row with both quantities alone, so all it needs to know of one is that it is there."""
+    quantities = ("produced_qty", "to_produce_qty")
+    complete = F.isnotnull("produced_qty") & F.isnotnull("to_produce_qty")
+    blanks = {name: 0 if name in quantities else None for name in WORK_STATUS.columns if name != "id"}
+    return status.withColumns({name: F.when(complete, blank).otherwise(F.col(name)) for name, blank in blanks.items()})
+
+
 def refresh_work_items(erp: Tables, targets: Targets, rules: Rules = STANDARD) -> DataFrame:
     """Bring the due dates and quantities of unfinished items up to date. Returns each `id` with its `action`."""
     pending = pending_work(erp, rules)

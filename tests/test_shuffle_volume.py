@@ -99,3 +99,15 @@ def test_posting_output_does_not_shuffle_finished_work(spark, tables, targets, t
     assert rows_shuffled(spark, post) < MANY / 10
     expected = [(item, 1 if item else 5) for item in range(MANY)]
     assert rows_of(targets.read(WORK_STATUS), "id", "produced_qty") == expected
+
+
+def test_seeding_does_not_shuffle_the_notes_of_complete_rows(spark, tables, targets):
+    # The notes are made up for the test, from random digits that don't compress.
+    notes = [random.Random(item).randbytes(500).hex() for item in range(MANY)]
+    given = tables(
+        work_items=records("id", *[(item,) for item in range(MANY)]),
+        work_status=records(f"{STATUS} notes", *[(item, "LISTO", 1, 1, note) for item, note in enumerate(notes)]),
+    )
+    stages = stages_of(spark, lambda: seed_work_status(targets.adopt(given)))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, notes)) / 10
+    assert rows_of(targets.read(WORK_STATUS), "id", "notes") == list(enumerate(notes))
