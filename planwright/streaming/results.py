@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 
 from planwright.operators.dedupe import last_per_key
 from planwright.operators.joins import rows_in
+from planwright.operators.number_sets import NumberSet
 from planwright.schemas import BIGINT, TEXT, Table, Tables
 from planwright.sources.scratch import materialize_measured
 from planwright.sources.targets import Transaction
@@ -34,7 +35,14 @@ class Touched:
     def among(self, stored: DataFrame) -> DataFrame:
         """The rows of `stored` with a touched value. Range tests let the scan skip files by their statistics."""
         tests = [F.col(self._column).between(*[F.lit(end).cast(self._type) for end in ends]) for ends in self._ranges]
-        return rows_in(stored.where(reduce(or_, tests)), self.rows.select(self._column).distinct(), self._column)
+        near = stored.where(reduce(or_, tests))
+        if self._type == BIGINT:
+            return self._numbers.inside(near, self._column).select(self._column, *near.drop(self._column).columns)
+        return rows_in(near, self.rows.select(self._column).distinct(), self._column)
+
+    @cached_property
+    def _numbers(self) -> NumberSet:
+        return NumberSet(self.rows, self._column)
 
     @cached_property
     def _ranges(self) -> list[tuple]:

@@ -111,3 +111,9 @@ def test_seeding_does_not_shuffle_the_notes_of_complete_rows(spark, tables, targ
     stages = stages_of(spark, lambda: seed_work_status(targets.adopt(given)))
     assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, notes)) / 10
     assert rows_of(targets.read(WORK_STATUS), "id", "notes") == list(enumerate(notes))
+
+
+def test_a_batch_does_not_shuffle_the_stored_rows_between_its_keys(spark):
+    batch = Touched(frame(spark, "id bigint", [(0,), (MANY - 1,), (None,)]), "id")
+    assert rows_shuffled(spark, lambda: batch.among(spark.range(MANY)).collect()) < MANY / 10
+    assert rows_of(batch.among(spark.range(MANY))) == [(0,), (MANY - 1,)]
