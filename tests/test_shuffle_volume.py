@@ -117,3 +117,18 @@ def test_a_batch_does_not_shuffle_the_stored_rows_between_its_keys(spark):
     batch = Touched(frame(spark, "id bigint", [(0,), (MANY - 1,), (None,)]), "id")
     assert rows_shuffled(spark, lambda: batch.among(spark.range(MANY)).collect()) < MANY / 10
     assert rows_of(batch.among(spark.range(MANY))) == [(0,), (MANY - 1,)]
+
+
+def test_a_first_load_does_not_shuffle_closed_orders(spark, tables):
+    orders = range(20000, 20000 + MANY)
+    erp = tables(
+        sales_orders=records("order_no status", *[(order, "A" if order == 20000 else "C") for order in orders]),
+        order_lines=records(LINE, *[(order, order, "P", 3) for order in orders]),
+        billing_docs=records("doc_no doc_type order_no", *[(order, "F", order) for order in orders]),
+        billing_lines=records("doc_no product_code billed_qty", *[(order, "P", 1) for order in orders]),
+    )
+
+    def load():
+        assert rows_of(work_sync_first_load(spark, erp.folder), "id", "order_no", "pending_qty") == [(1, 20000, 2)]
+
+    assert rows_shuffled(spark, load) < MANY / 10
