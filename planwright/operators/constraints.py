@@ -23,7 +23,8 @@ def repeated_keys(rows: DataFrame, rule: str, first: Column | str, second: Colum
 def orphaned_keys(rows: DataFrame, rule: str, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """Report the values of `column` that are null or missing from the parents' unique key."""
     known = parents.select(F.col(parent_key).cast("string").alias("key_1"))
-    return offending_keys(rows, rule, column).join(known, "key_1", "left_anti")
+    # Ids compress so well on disk that Spark would broadcast millions of them, as text, to every task.
+    return offending_keys(rows, rule, column).join(known.hint("merge"), "key_1", "left_anti")
 
 
 def link_quality(values: DataFrame, known: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ from planwright.schemas import (
     WORK_STATUS,
     Tables,
 )
+from planwright.session import in_parallel
 from planwright.sources.scratch import materialize, materialize_counted
 
 # Referring table and column, and the kind of thing that the column names.
@@ -54,7 +55,11 @@ ERP_LINKS = (
 
 
 def constraint_violations(planning: Tables) -> DataFrame:
-    """One row per broken rule and offending key of the planning tables."""
+    """One row per broken rule and offending key of the planning tables.
+
+    Each rule is a job of its own. Spark shares one job's tasks out among the branches of a union, which
+    would leave a single task to count all the keys of a table.
+    """
     items, status, history = planning.read(WORK_ITEMS), planning.read(WORK_STATUS), planning.read(WORK_HISTORY)
     recipes = planning.read(RECIPES).select(*[code(name) for name in RECIPE_KEY])
     bad_dates = items.where(F.isnotnull("due_date") & parse_date("due_date").isNull())
@@ -69,7 +74,8 @@ def constraint_violations(planning: Tables) -> DataFrame:
         repeated_keys(recipes, "recipe_key_repeated", *RECIPE_KEY),
         offending_keys(long_codes, "recipe_code_too_long", *RECIPE_KEY),
     ]
-    return reduce(DataFrame.unionByName, findings)
+    stored = in_parallel(items.sparkSession, *[partial(materialize, offenders) for offenders in findings])
+    return reduce(DataFrame.unionByName, stored)
 
 
 def erp_link_quality(erp: Tables) -> DataFrame:

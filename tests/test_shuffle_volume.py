@@ -13,7 +13,7 @@ from planwright.queries.cycles import work_sync_after_purge
 from planwright.queries.work import work_sync_first_load
 from planwright.schemas import ROUTING_SEQUENCE, WORK_ITEMS, WORK_SHIFTS, WORK_STATUS
 from planwright.streaming.results import Touched
-from tests.support import frame, records, rows_of, rows_shuffled, settings, stages_of
+from tests.support import executed_plan, frame, records, rows_of, rows_shuffled, settings, stages_of
 
 MANY = 2000
 LINE = "line_seq order_no product_code qty"
@@ -132,3 +132,25 @@ def test_a_first_load_does_not_shuffle_closed_orders(spark, tables):
         assert rows_of(work_sync_first_load(spark, erp.folder), "id", "order_no", "pending_qty") == [(1, 20000, 2)]
 
     assert rows_shuffled(spark, load) < MANY / 10
+
+
+def test_the_audit_spreads_each_rule_over_the_tasks(spark, tables):
+    given = tables(
+        work_items=records("id order_no", *[(item, item) for item in range(MANY)]),
+        work_status=records("id", *[(item,) for item in range(1, MANY)]),
+        work_history=records("history_id work_item_id", *[(item, item) for item in range(MANY)]),
+    )
+
+    def audit():
+        assert rows_of(constraint_violations(given)) == [("item_without_status", "0", "", 1)]
+
+    coalescing = "spark.sql.adaptive.coalescePartitions"
+    with settings(spark, {f"{coalescing}.minPartitionSize": "1b", f"{coalescing}.minPartitionNum": "8"}):
+        stages = stages_of(spark, audit)
+    assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) <= MANY / 2
+
+
+def test_the_parents_keys_are_not_broadcast(spark):
+    orphans = constraints.orphaned_keys(spark.range(MANY + 1), "orphan", "id", spark.range(MANY), "id")
+    assert "Broadcast" not in executed_plan(orphans)
+    assert rows_of(orphans, "rule", "key_1", "key_2", "row_count") == [("orphan", str(MANY), "", 1)]
