@@ -129,7 +129,7 @@ def insert_work_items(
         if kept["winners"]:
             transaction.set_mark(HIGHEST_ID, start_after + kept["winners"])
         winners = work_load.numbered_winners(wanted, start_after, kept["winners"])
-        new_items = work_load.to_work_rows(work_load.with_details(winners, wanted, backlog))
+        new_items = work_load.to_work_rows(work_load.with_details(winners, wanted, backlog, kept["winners"]))
         inserted = transaction.append(WORK_ITEMS, new_items if kept["winners"] else new_items.limit(0))
         if inserted != kept["winners"]:
             raise ValueError(f"{kept['winners']} new keys gave {inserted} items; is line_seq unique?")

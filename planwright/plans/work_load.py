@@ -13,7 +13,7 @@ from planwright.functions.dates import iso_date
 from planwright.functions.numbers import number_or_zero, percent
 from planwright.functions.text import blank_to_null, code, strip, text_or_empty
 from planwright.operators.dedupe import first_per_key
-from planwright.operators.joins import rows_in, skew_join, with_presence
+from planwright.operators.joins import rows_in, skew_join, spread, with_presence
 from planwright.operators.number_sets import NumberSet
 from planwright.operators.ordered import assign_ids
 from planwright.plans.backlog import DESCRIPTIONS, LINE_TEXTS, QUANTITIES, Snapshot, bare_steps, step_category
@@ -118,14 +118,15 @@ def numbered_winners(wanted: DataFrame, start_after: int, size: int | None = Non
     return assign_ids(wanted.where(is_valid()), ["order_no", *LOAD_ORDER], start_after, size)
 
 
-def with_details(numbered: DataFrame, wanted: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Give the numbered winners among `wanted` the numbers, dates and texts of their process, line and order.
+def with_details(numbered: DataFrame, wanted: DataFrame, snapshot: Snapshot, size: int) -> DataFrame:
+    """Give the `size` numbered winners among `wanted` the numbers, dates and texts of their process, line and order.
 
     An order has one winner per category at most, so its lines and its header come in one small row.
     """
     lines = NumberSet(wanted.where(is_valid()), "line_seq").inside(snapshot.lines, "line_seq")
     line = F.struct(*lines.drop("order_no", "product_code").columns)
-    orders = lines.groupBy("order_no").agg(F.collect_list(line).alias("lines")).join(snapshot.orders, "order_no")
+    per_order = spread(lines, "order_no", size).groupBy("order_no").agg(F.collect_list(line).alias("lines"))
+    orders = per_order.join(snapshot.orders, "order_no")
     steps = numbered.select("id", *ITEM_KEY, *LOAD_ORDER, "variant").withColumnRenamed("line_seq", "line")
     return (
         skew_join(steps, snapshot.processes.drop("category"), ["process_code", "variant"], "left")

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from planwright.jobs.work_sync import REJECTED_WORK, load_work_items, refresh_work_items, seed_work_status, sync_work
+from planwright.operators.joins import left_join_in_runs
 from planwright.plans import capacity, demand, work_load
 from planwright.plans.backlog import DESCRIPTIONS, QUANTITIES, concerning, open_orders, pending_work
 from planwright.queries.defaults import RUN_DATE, trial_targets
@@ -28,12 +29,16 @@ def work_sync(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> Da
 
 
 def work_sync_first_load(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
-    """Load the whole backlog into a new, empty catalog database, return its two tables joined, and drop it."""
-    targets = CatalogTargets(spark, scratch_path(spark, "targets"), f"planning_{uuid.uuid4().hex}")
+    """Load the whole backlog into a new, empty catalog database, return its two tables joined, and drop it.
+
+    The tables' files lie outside the database's folder, so the result can still read them and needs no copy.
+    """
+    database = f"planning_{uuid.uuid4().hex}"
+    targets = CatalogTargets(spark, scratch_path(spark, "targets"), database, scratch_path(spark, "database"))
     try:
-        sync_work(ParquetTables(spark, data_dir), targets, rules)
+        loaded, _ = sync_work(ParquetTables(spark, data_dir), targets, rules)
         items, status = (spark.table(targets.table_name(table)) for table in (WORK_ITEMS, WORK_STATUS))
-        return materialize(items.join(status, "id", "left"))
+        return left_join_in_runs(items, status, "id", loaded.inserted)
     finally:
         spark.sql(f"DROP DATABASE {targets.database} CASCADE")
 

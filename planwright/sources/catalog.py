@@ -15,14 +15,17 @@ class CatalogTargets(FolderTargets):
     A catalog table has one location, so every change rewrites the table. The names are switched one after
     another once a commit is published, and the next commit catches up if that was interrupted. Items are
     switched last, so a reader never sees status or history whose item a purge has already removed.
+
+    Dropping a database removes its folder. That is the root, unless a separate `database_folder` is given.
     """
 
     splits_tables = False
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, database_folder: str | None = None):
         super().__init__(spark, Location(spark, root).qualified())
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(self.root)}")
+        location = Location(spark, database_folder or root).qualified()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(location)}")
 
     def begin(self) -> FolderTransaction:
         return _CatalogTransaction(self)

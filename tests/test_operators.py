@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planwright.operators.dedupe import first_per_key, last_per_key
-from planwright.operators.joins import rows_in, rows_not_in, skew_join, with_presence
+from planwright.operators.joins import left_join_in_runs, rows_in, rows_not_in, skew_join, with_presence
 from planwright.operators.merge import apply_changes, compare_rows
 from planwright.operators.ordered import UNCUT_ROWS_SETTING, OrderedGroups, assign_ids
 from planwright.operators.quantiles import exact_medians
@@ -60,6 +60,14 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark):
         assert largest_task_share(skew_join(rows, counts, "key")) < 0.1
 
 
+@pytest.mark.parametrize("size", [0, 1_000_000])
+def test_a_join_in_runs_gives_the_rows_of_a_plain_join(spark, size):
+    ids = [None, -(2**63), -65, -64, -1, 0, 1, 1, 63, 64, 2**63 - 1]
+    wide = frame(spark, "id bigint, text string", [(key, str(key)) for key in [*ids, 2, 1000]])
+    narrow = frame(spark, "place int, id bigint", enumerate([*ids, 3, 2000]))
+    assert rows_of(left_join_in_runs(wide, narrow, "id", size)) == rows_of(wide.join(narrow, "id", "left"))
+
+
 def test_membership_treats_null_as_absent_and_never_multiplies_rows(spark):
     rows, others = frame(spark, "id int", [(1,), (2,), (None,)]), frame(spark, "id int", [(1,), (1,), (None,)])
     assert rows_of(rows_in(rows, others, "id")) == [(1,)]

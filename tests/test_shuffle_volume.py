@@ -6,12 +6,13 @@ from datetime import date, datetime
 from planwright.jobs.retention_purge import purge_expired
 from planwright.jobs.shop_floor import reported_output, submit_edits, take_in_edits
 from planwright.jobs.work_sync import load_work_items, seed_work_status
-from planwright.operators import constraints
+from planwright.operators import constraints, joins
 from planwright.plans.audits import constraint_violations
 from planwright.plans.capacity import finite_schedule
 from planwright.queries.cycles import work_sync_after_purge
 from planwright.queries.work import work_sync_first_load
 from planwright.schemas import ROUTING_SEQUENCE, WORK_ITEMS, WORK_SHIFTS, WORK_STATUS
+from planwright.sources.catalog import CatalogTargets
 from planwright.streaming.results import Touched
 from tests.support import executed_plan, frame, records, rows_of, rows_shuffled, settings, stages_of
 
@@ -134,6 +135,45 @@ def test_a_first_load_does_not_shuffle_closed_orders(spark, tables):
     assert rows_shuffled(spark, load) < MANY / 10
 
 
+def test_a_first_load_keeps_an_orders_items_together_and_writes_them_once(spark, tables):
+    categories = ["CALADO", "EMPLACADO", "ENCOLADO", "IMPRESION", "MULTIPLE", "PEGADO", "PLIZADO", "TROZADO"]
+    # The notes are made up for the test, from random digits that don't compress.
+    notes = {order: random.Random(order).randbytes(1000).hex() for order in range(20000, 20100)}
+    erp = tables(
+        sales_orders=records("order_no status order_note", *[(order, "A", note) for order, note in notes.items()]),
+        order_lines=records(LINE, *[(order, order, "P", 3) for order in notes]),
+        routings=records("product_code process_code", *[("P", name) for name in categories]),
+        catalog_entries=records("code kind description", *[(name, "PROCESS", name) for name in categories]),
+    )
+    steps = [(category, note, 3) for note in notes.values() for category in categories]
+
+    def load():
+        loaded = rows_of(work_sync_first_load(spark, erp.folder), "id", "category", "order_note", "to_produce_qty")
+        assert loaded == [(item, *step) for item, step in enumerate(steps, start=1)]
+
+    stages, note_bytes = stages_of(spark, load), sum(map(len, notes.values()))
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 2 * note_bytes
+    written_with_notes = sorted(stage.outputRecords() for stage in stages if stage.outputBytes() > note_bytes / 2)
+    assert written_with_notes == [len(notes), len(steps)]
+
+
+def test_a_larger_load_builds_its_items_in_more_tasks(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    orders = range(20000, 20000 + MANY)
+    erp = tables(
+        sales_orders=records("order_no status", *[(order, "A") for order in orders]),
+        order_lines=records(LINE, *[(order, order, "P", 3) for order in orders]),
+    )
+    targets = CatalogTargets(spark, str(tmp_path), "large_load")
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            load_work_items(erp, targets)
+        assert len(targets.read(WORK_ITEMS).inputFiles()) >= MANY / 100
+        assert rows_of(targets.read(WORK_ITEMS), "id", "order_no") == list(enumerate(orders, start=1))
+    finally:
+        spark.sql("DROP DATABASE large_load CASCADE")
+
+
 def test_the_audit_spreads_each_rule_over_the_tasks(spark, tables):
     given = tables(
         work_items=records("id order_no", *[(item, item) for item in range(MANY)]),
