@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -122,7 +123,14 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag)]
-    return [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    store, stages = core.statusStore(), []
+    # A long session forgets its skipped stages first. Every stage that ran must still be there.
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage))
+    completed = sum(store.job(job.jobId).numCompletedStages() for job in jobs)
+    assert sum(stage.status().name() == "COMPLETE" for stage in stages) == completed
+    return stages
 
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
